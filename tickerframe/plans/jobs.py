@@ -148,10 +148,9 @@ def read_ticker_files(spark: SparkSession, out_dir: str) -> DataFrame:
     numbered by their position within each file.
     """
     text = (
-        spark.read.option("wholetext", "true")
-        .option("basePath", out_dir)
+        spark.read.option("basePath", out_dir)
         .schema("value string, ticker string")
-        .text(out_dir)
+        .text(out_dir, wholetext=True)
     )
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
         F.col("value")

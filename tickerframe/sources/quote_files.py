@@ -118,9 +118,8 @@ def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = folder.rstrip("/")
     raw = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(root)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root, wholetext=True)
         .select(
             F.col("value"),
             F.col("_metadata.file_path").alias("abs_path"),
