@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 HEADER_PREFIX = "Date"
 
 # Field grammar of a valid quote line. ``\z`` anchors at the very end of the
-# text, so a stray CR left inside a value never passes as a line end.
-NUMBER_PATTERN = r"-?[0-9]+(\.[0-9]+)?"
+# text, so a stray CR left inside a value never passes as a line end. The
+# quantifiers are possessive (``++``, ``?+``): a field never needs to give back
+# characters, so the matcher never backtracks.
+NUMBER_PATTERN = r"-?[0-9]++(?:\.[0-9]++)?+"
 DATE_FIELD_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-VALID_LINE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(," + NUMBER_PATTERN + r"){6,7}\z"
+VALID_LINE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:," + NUMBER_PATTERN + r"){6,7}+\z"
 BLANK_RE = r"^[ \t\n\x0B\f\r]*\z"
 
 # Reasons a non-header line fails, in the order they are tested.
@@ -61,15 +63,29 @@ def fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
+def _calendar_date(text: Column) -> Column:
+    """``yyyy-MM-dd`` text already known to be digits in that shape, as a date; null if not a real day.
+
+    Checked with integer arithmetic (month 1-12, day within the month's length)
+    rather than a date formatter, which keeps the hot parsing path cheap.
+    """
+    y = F.substring(text, 1, 4).cast("int")
+    m = F.substring(text, 6, 2).cast("int")
+    d = F.substring(text, 9, 2).cast("int")
+    month_ok = (y >= 1) & m.between(1, 12)
+    day_ok = d.between(1, F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1)))))
+    return F.when(month_ok, F.when(day_ok, F.make_date(y, m, d)))
+
+
 def field_date(line: Column) -> Column:
     """Field 1 as a date, null unless it is a real ``yyyy-MM-dd`` calendar date."""
     first = F.substring_index(line, ",", 1)
-    return F.when(first.rlike(DATE_FIELD_RE), F.try_to_date(first, "yyyy-MM-dd"))
+    return F.when(first.rlike(DATE_FIELD_RE), _calendar_date(first))
 
 
 def is_valid(line: Column) -> Column:
     """True for a parseable quote line (a header never is)."""
-    return line.rlike(VALID_LINE_RE) & field_date(line).isNotNull()
+    return line.rlike(VALID_LINE_RE) & _calendar_date(F.substring(line, 1, 10)).isNotNull()
 
 
 def bad_reason(line: Column) -> Column:
@@ -88,21 +104,27 @@ def bad_reason(line: Column) -> Column:
 
 
 def parsed_columns(line: Column) -> list[Column]:
-    """Typed quote columns of a valid line, in stored-file order."""
-    parts = fields(line)
+    """Typed quote columns of a valid line, in stored-file order.
+
+    Each field is cut with ``split_part`` (no intermediate array); a missing
+    eighth field gives an empty string and so a null change.
+    """
+
+    def field(i: int) -> Column:
+        return F.split_part(line, F.lit(","), F.lit(i))
 
     def price(i: int) -> Column:
-        return F.get(parts, i).try_cast(PRICE_TYPE)
+        return field(i).try_cast(PRICE_TYPE)
 
     return [
-        field_date(line).alias("date"),
-        price(1).alias("open"),
-        price(2).alias("high"),
-        price(3).alias("low"),
-        price(4).alias("close"),
-        F.get(parts, 5).try_cast("double").alias("volume"),
-        price(6).alias("adj_close"),
-        price(7).alias("change"),
+        _calendar_date(F.substring(line, 1, 10)).alias("date"),
+        price(2).alias("open"),
+        price(3).alias("high"),
+        price(4).alias("low"),
+        price(5).alias("close"),
+        field(6).try_cast("double").alias("volume"),
+        price(7).alias("adj_close"),
+        price(8).alias("change"),
     ]
 
 

@@ -19,10 +19,9 @@ from tickerframe.sources.quote_files import LANDING, STORE, parse_quote_lines, u
 
 def landed_file_inventory(quote_lines: DataFrame) -> DataFrame:
     """One row per quote file: ticker, first landing, deliveries, line counts, date span, field count."""
-    per_line = quote_lines.groupBy("file_path", "line_no").agg(
+    per_line = quote_lines.groupBy("file_path", "line_no", "value").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("copies"),
-        F.first("value").alias("value"),
     )
     line = L.strip_cr(F.col("value"))
     valid = L.is_valid(line)
@@ -67,12 +66,7 @@ def ohlc_violations(quote_lines: DataFrame) -> DataFrame:
     o, h, lo, c = (F.col(x) for x in ("open", "high", "low", "close"))
     negative = (o < 0) | (h < 0) | (lo < 0) | (c < 0) | (F.col("volume") < 0) | (F.col("adj_close") < 0)
     bad = (lo > h) | (o < lo) | (o > h) | (c < lo) | (c > h) | negative
-    return (
-        rows.where(bad)
-        .groupBy("file_path", "line_no")
-        .agg(*[F.first(x).alias(x) for x in ("ticker", "date", "open", "high", "low", "close")])
-        .select("file_path", "line_no", "ticker", "date", "open", "high", "low", "close")
-    )
+    return rows.where(bad).select("file_path", "line_no", "ticker", "date", "open", "high", "low", "close").distinct()
 
 
 def quote_restatements(quote_lines: DataFrame) -> DataFrame:
@@ -110,11 +104,7 @@ def store_catalog(quote_lines: DataFrame) -> DataFrame:
     written = stored.groupBy(L.ticker_of(F.col("file_path")).alias("ticker")).agg(
         F.max("landed_at").alias("written_at")
     )
-    rows = (
-        parse_quote_lines(stored)
-        .groupBy("file_path", "line_no")
-        .agg(F.first("ticker").alias("ticker"), F.first("date").alias("date"), F.first("close").alias("close"))
-    )
+    rows = parse_quote_lines(stored).select("file_path", "line_no", "ticker", "date", "close").distinct()
     stats = rows.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("quotes"),
         F.min("date").alias("first_date"),

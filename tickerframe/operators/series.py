@@ -135,11 +135,7 @@ def close_change(quote_lines: DataFrame) -> DataFrame:
 
     Physical line order does not matter: dates order the file.
     """
-    rows = (
-        landed_quotes(quote_lines)
-        .groupBy("file_path", "line_no")
-        .agg(F.first("date").alias("date"), F.first("close").alias("close"))
-    )
+    rows = landed_quotes(quote_lines).select("file_path", "line_no", "date", "close").distinct()
     return change_to_next_newer(rows, ["file_path"]).select(
         "file_path", "line_no", "date", "close", F.col("expected_change").alias("change")
     )
@@ -149,13 +145,8 @@ def stored_change_audit(quote_lines: DataFrame) -> DataFrame:
     """Stored lines whose eighth field is missing or differs from the change their closes imply."""
     rows = (
         stored_quotes(quote_lines)
-        .groupBy("file_path", "line_no")
-        .agg(
-            F.first("ticker").alias("ticker"),
-            F.first("date").alias("date"),
-            F.first("close").alias("close"),
-            F.first("change").alias("stored_change"),
-        )
+        .select("file_path", "line_no", "ticker", "date", "close", F.col("change").alias("stored_change"))
+        .distinct()
     )
     return (
         change_to_next_newer(rows, ["file_path"])

@@ -74,14 +74,12 @@ def parse_with_line(quote_lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(quote_lines: DataFrame) -> DataFrame:
-    """One row per (file_path, line_no): repeated deliveries are copies.
+    """One row per (file_path, line_no) with its text: repeated deliveries are copies.
 
-    A grouped aggregate with map-side partial aggregation, so a file delivered
+    A hash aggregate with map-side partial aggregation, so a file delivered
     many times collapses before the shuffle instead of piling onto one task.
     """
-    return quote_lines.groupBy("file_path", "line_no").agg(
-        F.min("landed_at").alias("landed_at"), F.first("value").alias("value")
-    )
+    return quote_lines.select("file_path", "line_no", "value").distinct()
 
 
 def quarantine_bad_lines(quote_lines: DataFrame) -> DataFrame:
@@ -95,10 +93,8 @@ def quarantine_bad_lines(quote_lines: DataFrame) -> DataFrame:
         .select("*", L.bad_reason(F.col("line")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    return (
-        bad.groupBy("file_path", "line_no")
-        .agg(F.first("line").alias("line"), F.first("reason").alias("reason"))
-        .select("file_path", "line_no", L.ticker_of(F.col("file_path")).alias("ticker"), "line", "reason")
+    return bad.distinct().select(
+        "file_path", "line_no", L.ticker_of(F.col("file_path")).alias("ticker"), "line", "reason"
     )
 
 

@@ -19,9 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = ("quote_lines", "fetch_runs", "ticker_lists", "studies")
 
 
+# The table whose rows carry the per-line parsing work.
+LINE_TABLE = "quote_lines"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open one table, stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Open one table, stored as ``<folder>/<name>.parquet``.
+
+    Parsing quote lines is the per-row CPU cost of every job, and it runs in
+    the scan's tasks. When ``quote_lines`` plans fewer input splits than the
+    cluster's default parallelism (a small file, or one written as a single
+    row group), it is spread round-robin first so that work uses every core.
+    A large input plans far more splits than that and is read as it is.
+    Filters and column pruning still reach the Parquet scan either way.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if name == LINE_TABLE:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 @dataclass(frozen=True)
