@@ -106,28 +106,36 @@ def bad_reason(line: Column) -> Column:
 def parsed_columns(line: Column) -> list[Column]:
     """Typed quote columns of a valid line, in stored-file order.
 
-    Each field is cut with ``split_part`` (no intermediate array); a missing
-    eighth field gives an empty string and so a null change.
+    The line is split once; a missing eighth field gives a null change.
     """
-
-    def field(i: int) -> Column:
-        return F.split_part(line, F.lit(","), F.lit(i))
+    parts = fields(line)
 
     def price(i: int) -> Column:
-        return field(i).try_cast(PRICE_TYPE)
+        return F.get(parts, i).try_cast(PRICE_TYPE)
 
     return [
         _calendar_date(F.substring(line, 1, 10)).alias("date"),
-        price(2).alias("open"),
-        price(3).alias("high"),
-        price(4).alias("low"),
-        price(5).alias("close"),
-        field(6).try_cast("double").alias("volume"),
-        price(7).alias("adj_close"),
-        price(8).alias("change"),
+        price(1).alias("open"),
+        price(2).alias("high"),
+        price(3).alias("low"),
+        price(4).alias("close"),
+        F.get(parts, 5).try_cast("double").alias("volume"),
+        price(6).alias("adj_close"),
+        price(7).alias("change"),
     ]
 
 
+def parsed_row(line: Column, *extra: Column) -> Column:
+    """All typed columns of a valid line as one generated row (use with ``F.inline``).
+
+    Emitting the parsed fields from a generator makes each of them a plain
+    column downstream: a later filter on prices or dates is evaluated on the
+    parsed values instead of being pushed below the parse and re-deriving
+    every field from the text once per reference.
+    """
+    return F.array(F.struct(*extra, *parsed_columns(line)))
+
+
 def first_seven_fields(line: Column) -> Column:
     """The landed part of a quote line: its first seven fields as written."""
     return F.substring_index(line, ",", 7)

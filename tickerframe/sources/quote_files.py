@@ -45,31 +45,23 @@ def parse_quote_lines(quote_lines: DataFrame) -> DataFrame:
     Columns: file_path, line_no, ticker, date, open, high, low, close, volume, adj_close, change.
     """
     line = L.strip_cr(F.col("value"))
+    ticker = L.ticker_of(F.col("file_path")).alias("ticker")
     return (
         quote_lines.select("file_path", "line_no", line.alias("line"))
         .where(L.is_valid(F.col("line")))
-        .select(
-            "file_path",
-            "line_no",
-            L.ticker_of(F.col("file_path")).alias("ticker"),
-            *L.parsed_columns(F.col("line")),
-        )
+        .select("file_path", "line_no", F.inline(L.parsed_row(F.col("line"), ticker)))
     )
 
 
 def parse_with_line(quote_lines: DataFrame) -> DataFrame:
     """``parse_quote_lines`` plus the raw ``line`` text, for writers that echo it."""
     line = L.strip_cr(F.col("value"))
+    ticker = L.ticker_of(F.col("file_path")).alias("ticker")
     return (
         quote_lines.select("file_path", "line_no", line.alias("line"))
         .where(L.is_valid(F.col("line")))
-        .select(
-            "file_path",
-            "line_no",
-            L.ticker_of(F.col("file_path")).alias("ticker"),
-            *L.parsed_columns(F.col("line")),
-            "line",
-        )
+        .select("file_path", "line_no", "line", F.inline(L.parsed_row(F.col("line"), ticker)))
+        .select("file_path", "line_no", "ticker", *QUOTE_COLUMNS, "line")
     )
 
 
