@@ -131,9 +131,10 @@ def feature_vectors(requests: DataFrame, series: DataFrame, keys: list[str]) ->
     )
 
 
-def training_examples(requests: DataFrame, series: DataFrame, keys: list[str]) -> DataFrame:
+def training_examples(requests: DataFrame, series: DataFrame, keys: list[str], cut: DataFrame | None = None) -> DataFrame:
     """Features of day d with the target's up/down label from calendar day d+1, for d < cutoff.
 
+    ``cut`` (keys, cutoff) overrides the default cutoff of each request.
     Columns: keys, date (d), label, features, weight.
     """
     t = target_rows(requests, series, keys).select(
@@ -143,7 +144,7 @@ def training_examples(requests: DataFrame, series: DataFrame, keys: list[str]) -
         F.col("weight").alias("wt"),
     )
     x = feature_vectors(requests, series, keys).withColumnRenamed("weight", "wx")
-    cut = cutoffs(requests, series, keys).select(*keys, "cutoff")
+    cut = (cutoffs(requests, series, keys) if cut is None else cut).select(*keys, "cutoff")
     return (
         t.join(x, [*keys, "date"])
         .join(cut, keys)
@@ -152,17 +153,22 @@ def training_examples(requests: DataFrame, series: DataFrame, keys: list[str]) -
     )
 
 
-def holdout_examples(requests: DataFrame, series: DataFrame, keys: list[str]) -> DataFrame:
+def holdout_examples(requests: DataFrame, series: DataFrame, keys: list[str], cut: DataFrame | None = None) -> DataFrame:
     """Target rows on or after the cutoff with the same day's features (look-ahead by design).
 
-    Columns: keys, date, change, features, weight.
+    ``cut`` (keys, cutoff, optional holdout_end, exclusive) overrides the
+    default cutoff of each request. Columns: keys, date, change, features, weight.
     """
     t = target_rows(requests, series, keys).withColumnRenamed("weight", "wt")
     x = feature_vectors(requests, series, keys).withColumnRenamed("weight", "wx")
-    cut = cutoffs(requests, series, keys).select(*keys, "cutoff")
+    if cut is None:
+        cut = cutoffs(requests, series, keys)
+    if "holdout_end" not in cut.columns:
+        cut = cut.withColumn("holdout_end", F.lit(None).cast("date"))
+    cut = cut.select(*keys, "cutoff", "holdout_end")
     return (
         t.join(cut, keys)
-        .where(F.col("date") >= F.col("cutoff"))
+        .where((F.col("date") >= F.col("cutoff")) & F.coalesce(F.col("date") < F.col("holdout_end"), F.lit(True)))
         .join(x, [*keys, "date"])
         .select(*keys, "date", "change", "features", (F.col("wt") * F.col("wx")).alias("weight"))
     )
@@ -213,16 +219,34 @@ def backtest(requests: DataFrame, series: DataFrame, keys: list[str], solver: st
     Status is too_few_tickers (under two), else unknown_ticker (a ticker has no
     rows), else no_training_rows, else ok; the other columns are null unless ok.
     """
-    known = series.select("ticker").distinct().withColumn("has_rows", F.lit(True))
+    return finish_backtest(
+        requests,
+        keys,
+        training_examples(requests, series, keys),
+        holdout_examples(requests, series, keys),
+        series.select("ticker"),
+        solver,
+        F.col("change") > AUC_POSITIVE_ABOVE,
+    )
+
+
+def finish_backtest(requests: DataFrame, keys: list[str], training: DataFrame, holdout: DataFrame,
+                    tickers_with_rows: DataFrame, solver: str, positive: Column) -> DataFrame:
+    """Fit, score and evaluate prepared examples, and give every request its status row.
+
+    ``training`` holds keys, label, features, weight; ``holdout`` keys, change,
+    features, weight; ``positive`` marks the holdout rows the AUC treats as up.
+    """
+    known = tickers_with_rows.distinct().withColumn("has_rows", F.lit(True))
     symbols = requests.select(*keys, F.explode(F.array_distinct("tickers")).alias("ticker"))
     missing = (
         symbols.join(known, "ticker", "left")
         .groupBy(*keys)
         .agg(F.count(F.when(F.col("has_rows").isNull(), 1)).alias("unknown"))
     )
-    models = fit_models(training_examples(requests, series, keys), keys, solver)
-    scores = scored(holdout_examples(requests, series, keys), models, keys)
-    results = models.join(evaluate(scores, keys, F.col("change") > AUC_POSITIVE_ABOVE), keys, "left")
+    models = fit_models(training, keys, solver)
+    scores = scored(holdout, models, keys)
+    results = models.join(evaluate(scores, keys, positive), keys, "left")
     status = (
         F.when(F.size("tickers") < 2, "too_few_tickers")
         .when(F.coalesce(F.col("unknown"), F.lit(0)) > 0, "unknown_ticker")
@@ -383,3 +407,95 @@ def target_sweep_backtest(quote_lines: DataFrame, ticker_lists: DataFrame) -> Da
 def folder_series(quote_lines: DataFrame, folder: str) -> DataFrame:
     """Valid lines of the files under ``folder`` as (ticker, date, change), change null for 7 fields."""
     return parse_quote_lines(quote_lines.where(under(folder))).select("ticker", "date", "change")
+
+
+def next_day_backtest(quote_lines: DataFrame, studies: DataFrame, solver: str = "sgd") -> DataFrame:
+    """Backtest svm studies without look-ahead and with the usual sign of change.
+
+    Stored closes, one per ticker and date (lowest line wins), give each
+    ticker's change on d as close(d) minus its previous stored close. Features
+    of day d predict the target's change on d', its next stored date after d,
+    in training (d' before the cutoff) and holdout (d' on or after it) alike.
+    The as-of step (next target date after d) is a windowed ``min`` over one
+    request's dates, a calendar-bounded partition.
+    """
+    from tickerframe.operators.ingest import first_per_date
+
+    keys = _STUDY
+    requests = svm_requests(studies)
+    rows = first_per_date(stored_quotes(quote_lines), ["close"])
+    w = Window.partitionBy("ticker").orderBy("date")
+    series = rows.select("ticker", "date", (F.col("close") - F.lag("close").over(w)).alias("change"))
+    with_change = series.where(F.col("change").isNotNull())
+
+    x = feature_vectors(requests, with_change, keys).withColumnRenamed("weight", "wx")
+    targets = bounded_broadcast(_targets(requests, keys))
+    tdates = targets.join(series, "ticker").select(*keys, "date", "change")
+    cut = tdates.groupBy(*keys).agg(F.date_sub(F.max("date"), HOLDOUT_DAYS).alias("cutoff"))
+
+    both = x.select(*keys, "date", F.lit(None).cast("date").alias("tdate")).unionByName(
+        tdates.select(*keys, "date", F.col("date").alias("tdate"))
+    )
+    day = F.unix_date("date")
+    after = Window.partitionBy(*keys).orderBy(day).rangeBetween(1, Window.unboundedFollowing)
+    nxt = both.select(*keys, "date", F.min("tdate").over(after).alias("next_date")).where(F.col("next_date").isNotNull()).distinct()
+    examples = (
+        x.join(nxt, [*keys, "date"])
+        .join(tdates.select(*keys, F.col("date").alias("next_date"), "change"), [*keys, "next_date"])
+        .where(F.col("change").isNotNull())
+        .join(cut, keys)
+    )
+    training = examples.where(F.col("next_date") < F.col("cutoff")).select(
+        *keys, F.when(F.col("change") > 0, 1.0).otherwise(0.0).alias("label"), "features", F.col("wx").alias("weight")
+    )
+    holdout = examples.where(F.col("next_date") >= F.col("cutoff")).select(
+        *keys, F.col("next_date").alias("date"), "change", "features", F.col("wx").alias("weight")
+    )
+    return finish_backtest(requests, keys, training, holdout, rows.select("ticker"), solver, F.col("change") > 0)
+
+
+def walk_forward(quote_lines: DataFrame, studies: DataFrame, folds: int = 4, step_days: int = HOLDOUT_DAYS,
+                 solver: str = "sgd") -> DataFrame:
+    """Retrain every svm study at successive cutoffs and stitch the out-of-sample days together.
+
+    Fold k (1 = most recent) trains on days before last_date - k*step_days and
+    tests on the following ``step_days`` days (fold 1 runs to the last date);
+    examples follow the study backtest's rules. All folds of all studies are
+    fitted in one job. One row per study and fold, oldest fold first, with the
+    running profit over the stitched history.
+    """
+    keys = ["study_id", "fold"]
+    base = svm_requests(studies)
+    series = change_series(quote_lines)
+    fold_ids = F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold")
+    requests = base.select("study_id", "tickers", fold_ids)
+    last = cutoffs(base, series, _STUDY).select("study_id", "last_date")
+    cut = requests.join(last, "study_id").select(
+        *keys,
+        F.date_sub("last_date", F.col("fold") * step_days).alias("cutoff"),
+        F.when(F.col("fold") > 1, F.date_sub("last_date", (F.col("fold") - 1) * step_days)).alias("holdout_end"),
+    )
+    result = finish_backtest(
+        requests,
+        keys,
+        training_examples(requests, series, keys, cut),
+        holdout_examples(requests, series, keys, cut),
+        series.select("ticker"),
+        solver,
+        F.col("change") > AUC_POSITIVE_ABOVE,
+    )
+    order = Window.partitionBy("study_id").orderBy(F.desc("fold")).rowsBetween(Window.unboundedPreceding, 0)
+    return result.join(cut.select(*keys, "cutoff", "holdout_end"), keys, "left").select(
+        "study_id",
+        "fold",
+        F.col("cutoff").alias("train_end"),
+        "holdout_end",
+        "status",
+        "n_train",
+        "n_test",
+        "n_buys",
+        "total_pnl",
+        "auc",
+        F.sum(F.coalesce("total_pnl", F.lit(0.0))).over(order).alias("cumulative_pnl"),
+        "weights",
+    )

@@ -68,6 +68,16 @@ def linear_svc_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return ops.svm_backtest_studies(*_tables(spark, folder), solver="linear_svc")
 
 
+def svm_backtest_next_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The study backtest with the usual change sign and no look-ahead (next trading day)."""
+    return ops.next_day_backtest(*_tables(spark, folder))
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str, folds: int = 4) -> DataFrame:
+    """Each svm study retrained at successive 30-day cutoffs, out-of-sample results stitched."""
+    return ops.walk_forward(*_tables(spark, folder), folds=folds)
+
+
 def target_sweep_backtest(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return ops.target_sweep_backtest(t.quote_lines, t.ticker_lists)
