@@ -264,3 +264,70 @@ def top_correlated_partners(quote_lines: DataFrame, ticker_lists: DataFrame, k:
         .where(F.col("rank") <= k)
         .select("list_name", "ticker", "rank", "partner", "corr")
     )
+
+
+def correlation_sketches(rows: DataFrame, bits: int = 64) -> DataFrame:
+    """Per ticker, a random-projection sketch of its standardised closing series.
+
+    Each ticker's closes (one per date) are standardised with the ticker's own
+    mean and deviation and projected on ``bits`` pseudo-random +1/-1 vectors
+    indexed by date (a hash of the date and the projection number), scaled by
+    1/sqrt(n). For two tickers quoted on the same dates, the mean product of
+    their sketches estimates their correlation, and the signs form a SimHash
+    whose bit agreement falls with the angle between the series. Constant
+    series have no correlation and get no sketch. Columns: ticker, j, s.
+    """
+    per_date = rows.groupBy("ticker", "date").agg(F.avg(F.col("close").cast("double")).alias("v"))
+    stats = per_date.groupBy("ticker").agg(
+        F.avg("v").alias("mu"), F.stddev_pop("v").alias("sd"), F.count(F.lit(1)).alias("n")
+    ).where(F.col("sd") > 0)
+    z = per_date.join(stats, "ticker").select(
+        "ticker", "date", ((F.col("v") - F.col("mu")) / F.col("sd") / F.sqrt(F.col("n"))).alias("z")
+    )
+    signs = z.select("ticker", "date", "z", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("j"))
+    r = F.when(F.pmod(F.xxhash64("date", "j"), F.lit(2)) == 0, 1.0).otherwise(-1.0)
+    return signs.groupBy("ticker", "j").agg(F.sum(F.col("z") * r).alias("s"))
+
+
+def approx_pair_correlation_screen(quote_lines: DataFrame, bits: int = 64, band_bits: int = 4,
+                                   min_corr: float = 0.8) -> DataFrame:
+    """Screen all stored tickers for highly correlated closing prices without an all-pairs join.
+
+    Locality-sensitive hashing: each ticker's sketch signs are cut into bands
+    of ``band_bits`` bits, and only tickers sharing a whole band (an equi-join
+    on band and its bits) become candidate pairs; highly correlated series
+    agree on most bits and so share some band with high probability, while
+    unrelated ones rarely do. Candidates get the sketch estimate and their
+    exact correlation over shared dates (the pair join runs for candidates
+    only), and pairs with exact corr >= ``min_corr`` are reported. Recall is
+    probabilistic; every reported pair is exact.
+    Columns: ticker_a, ticker_b, est_corr, n, corr.
+    """
+    if bits % band_bits:
+        raise ValueError("bits must be a multiple of band_bits")
+    rows = stored_quotes(quote_lines).select("ticker", "date", "close")
+    sk = correlation_sketches(rows, bits)
+    band = (F.col("j") / band_bits).cast("int")
+    signed = sk.select("ticker", "j", band.alias("band"), F.when(F.col("s") >= 0, 1).otherwise(0).alias("bit"))
+    codes = signed.groupBy("ticker", "band").agg(
+        F.sum(F.expr(f"shiftleft(CAST(bit AS BIGINT), j % {band_bits})")).alias("code")
+    )
+    a = codes.select(F.col("ticker").alias("ticker_a"), "band", "code")
+    b = codes.select(F.col("ticker").alias("ticker_b"), "band", "code")
+    candidates = (
+        a.join(b, ["band", "code"]).where(F.col("ticker_a") < F.col("ticker_b")).select("ticker_a", "ticker_b").distinct()
+    )
+    sa = sk.select(F.col("ticker").alias("ticker_a"), "j", F.col("s").alias("sa"))
+    sb = sk.select(F.col("ticker").alias("ticker_b"), "j", F.col("s").alias("sb"))
+    est = (
+        candidates.join(sa, "ticker_a")
+        .join(sb, ["ticker_b", "j"])
+        .groupBy("ticker_a", "ticker_b")
+        .agg((F.sum(F.col("sa") * F.col("sb")) / bits).alias("dot"))
+    )
+    exact = correlate_pairs(candidates, rows, "close")
+    return (
+        exact.join(est, ["ticker_a", "ticker_b"])
+        .where(F.col("corr") >= min_corr)
+        .select("ticker_a", "ticker_b", F.col("dot").alias("est_corr"), "n", "corr")
+    )

@@ -59,6 +59,11 @@ def top_correlated_partners(spark: SparkSession, folder: str, k: int = 3) -> Dat
     return ops.top_correlated_partners(t.quote_lines, t.ticker_lists, k)
 
 
+def approx_pair_correlation_screen(spark: SparkSession, folder: str, min_corr: float = 0.8) -> DataFrame:
+    """Stored ticker pairs whose closes correlate at least ``min_corr``, found through sketches."""
+    return ops.approx_pair_correlation_screen(load_tables(spark, folder).quote_lines, min_corr=min_corr)
+
+
 def correlation_job(spark: SparkSession, folder: str, dir: str = "store", tickers: list[str] | None = None) -> DataFrame:
     """The correlation entry point; by default the store and the first correlation study's tickers."""
     t = load_tables(spark, folder)
