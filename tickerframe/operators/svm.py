@@ -1,7 +1,7 @@
 """Linear SVM fits, many small models at once.
 
-``fit_sgd`` trains one model per group (a study, or a list member as target)
-by the fixed full-batch subgradient descent of a classic linear SVM: weights
+``fit_models`` trains one model per group (a study, or a list member as
+target); ``sgd_weights`` is the fixed full-batch subgradient descent of a classic linear SVM: weights
 start at 0, no intercept, no scaling, step 1/sqrt(t), L2 penalty 0.01, at
 most 100 steps, stopping early once the update is small. Training rows arrive
 collapsed to distinct (label, features) with a multiplicity ``weight``, so a
@@ -10,8 +10,9 @@ many copies the input has; a weighted mean gives the same gradient as the
 expanded rows. Groups are fitted in parallel by ``applyInPandas``, one Spark
 job for all of them, with numpy doing the arithmetic inside each task.
 
-``fit_linear_svc`` is a converging alternative for real modelling: the same
-hinge loss with standardised features, solved to a tolerance.
+``linear_svc_weights`` is a converging alternative for real modelling: a
+squared-hinge SVM on standardised features, solved by Newton steps to a
+tolerance.
 """
 
 from __future__ import annotations
@@ -85,6 +86,10 @@ def _fitter(keys: list[str], solver: str):
         x = np.array(pdf["features"].tolist(), dtype=float)
         y = pdf["label"].to_numpy(dtype=float)
         weight = pdf["weight"].to_numpy(dtype=float)
+        # Rows arrive in whatever order the shuffle delivers; sorting them makes
+        # the floating-point sums, and so the weights, identical on every run.
+        order = np.lexsort((*x.T[::-1], y))
+        x, y, weight = x[order], y[order], weight[order]
         if solver == "sgd":
             w, steps = sgd_weights(x, y, weight)
         else:
