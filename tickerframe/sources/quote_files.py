@@ -38,16 +38,27 @@ def scan_quote_directory(quote_lines: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def quote_line_text(quote_lines: DataFrame) -> DataFrame:
+    """(file_path, line_no, line): each value less one trailing CR.
+
+    ``line`` is emitted by a generator, so the line checks that follow are
+    evaluated where the rows are, after any redistribution of the input,
+    rather than being pushed down into the scan.
+    """
+    return quote_lines.select(
+        "file_path", "line_no", F.inline(F.array(F.struct(L.strip_cr(F.col("value")).alias("line"))))
+    )
+
+
 def parse_quote_lines(quote_lines: DataFrame) -> DataFrame:
     """Typed quotes from the valid lines of ``quote_lines``; all other lines give no row.
 
     Duplicates are kept. ``change`` is the stored eighth field, null for 7-field lines.
     Columns: file_path, line_no, ticker, date, open, high, low, close, volume, adj_close, change.
     """
-    line = L.strip_cr(F.col("value"))
     ticker = L.ticker_of(F.col("file_path")).alias("ticker")
     return (
-        quote_lines.select("file_path", "line_no", line.alias("line"))
+        quote_line_text(quote_lines)
         .where(L.is_valid(F.col("line")))
         .select("file_path", "line_no", F.inline(L.parsed_row(F.col("line"), ticker)))
     )
@@ -55,10 +66,9 @@ def parse_quote_lines(quote_lines: DataFrame) -> DataFrame:
 
 def parse_with_line(quote_lines: DataFrame) -> DataFrame:
     """``parse_quote_lines`` plus the raw ``line`` text, for writers that echo it."""
-    line = L.strip_cr(F.col("value"))
     ticker = L.ticker_of(F.col("file_path")).alias("ticker")
     return (
-        quote_lines.select("file_path", "line_no", line.alias("line"))
+        quote_line_text(quote_lines)
         .where(L.is_valid(F.col("line")))
         .select("file_path", "line_no", "line", F.inline(L.parsed_row(F.col("line"), ticker)))
         .select("file_path", "line_no", "ticker", *QUOTE_COLUMNS, "line")
@@ -79,9 +89,8 @@ def quarantine_bad_lines(quote_lines: DataFrame) -> DataFrame:
 
     Lines are kept whole, however long. Columns: file_path, line_no, ticker, line, reason.
     """
-    line = L.strip_cr(F.col("value"))
     bad = (
-        quote_lines.select("file_path", "line_no", line.alias("line"))
+        quote_line_text(quote_lines)
         .select("*", L.bad_reason(F.col("line")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
