@@ -116,18 +116,26 @@ def direction_label(quote_lines: DataFrame) -> DataFrame:
 def change_to_next_newer(rows: DataFrame, group: list[str]) -> DataFrame:
     """Close minus the close of the nearest strictly newer date within ``group``.
 
-    ``rows`` holds one quote per line (group columns, line_no, date, close). The
-    newer close is that date's lowest line_no; the newest date gets 0. Lines are
-    collapsed to one per (group, date) with a partially aggregated ``min`` before
-    the window, so the window only orders distinct dates, a calendar-bounded set.
+    ``rows`` holds one row per distinct line (group columns, line_no, date,
+    close). The newer close is that date's lowest line_no; the newest date gets
+    0. One ordered pass per group (a file: bounded by its length): lines sorted
+    newest date first, lowest line first within a date, mark each date's first
+    line; the newer close is then the last marked close among strictly newer
+    dates, a running frame.
     """
-    per_date = rows.groupBy(*group, "date").agg(F.min(F.struct("line_no", "close")).alias("first"))
-    w = Window.partitionBy(*group).orderBy("date")
-    newer = per_date.select(*group, "date", F.lead("first.close").over(w).alias("newer_close"))
-    return rows.join(newer, [*group, "date"]).withColumn(
-        "expected_change",
-        F.coalesce(F.col("close") - F.col("newer_close"), F.lit(0)).cast(L.PRICE_TYPE),
+    day = F.unix_date("date")
+    by_line = Window.partitionBy(*group).orderBy(day.desc(), F.col("line_no"))
+    newer_days = Window.partitionBy(*group).orderBy(day.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    marked = rows.withColumn(
+        "date_first_close",
+        F.when(F.coalesce(F.lag(day).over(by_line) != day, F.lit(True)), F.col("close")),
     )
+    return marked.withColumn(
+        "expected_change",
+        F.coalesce(
+            F.col("close") - F.last("date_first_close", ignorenulls=True).over(newer_days), F.lit(0)
+        ).cast(L.PRICE_TYPE),
+    ).drop("date_first_close")
 
 
 def close_change(quote_lines: DataFrame) -> DataFrame:

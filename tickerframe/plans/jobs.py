@@ -183,7 +183,8 @@ def run_ingest(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFram
     else:
         fresh = chosen.join(done.select("run_id", "file_path"), ["run_id", "file_path"], "left_anti")
         tickers = fresh.select("ticker")
-    lines = rebuild_store_lines(quote_lines, fetch_runs, since).join(tickers, "ticker", "left_semi")
+    # The rebuilt rows feed the Parquet store and the CSV files: computed once.
+    lines = rebuild_store_lines(quote_lines, fetch_runs, since).join(tickers, "ticker", "left_semi").persist()
 
     overwrite_tickers(lines.select(*STORE_COLUMNS), tickers, f"{out_dir}/quotes")
     write_ticker_files(render_ticker_files(lines, tickers), f"{out_dir}/files")
@@ -192,6 +193,7 @@ def run_ingest(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFram
     missing_tickers(fetch_runs, ticker_lists, quote_lines).write.mode("overwrite").parquet(f"{out_dir}/missing")
     record = fresh.select("run_id", "ticker", "file_path", F.current_timestamp().alias("applied_at"))
     overwrite_partitions(record, applied_path, "run_id")
+    lines.unpersist()
     return read_store(spark, f"{out_dir}/quotes")
 
 

@@ -29,15 +29,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Parsing quote lines is the per-row CPU cost of every job, and it runs in
     the scan's tasks. When ``quote_lines`` plans fewer input splits than the
     cluster's default parallelism (a small file, or one written as a single
-    row group), it is spread round-robin first so that work uses every core.
-    A large input plans far more splits than that and is read as it is.
-    Filters and column pruning still reach the Parquet scan either way.
+    row group), it is first spread across the cores by a hash of
+    (file_path, line_no): deterministic under task retries, and copies of a
+    line land together. A large input plans far more splits than that and is
+    read as it is. Filters and column pruning still reach the Parquet scan.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if name == LINE_TABLE:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            df = df.repartition(cores, "file_path", "line_no")
     return df
 
 
