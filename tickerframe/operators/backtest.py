@@ -34,7 +34,6 @@ from tickerframe.functions import lines as L
 from tickerframe.operators.correlation import clean_ticker_lists
 from tickerframe.operators.series import stored_quotes
 from tickerframe.operators.svm import fit_models
-from tickerframe.session import bounded_broadcast
 from tickerframe.sources.quote_files import parse_quote_lines, under
 
 HOLDOUT_DAYS = 30
@@ -72,6 +71,23 @@ def list_requests(ticker_lists: DataFrame) -> DataFrame:
     )
 
 
+# Request-derived tables (one row per request, or per request and feature) are
+# broadcast when the requests hold at most this many tickers in all.
+MAX_BROADCAST_REQUEST_TICKERS = 1_000_000
+
+
+def requests_are_small(requests: DataFrame) -> bool:
+    """One cheap job over the request table proving its derived tables small enough to broadcast."""
+    row = requests.agg(F.coalesce(F.sum(F.size("tickers")), F.lit(0)).alias("n")).first()
+    return row["n"] <= MAX_BROADCAST_REQUEST_TICKERS
+
+
+def _hint(df: DataFrame, small: bool | None, requests: DataFrame) -> DataFrame:
+    if small is None:
+        small = requests_are_small(requests)
+    return F.broadcast(df) if small else df
+
+
 def _targets(requests: DataFrame, keys: list[str]) -> DataFrame:
     return requests.where(F.size("tickers") >= 1).select(*keys, F.col("tickers")[0].alias("ticker"))
 
@@ -83,15 +99,16 @@ def _feature_positions(requests: DataFrame, keys: list[str]) -> DataFrame:
     ).select(*keys, (F.col("i") + 1).alias("pos"), (F.col("n_features_plus_one") - 1).alias("n_features"), "ticker")
 
 
-def target_rows(requests: DataFrame, series: DataFrame, keys: list[str]) -> DataFrame:
+def target_rows(requests: DataFrame, series: DataFrame, keys: list[str], small: bool | None = None) -> DataFrame:
     """Target rows per request, collapsed to distinct (date, change) with a multiplicity."""
-    targets = bounded_broadcast(_targets(requests, keys))
+    targets = _hint(_targets(requests, keys), small, requests)
     return targets.join(series, "ticker").groupBy(*keys, "date", "change").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def cutoffs(requests: DataFrame, series: DataFrame, keys: list[str], holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+def cutoffs(requests: DataFrame, series: DataFrame, keys: list[str], holdout_days: int = HOLDOUT_DAYS,
+            small: bool | None = None) -> DataFrame:
     """Per request whose target has rows: target, last_date and cutoff = last_date - holdout_days."""
-    targets = bounded_broadcast(_targets(requests, keys))
+    targets = _hint(_targets(requests, keys), small, requests)
     last = targets.join(series, "ticker").groupBy(*keys).agg(
         F.first("ticker").alias("target"), F.max("date").alias("last_date")
     )
@@ -107,13 +124,13 @@ aggregate(
 """
 
 
-def feature_vectors(requests: DataFrame, series: DataFrame, keys: list[str]) -> DataFrame:
+def feature_vectors(requests: DataFrame, series: DataFrame, keys: list[str], small: bool | None = None) -> DataFrame:
     """Per request and date where every feature has a value: each combination of feature values.
 
     Columns: keys, date, features (array<double>, feature order), weight (how
     many rows successive inner joins on date would give for it).
     """
-    positions = bounded_broadcast(_feature_positions(requests, keys))
+    positions = _hint(_feature_positions(requests, keys), small, requests)
     values = positions.join(series, "ticker").select(
         *keys, "pos", "n_features", "date", F.col("change").cast("double").alias("value")
     )
@@ -131,20 +148,23 @@ def feature_vectors(requests: DataFrame, series: DataFrame, keys: list[str]) ->
     )
 
 
-def training_examples(requests: DataFrame, series: DataFrame, keys: list[str], cut: DataFrame | None = None) -> DataFrame:
+def training_examples(requests: DataFrame, series: DataFrame, keys: list[str], cut: DataFrame | None = None,
+                      small: bool | None = None) -> DataFrame:
     """Features of day d with the target's up/down label from calendar day d+1, for d < cutoff.
 
     ``cut`` (keys, cutoff) overrides the default cutoff of each request.
     Columns: keys, date (d), label, features, weight.
     """
-    t = target_rows(requests, series, keys).select(
+    if small is None:
+        small = requests_are_small(requests)
+    t = target_rows(requests, series, keys, small).select(
         *keys,
         F.date_sub("date", 1).alias("date"),
         F.when(F.col("change") > 0, 1.0).otherwise(0.0).alias("label"),
         F.col("weight").alias("wt"),
     )
-    x = feature_vectors(requests, series, keys).withColumnRenamed("weight", "wx")
-    cut = (cutoffs(requests, series, keys) if cut is None else cut).select(*keys, "cutoff")
+    x = feature_vectors(requests, series, keys, small).withColumnRenamed("weight", "wx")
+    cut = (cutoffs(requests, series, keys, small=small) if cut is None else cut).select(*keys, "cutoff")
     return (
         t.join(x, [*keys, "date"])
         .join(cut, keys)
@@ -153,16 +173,19 @@ def training_examples(requests: DataFrame, series: DataFrame, keys: list[str], c
     )
 
 
-def holdout_examples(requests: DataFrame, series: DataFrame, keys: list[str], cut: DataFrame | None = None) -> DataFrame:
+def holdout_examples(requests: DataFrame, series: DataFrame, keys: list[str], cut: DataFrame | None = None,
+                     small: bool | None = None) -> DataFrame:
     """Target rows on or after the cutoff with the same day's features (look-ahead by design).
 
     ``cut`` (keys, cutoff, optional holdout_end, exclusive) overrides the
     default cutoff of each request. Columns: keys, date, change, features, weight.
     """
-    t = target_rows(requests, series, keys).withColumnRenamed("weight", "wt")
-    x = feature_vectors(requests, series, keys).withColumnRenamed("weight", "wx")
+    if small is None:
+        small = requests_are_small(requests)
+    t = target_rows(requests, series, keys, small).withColumnRenamed("weight", "wt")
+    x = feature_vectors(requests, series, keys, small).withColumnRenamed("weight", "wx")
     if cut is None:
-        cut = cutoffs(requests, series, keys)
+        cut = cutoffs(requests, series, keys, small=small)
     if "holdout_end" not in cut.columns:
         cut = cut.withColumn("holdout_end", F.lit(None).cast("date"))
     cut = cut.select(*keys, "cutoff", "holdout_end")
@@ -219,11 +242,12 @@ def backtest(requests: DataFrame, series: DataFrame, keys: list[str], solver: st
     Status is too_few_tickers (under two), else unknown_ticker (a ticker has no
     rows), else no_training_rows, else ok; the other columns are null unless ok.
     """
+    small = requests_are_small(requests)
     return finish_backtest(
         requests,
         keys,
-        training_examples(requests, series, keys),
-        holdout_examples(requests, series, keys),
+        training_examples(requests, series, keys, small=small),
+        holdout_examples(requests, series, keys, small=small),
         series.select("ticker"),
         solver,
         F.col("change") > AUC_POSITIVE_ABOVE,
@@ -293,8 +317,9 @@ def split_by_date(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
     """Each target row of each svm study marked train (before the cutoff) or holdout."""
     requests = svm_requests(studies)
     series = change_series(quote_lines)
-    rows = bounded_broadcast(_targets(requests, _STUDY)).join(series, "ticker")
-    cut = cutoffs(requests, series, _STUDY).select("study_id", "cutoff")
+    small = requests_are_small(requests)
+    rows = _hint(_targets(requests, _STUDY), small, requests).join(series, "ticker")
+    cut = cutoffs(requests, series, _STUDY, small=small).select("study_id", "cutoff")
     side = F.when(F.col("date") < F.col("cutoff"), "train").otherwise("holdout")
     return rows.join(cut, "study_id").select("study_id", "date", side.alias("side"))
 
@@ -320,10 +345,11 @@ def svm_train(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
     return _models(quote_lines, studies)
 
 
-def _scores(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
+def _scores(quote_lines: DataFrame, studies: DataFrame) -> tuple[DataFrame, DataFrame]:
     requests, series = svm_requests(studies), change_series(quote_lines)
-    models = fit_models(training_examples(requests, series, _STUDY), _STUDY)
-    return scored(holdout_examples(requests, series, _STUDY), models, _STUDY), models
+    small = requests_are_small(requests)
+    models = fit_models(training_examples(requests, series, _STUDY, small=small), _STUDY)
+    return scored(holdout_examples(requests, series, _STUDY, small=small), models, _STUDY), models
 
 
 def svm_predict(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
@@ -428,8 +454,9 @@ def next_day_backtest(quote_lines: DataFrame, studies: DataFrame, solver: str =
     series = rows.select("ticker", "date", (F.col("close") - F.lag("close").over(w)).alias("change"))
     with_change = series.where(F.col("change").isNotNull())
 
-    x = feature_vectors(requests, with_change, keys).withColumnRenamed("weight", "wx")
-    targets = bounded_broadcast(_targets(requests, keys))
+    small = requests_are_small(requests)
+    x = feature_vectors(requests, with_change, keys, small).withColumnRenamed("weight", "wx")
+    targets = _hint(_targets(requests, keys), small, requests)
     tdates = targets.join(series, "ticker").select(*keys, "date", "change")
     cut = tdates.groupBy(*keys).agg(F.date_sub(F.max("date"), HOLDOUT_DAYS).alias("cutoff"))
 
@@ -469,7 +496,8 @@ def walk_forward(quote_lines: DataFrame, studies: DataFrame, folds: int = 4, ste
     series = change_series(quote_lines)
     fold_ids = F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold")
     requests = base.select("study_id", "tickers", fold_ids)
-    last = cutoffs(base, series, _STUDY).select("study_id", "last_date")
+    small = requests_are_small(requests)
+    last = cutoffs(base, series, _STUDY, small=small).select("study_id", "last_date")
     cut = requests.join(last, "study_id").select(
         *keys,
         F.date_sub("last_date", F.col("fold") * step_days).alias("cutoff"),
@@ -478,8 +506,8 @@ def walk_forward(quote_lines: DataFrame, studies: DataFrame, folds: int = 4, ste
     result = finish_backtest(
         requests,
         keys,
-        training_examples(requests, series, keys, cut),
-        holdout_examples(requests, series, keys, cut),
+        training_examples(requests, series, keys, cut, small),
+        holdout_examples(requests, series, keys, cut, small),
         series.select("ticker"),
         solver,
         F.col("change") > AUC_POSITIVE_ABOVE,
