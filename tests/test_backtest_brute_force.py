@@ -7,6 +7,7 @@ plain Python loops over the expanded rows and compared with the Spark results.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -114,3 +115,74 @@ def test_model_queries_match_direct_implementation(spark, scale):
         assert r["status"] == "ok"
         assert r["n_train"] == w["n_train"] and r["n_test"] == w["n_test"] and r["n_buys"] == w["n_buys"]
         assert _close(r["total_pnl"], w["pnl"]) and _close(r["auc"], w["auc"])
+
+
+def next_day_expected(folder: str):
+    """The next-trading-day backtest computed directly from the stored lines."""
+    from tickerframe.functions.lines_sql import with_quote_rows
+
+    con = duck(folder)
+    rows = con.execute(with_quote_rows(
+        "SELECT ticker, date, CAST(close AS DOUBLE), line_no, file_path FROM parsed WHERE starts_with(file_path, 'store/')"
+    )).fetchall()
+    first = {}
+    for ticker, date, close, line_no, path in rows:
+        key = (ticker, date)
+        if key not in first or (line_no, path) < first[key][1]:
+            first[key] = (close, (line_no, path))
+    series = defaultdict(dict)
+    for (ticker, date), (close, _) in first.items():
+        series[ticker][date] = close
+    change = {}
+    for ticker, by_date in series.items():
+        dates = sorted(by_date)
+        change[ticker] = {d: by_date[d] - by_date[p] for p, d in zip(dates, dates[1:])}
+    out = {}
+    for study, tickers in con.execute("SELECT study_id, tickers FROM studies WHERE kind = 'svm'").fetchall():
+        if len(tickers) < 2:
+            out[study] = ("too_few_tickers",)
+            continue
+        if any(t not in series for t in set(tickers)):
+            out[study] = ("unknown_ticker",)
+            continue
+        target, feats = tickers[0], tickers[1:]
+        tdates = sorted(series[target])
+        cutoff = max(tdates) - dt.timedelta(days=30)
+        common = set.intersection(*(set(change[f]) for f in feats))
+        train, hold = [], []
+        for d in sorted(common):
+            later = [t for t in tdates if t > d]
+            if not later or later[0] not in change[target]:
+                continue
+            nd = later[0]
+            x = [change[f][d] for f in feats]
+            c = change[target][nd]
+            (train if nd < cutoff else hold).append((1.0 if c > 0 else 0.0, c, x))
+        if not train:
+            out[study] = ("no_training_rows",)
+            continue
+        w, _ = descend([(label, x) for label, _c, x in train])
+        margins = [(c, sum(a * b for a, b in zip(w, x))) for _l, c, x in hold]
+        buys = [c for c, m in margins if m > 0]
+        pos = [m for c, m in margins if c > 0]
+        neg = [m for c, m in margins if c <= 0]
+        auc = None
+        if pos and neg:
+            auc = (sum(m > 0 for m in pos) / len(pos) + sum(m <= 0 for m in neg) / len(neg)) / 2
+        out[study] = ("ok", len(train), len(hold), len(buys), sum(buys), auc, w)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_next_day_backtest_matches_direct_implementation(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    want = next_day_expected(folder)
+    got = {r["study_id"]: r for r in backtests.svm_backtest_next_day(spark, folder).collect()}
+    assert set(got) == set(want)
+    for study, w in want.items():
+        r = got[study]
+        assert r["status"] == w[0]
+        if w[0] == "ok":
+            assert (r["n_train"], r["n_test"], r["n_buys"]) == w[1:4]
+            assert _close(r["total_pnl"], w[4]) and _close(r["auc"], w[5])
+            assert all(_close(a, b) for a, b in zip(r["weights"], w[6]))

@@ -464,7 +464,9 @@ def next_day_backtest(quote_lines: DataFrame, studies: DataFrame, solver: str =
         tdates.select(*keys, "date", F.col("date").alias("tdate"))
     )
     day = F.unix_date("date")
-    after = Window.partitionBy(*keys).orderBy(day).rangeBetween(1, Window.unboundedFollowing)
+    # Newest first, the strictly later days are a growing frame, so the running
+    # minimum is kept incrementally rather than recomputed for every row.
+    after = Window.partitionBy(*keys).orderBy(day.desc()).rangeBetween(Window.unboundedPreceding, -1)
     nxt = both.select(*keys, "date", F.min("tdate").over(after).alias("next_date")).where(F.col("next_date").isNotNull()).distinct()
     examples = (
         x.join(nxt, [*keys, "date"])

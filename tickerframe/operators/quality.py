@@ -131,7 +131,8 @@ def late_files(quote_lines: DataFrame, fetch_runs: DataFrame, lag_seconds: int =
     runs = run_bounds(fetch_runs).select("run_id", "out_dir", "started_at")
     files = file_runs(quote_files(quote_lines.where(~under(STORE))), runs)
     started_us = F.unix_micros("started_at")
-    later = Window.partitionBy("ticker").orderBy(started_us).rangeBetween(1, Window.unboundedFollowing)
+    # Latest start first: runs that started strictly later form a growing frame.
+    later = Window.partitionBy("ticker").orderBy(started_us.desc()).rangeBetween(Window.unboundedPreceding, -1)
     lag = F.floor((F.unix_micros("landed_at") - started_us) / F.lit(1_000_000)).cast("bigint")
     return (
         files.select(

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerframe.session import materialized
+
 # Settings of the classic SGD linear SVM: step size, L2 penalty, step limit, tolerance.
 SGD_STEP = 1.0
 SGD_REG = 0.01
@@ -112,4 +114,5 @@ def fit_models(training: DataFrame, keys: list[str], solver: str = "sgd") -> Dat
     collapsed = training.groupBy(*keys, "label", "features").agg(F.sum("weight").alias("weight"))
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in training.select(*keys).schema.fields)
     schema = f"{key_schema}, n_train bigint, steps int, weights array<double>"
-    return collapsed.groupBy(*keys).applyInPandas(_fitter(keys, solver), schema)
+    # One small row per model, used by scoring and by the summary: fit once.
+    return materialized(collapsed.groupBy(*keys).applyInPandas(_fitter(keys, solver), schema))

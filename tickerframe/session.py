@@ -48,6 +48,26 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute a small result once and read it back from the shared checkpoint folder.
+
+    Used where one small table (such as fitted models) feeds several parts of
+    a plan: it is computed a single time and its lineage is cut, so a lost
+    executor never recomputes it. Without a checkpoint folder the plan is
+    left as it is.
+    """
+    spark = df.sparkSession
+    if not has_checkpoint_root(spark):
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Broadcast ``df`` only when it is proven small; otherwise let the planner shuffle.
 
