@@ -96,3 +96,17 @@ def test_walk_forward_first_fold_is_the_study_backtest(spark, folder):
         if r["fold"] == 1:
             s = study[r["study_id"]]
             assert (r["status"], r["n_train"], r["n_test"], r["weights"]) == (s["status"], s["n_train"], s["n_test"], s["weights"])
+
+
+def test_decision_log_adds_up_to_the_summary(spark, folder, scratch_dir):
+    t = load_tables(spark, folder)
+    path = os.path.join(scratch_dir, "decisions")
+    summary = {r["study_id"]: r for r in bt.svm_backtest_studies(t.quote_lines, t.studies, decisions_dir=path).collect()}
+    log = spark.read.parquet(path).toPandas()
+    for study, r in summary.items():
+        days = log[log["study_id"] == study]
+        if r["status"] != "ok":
+            continue
+        assert int(days["weight"].sum()) == r["n_test"]
+        assert int(days.loc[days["buy"], "weight"].sum()) == r["n_buys"]
+        assert math.isclose(float((days["pnl"].astype(float) * days["weight"]).sum()), r["total_pnl"], abs_tol=1e-6)

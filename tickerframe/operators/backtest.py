@@ -236,7 +236,16 @@ def evaluate(scores: DataFrame, keys: list[str], positive: Column) -> DataFrame:
     return agg.select(*keys, "n_test", "n_buys", "pnl", "positives", "negatives", auc.alias("auc"))
 
 
-def backtest(requests: DataFrame, series: DataFrame, keys: list[str], solver: str = "sgd") -> DataFrame:
+def record_decisions(scores: DataFrame, keys: list[str], path: str) -> None:
+    """Write each scored holdout day (keys, date, margin, buy, change, pnl, weight) to ``path``."""
+    pnl = F.when(F.col("buy"), F.col("change")).otherwise(F.lit(0)).cast(L.PRICE_TYPE)
+    scores.select(*keys, "date", "margin", "buy", "change", pnl.alias("pnl"), "weight").write.mode(
+        "overwrite"
+    ).parquet(path)
+
+
+def backtest(requests: DataFrame, series: DataFrame, keys: list[str], solver: str = "sgd",
+             decisions_dir: str | None = None) -> DataFrame:
     """Run every request's backtest: status, n_train, n_test, n_buys, total_pnl, auc, weights.
 
     Status is too_few_tickers (under two), else unknown_ticker (a ticker has no
@@ -251,15 +260,19 @@ def backtest(requests: DataFrame, series: DataFrame, keys: list[str], solver: st
         series.select("ticker"),
         solver,
         F.col("change") > AUC_POSITIVE_ABOVE,
+        decisions_dir,
     )
 
 
 def finish_backtest(requests: DataFrame, keys: list[str], training: DataFrame, holdout: DataFrame,
-                    tickers_with_rows: DataFrame, solver: str, positive: Column) -> DataFrame:
+                    tickers_with_rows: DataFrame, solver: str, positive: Column,
+                    decisions_dir: str | None = None) -> DataFrame:
     """Fit, score and evaluate prepared examples, and give every request its status row.
 
     ``training`` holds keys, label, features, weight; ``holdout`` keys, change,
     features, weight; ``positive`` marks the holdout rows the AUC treats as up.
+    With ``decisions_dir``, each holdout day's buy decision, change, profit and
+    multiplicity is written there as the backtest's decision log.
     """
     known = tickers_with_rows.distinct().withColumn("has_rows", F.lit(True))
     symbols = requests.select(*keys, F.explode(F.array_distinct("tickers")).alias("ticker"))
@@ -270,6 +283,8 @@ def finish_backtest(requests: DataFrame, keys: list[str], training: DataFrame, h
     )
     models = fit_models(training, keys, solver)
     scores = scored(holdout, models, keys)
+    if decisions_dir is not None:
+        record_decisions(scores, keys, decisions_dir)
     results = models.join(evaluate(scores, keys, positive), keys, "left")
     status = (
         F.when(F.size("tickers") < 2, "too_few_tickers")
@@ -420,9 +435,10 @@ def roc_auc_margin(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
     )
 
 
-def svm_backtest_studies(quote_lines: DataFrame, studies: DataFrame, solver: str = "sgd") -> DataFrame:
-    """Backtest every svm study on the stored changes."""
-    return backtest(svm_requests(studies), change_series(quote_lines), _STUDY, solver)
+def svm_backtest_studies(quote_lines: DataFrame, studies: DataFrame, solver: str = "sgd",
+                         decisions_dir: str | None = None) -> DataFrame:
+    """Backtest every svm study on the stored changes (decision log written when ``decisions_dir`` is given)."""
+    return backtest(svm_requests(studies), change_series(quote_lines), _STUDY, solver, decisions_dir)
 
 
 def target_sweep_backtest(quote_lines: DataFrame, ticker_lists: DataFrame) -> DataFrame:

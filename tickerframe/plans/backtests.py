@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerframe.operators import backtest as ops
 from tickerframe.plans import jobs
 from tickerframe.plans.defaults import first_study_tickers
+from tickerframe.session import new_work_folder
 from tickerframe.sources.tables import load_tables
 
 
@@ -60,7 +61,8 @@ def roc_auc_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def svm_backtest_studies(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.svm_backtest_studies(*_tables(spark, folder))
+    """Every svm study's backtest; each holdout day's decision and profit is logged to a decisions table."""
+    return ops.svm_backtest_studies(*_tables(spark, folder), decisions_dir=new_work_folder(spark, "decisions"))
 
 
 def linear_svc_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,4 +90,4 @@ def svm_backtest_job(spark: SparkSession, folder: str, dir: str = "store", ticke
     t = load_tables(spark, folder)
     if tickers is None:
         tickers = first_study_tickers(t.studies, "svm")
-    return jobs.svm_backtest_job_frame(t.quote_lines, dir, tickers)
+    return jobs.svm_backtest_job_frame(t.quote_lines, dir, tickers, new_work_folder(spark, "decisions"))

@@ -8,8 +8,6 @@ be run again and ends with the same output, never applying anything twice.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +28,6 @@ from tickerframe.operators.ingest import (
 )
 from tickerframe.sources.quote_files import parse_quote_lines, parse_with_line, quarantine_bad_lines, under
 
-log = logging.getLogger("tickerframe.jobs")
-
 _PRICES = ["open", "high", "low", "close", "volume", "adj_close"]
 
 
@@ -51,7 +47,8 @@ def correlation_job_frame(quote_lines: DataFrame, folder: str, tickers: list[str
     return correlate_pairs(pairs, rows, "close").select("pos_a", "pos_b", "ticker_a", "ticker_b", "n", "corr")
 
 
-def svm_backtest_job_frame(quote_lines: DataFrame, folder: str, tickers: list[str]) -> DataFrame:
+def svm_backtest_job_frame(quote_lines: DataFrame, folder: str, tickers: list[str],
+                           decisions_dir: str | None = None) -> DataFrame:
     """Backtest ``tickers`` (target first) on the files in ``folder``; one result row.
 
     A requested ticker with a 7-field line (no stored change) makes the status
@@ -67,7 +64,8 @@ def svm_backtest_job_frame(quote_lines: DataFrame, folder: str, tickers: list[st
         .distinct()
         .withColumn("missing_change", F.lit(True))
     )
-    result = backtest(_request(spark, tickers), series.where(F.col("change").isNotNull()), ["study_id"])
+    result = backtest(_request(spark, tickers), series.where(F.col("change").isNotNull()), ["study_id"],
+                      decisions_dir=decisions_dir)
     flagged = result.join(lacking, "study_id", "left").select(
         F.when(F.col("missing_change"), "missing_change").otherwise(F.col("status")).alias("status"),
         *[F.when(F.col("missing_change").isNull(), F.col(c)).alias(c) for c in
@@ -292,11 +290,3 @@ def run_refresh_and_backtest(spark: SparkSession, quote_lines: DataFrame, fetch_
     todo = studies if finished is None else studies.join(finished.select("study_id"), "study_id", "left_anti")
     refresh_and_backtest_frame(store, todo).write.mode("append").parquet(f"{work_dir}/results")
     return spark.read.parquet(f"{work_dir}/results")
-
-
-def log_backtest_days(scores: DataFrame, keys: list[str]) -> None:
-    """Log each holdout day's buy decision and profit (a holdout spans at most 31 days per request)."""
-    for row in scores.select(*keys, "date", "buy", "change", "weight").orderBy(*keys, "date").toLocalIterator():
-        pnl = row["change"] if row["buy"] else 0
-        log.info("%s %s buy=%s change=%s pnl=%s x%s", [row[k] for k in keys], row["date"], row["buy"],
-                 row["change"], pnl, row["weight"])

@@ -35,11 +35,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     read as it is. Filters and column pruning still reach the Parquet scan.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if name == LINE_TABLE:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, "file_path", "line_no")
-    return df
+    return spread_lines(df) if name == LINE_TABLE else df
+
+
+def spread_lines(quote_lines: DataFrame) -> DataFrame:
+    """Spread quote lines over every core when they arrive in fewer partitions than that.
+
+    Hash partitioning on (file_path, line_no) is deterministic under task
+    retries and keeps copies of a line together. Inputs already split at least
+    as finely as the cluster's parallelism are returned as they are.
+    """
+    cores = quote_lines.sparkSession.sparkContext.defaultParallelism
+    if quote_lines.rdd.getNumPartitions() < cores:
+        return quote_lines.repartition(cores, "file_path", "line_no")
+    return quote_lines
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,9 @@ off, and every write it makes is idempotent, so a micro-batch replayed after a
 failure never duplicates anything.
 
 * ``start_quote_ingest``: the per-ticker store, rebuilt incrementally. Each
-  micro-batch records its valid lines (partitioned by ticker), its files with
-  their runs and its bad lines, each under a folder of its own batch id, then
+  micro-batch is parsed once and records its valid landed and stored lines
+  (partitioned by ticker), its files with their runs and its bad lines, each
+  under a folder of its own batch id, then
   recomputes only the tickers the batch touched: the file of the latest run
   (started_at, then run_id) wins, so a late file never replaces a newer run's
   data, and the result does not depend on arrival order or repeated deliveries.
@@ -33,6 +34,7 @@ from tickerframe.operators.ingest import (
     with_stored_sign_change,
 )
 from tickerframe.sources.quote_files import STORE, parse_quote_lines, parse_with_line, under
+from tickerframe.sources.tables import spread_lines
 
 _PRICES = ["open", "high", "low", "close", "volume", "adj_close"]
 _QUOTE = ["date", *_PRICES, "change"]
@@ -44,7 +46,7 @@ STORE_SCHEMA = (
 _LINE_SCHEMA = (
     "file_path string, line_no int, date date, open decimal(18,4), high decimal(18,4), low decimal(18,4), "
     "close decimal(18,4), volume double, adj_close decimal(18,4), change decimal(18,4), line string, "
-    "batch bigint, ticker string"
+    "kind string, batch bigint, ticker string"
 )
 _FILE_SCHEMA = (
     "file_path string, run_id bigint, started_at timestamp, start_date date, end_date date, batch bigint, ticker string"
@@ -78,24 +80,25 @@ class _IngestBatch:
         self.work = work_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # The micro-batch is parsed once; every step below reads the parsed rows.
+        batch = spread_lines(batch)
+        parsed = parse_with_line(batch).persist()
         try:
-            self._apply(batch, batch_id)
+            self._apply(batch, parsed, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, parsed: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         work, tag = self.work, F.lit(batch_id).cast("bigint").alias("batch")
-        parsed = parse_with_line(batch)
         files = file_runs(
             batch.select("file_path").distinct().withColumn("ticker", L.ticker_of(F.col("file_path"))), self.runs
         ).select("file_path", "run_id", "started_at", "start_date", "end_date", tag, "ticker")
-        landed = parsed.join(files.select("file_path"), "file_path", "left_semi")
-        stored = parsed.where(under(STORE))
-        cols = ["file_path", "line_no", *_QUOTE, "line", tag, "ticker"]
-        _overwrite_by(landed.select(*cols), f"{work}/landed", ["batch", "ticker"])
-        _overwrite_by(stored.select(*cols), f"{work}/stored", ["batch", "ticker"])
+        cols = ["file_path", "line_no", *_QUOTE, "line", "kind", tag, "ticker"]
+        landed = parsed.join(files.select("file_path"), "file_path", "left_semi").withColumn("kind", F.lit("landed"))
+        stored = parsed.where(under(STORE)).withColumn("kind", F.lit("stored"))
+        lines = landed.unionByName(stored).select(*cols).repartition("ticker")
+        _overwrite_by(lines, f"{work}/lines", ["batch", "ticker"])
         _overwrite_by(files, f"{work}/files", ["batch"])
         _overwrite_by(bad_lines(batch).select("*", tag), f"{work}/quarantine", ["batch"])
 
@@ -108,25 +111,21 @@ class _IngestBatch:
             "ticker", F.col("b.file_path").alias("file_path"),
             F.col("b.start_date").alias("start_date"), F.col("b.end_date").alias("end_date"),
         )
+        known = spark.read.schema(_LINE_SCHEMA).parquet(f"{work}/lines").join(affected, "ticker", "left_semi")
         landed_all = (
-            spark.read.schema(_LINE_SCHEMA).parquet(f"{work}/landed")
-            .join(affected, "ticker", "left_semi")
+            known.where(F.col("kind") == "landed")
             .join(chosen, ["ticker", "file_path"])
             .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
         )
         fresh = with_stored_sign_change(first_per_date(landed_all, _PRICES))
-        stored_all = (
-            spark.read.schema(_LINE_SCHEMA).parquet(f"{work}/stored")
-            .join(affected, "ticker", "left_semi")
-            .join(chosen.select("ticker"), "ticker", "left_anti")
-        )
+        stored_all = known.where(F.col("kind") == "stored").join(chosen.select("ticker"), "ticker", "left_anti")
         kept = first_per_date(stored_all, [*_PRICES, "change"])
         out = [*STORE_COLUMNS[:-1], F.col("file_path").alias("source")]
         rows = fresh.select(*out).unionByName(kept.select(*out))
         empty = affected.join(rows.select("ticker").distinct(), "ticker", "left_anti").select(
             "ticker", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "ticker"]
         )
-        _overwrite_by(rows.unionByName(empty), f"{work}/store", ["ticker"])
+        _overwrite_by(rows.unionByName(empty).repartition("ticker"), f"{work}/store", ["ticker"])
 
 
 def start_quote_ingest(lines: DataFrame, fetch_runs: DataFrame, work_dir: str, checkpoint_dir: str,
