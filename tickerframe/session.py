@@ -33,11 +33,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs keep streaming checkpoints, restartable progress and lineage cuts under
-    it. It must be a folder every executor can reach, so it is never guessed.
+    it. On a cluster it must be a folder every executor can reach, so it is
+    never guessed there. A local-mode session runs on one machine, so when none
+    is set it gets a fresh temporary folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="tickerframe-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
     return root.rstrip("/")
@@ -49,7 +57,12 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def has_checkpoint_root(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    """Whether ``checkpoint_root`` can name a folder for this session."""
+    return bool(
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.sparkContext.master.startswith("local")
+    )
 
 
 def materialized(df: DataFrame) -> DataFrame:
