@@ -236,12 +236,16 @@ def evaluate(scores: DataFrame, keys: list[str], positive: Column) -> DataFrame:
     return agg.select(*keys, "n_test", "n_buys", "pnl", "positives", "negatives", auc.alias("auc"))
 
 
-def record_decisions(scores: DataFrame, keys: list[str], path: str) -> None:
-    """Write each scored holdout day (keys, date, margin, buy, change, pnl, weight) to ``path``."""
+def record_decisions(scores: DataFrame, keys: list[str], path: str) -> DataFrame:
+    """Write each scored holdout day (keys, date, margin, buy, change, pnl, weight) to ``path``.
+
+    Returns the written log, read back, so the summary is computed from it
+    rather than by scoring the holdout a second time.
+    """
     pnl = F.when(F.col("buy"), F.col("change")).otherwise(F.lit(0)).cast(L.PRICE_TYPE)
-    scores.select(*keys, "date", "margin", "buy", "change", pnl.alias("pnl"), "weight").write.mode(
-        "overwrite"
-    ).parquet(path)
+    log = scores.select(*keys, "date", "margin", "buy", "change", pnl.alias("pnl"), "weight")
+    log.write.mode("overwrite").parquet(path)
+    return log.sparkSession.read.schema(log.schema).parquet(path)
 
 
 def backtest(requests: DataFrame, series: DataFrame, keys: list[str], solver: str = "sgd",
@@ -284,7 +288,7 @@ def finish_backtest(requests: DataFrame, keys: list[str], training: DataFrame, h
     models = fit_models(training, keys, solver)
     scores = scored(holdout, models, keys)
     if decisions_dir is not None:
-        record_decisions(scores, keys, decisions_dir)
+        scores = record_decisions(scores, keys, decisions_dir)
     results = models.join(evaluate(scores, keys, positive), keys, "left")
     status = (
         F.when(F.size("tickers") < 2, "too_few_tickers")

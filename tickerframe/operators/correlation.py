@@ -309,7 +309,7 @@ def approx_pair_correlation_screen(quote_lines: DataFrame, bits: int = 64, band_
     # The sketch table (tickers x bits rows) feeds the banding, the estimates and
     # the candidate count; it is written once to the checkpoint folder so the
     # sketching pass over the quotes runs a single time.
-    sk = materialized(correlation_sketches(rows, bits))
+    sk = materialized(correlation_sketches(rows, bits), "sketches")
     band = (F.col("j") / band_bits).cast("int")
     signed = sk.select("ticker", "j", band.alias("band"), F.when(F.col("s") >= 0, 1).otherwise(0).alias("bit"))
     codes = signed.groupBy("ticker", "band").agg(

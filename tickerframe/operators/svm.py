@@ -115,4 +115,4 @@ def fit_models(training: DataFrame, keys: list[str], solver: str = "sgd") -> Dat
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in training.select(*keys).schema.fields)
     schema = f"{key_schema}, n_train bigint, steps int, weights array<double>"
     # One small row per model, used by scoring and by the summary: fit once.
-    return materialized(collapsed.groupBy(*keys).applyInPandas(_fitter(keys, solver), schema))
+    return materialized(collapsed.groupBy(*keys).applyInPandas(_fitter(keys, solver), schema), "models")

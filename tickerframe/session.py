@@ -65,20 +65,20 @@ def has_checkpoint_root(spark: SparkSession) -> bool:
     )
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Compute a small result once and read it back from the shared checkpoint folder.
+def materialized(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Compute a result once, write it under the shared checkpoint folder and read it back.
 
     Used where one small table (such as fitted models) feeds several parts of
-    a plan: it is computed a single time and its lineage is cut, so a lost
+    a plan: it is computed in a single pass and its lineage is cut, so a lost
     executor never recomputes it. Without a checkpoint folder the plan is
     left as it is.
     """
     spark = df.sparkSession
     if not has_checkpoint_root(spark):
         return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = new_work_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
