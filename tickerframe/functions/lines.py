@@ -49,11 +49,6 @@ def ticker_of(file_path: Column) -> Column:
     return F.substring_index(file_path, "/", -1)
 
 
-def directory_of(file_path: Column) -> Column:
-    """The folder of a file path: everything before the last ``/``."""
-    return F.regexp_extract(file_path, r"^(.*)/[^/]*$", 1)
-
-
 def is_header(line: Column) -> Column:
     return line.startswith(HEADER_PREFIX)
 

@@ -38,7 +38,6 @@ from tickerframe.sources.quote_files import parse_quote_lines, under
 
 HOLDOUT_DAYS = 30
 AUC_POSITIVE_ABOVE = 0.5
-RESULT_COLUMNS = ["status", "n_train", "n_test", "n_buys", "total_pnl", "auc", "weights"]
 
 
 def change_series(quote_lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerframe.functions import lines as L
-from tickerframe.functions.dates import epoch_day, month_first_literal
+from tickerframe.functions.dates import DEFAULT_END, DEFAULT_START, epoch_day, month_first_literal
 from tickerframe.sources.quote_files import LANDING, STORE, parse_quote_lines, under
 
 
@@ -72,7 +72,7 @@ def ticker_series(quote_lines: DataFrame, pattern: str, value: str = "close") ->
     return rows.where(F.col("ticker").contains(pattern)).select("date", F.col(value).alias("value"))
 
 
-def quotes_in_range(quote_lines: DataFrame, start: str = "07-19-2007", end: str = "07-19-2015") -> DataFrame:
+def quotes_in_range(quote_lines: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Stored quotes dated between two month-first bounds, both inclusive.
 
     A bound that is not a real date raises ``ValueError``.

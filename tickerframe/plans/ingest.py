@@ -18,7 +18,7 @@ from tickerframe.session import new_work_folder
 from tickerframe.sources.tables import load_tables
 
 # Runs started after this instant are "new" when ingest_new_runs is given no ``since``.
-DEFAULT_SINCE = "2022-01-01 00:00:00"
+DEFAULT_SINCE = "2022-01-01T00:00:00Z"
 
 
 def ingest_landed_quotes(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from tickerframe.operators.ingest import (
     stored_first_per_date,
     with_stored_sign_change,
 )
-from tickerframe.sources.quote_files import parse_quote_lines, parse_with_line, quarantine_bad_lines, under
+from tickerframe.sources.quote_files import parse_quote_lines, quarantine_bad_lines, under
 
 _PRICES = ["open", "high", "low", "close", "volume", "adj_close"]
 
