@@ -1,8 +1,8 @@
-"""DuckDB SQL restating quote-line classification, shared by the reference queries.
+"""DuckDB SQL restating quote-line classification, shared by the SQL statements of the queries.
 
 These texts are an independent statement of the line rules in
 ``tickerframe.functions.lines`` for DuckDB over the input tables registered as
-views under their names. The reference queries beside each query's code
+views under their names. The statements kept beside each query's code
 start with ``WITH`` + ``QUOTE_ROWS_CTE`` and may use:
 
 ``ql``         every quote_lines row with ``line`` (one trailing CR removed) and ``ticker``
