@@ -54,7 +54,9 @@ def list_requests(ticker_lists: DataFrame) -> DataFrame:
     """One request per member of each cleaned list with two or more symbols.
 
     The member is the target and the other members follow in list order.
-    Columns: list_name, position, target, tickers.
+    Each list's members are gathered into one array: a list is a request
+    (symbols a user asked for), and every request row carries all of them
+    anyway. Columns: list_name, position, target, tickers.
     """
     symbols = clean_ticker_lists(ticker_lists)
     members = symbols.groupBy("list_name").agg(
@@ -128,6 +130,10 @@ def feature_vectors(requests: DataFrame, series: DataFrame, keys: list[str], sma
 
     Columns: keys, date, features (array<double>, feature order), weight (how
     many rows successive inner joins on date would give for it).
+
+    The arrays gathered per (request, date, position) hold distinct values with
+    their counts, and those per (request, date) one entry per feature, so no
+    group grows with repeated deliveries or with the length of a history.
     """
     positions = _hint(_feature_positions(requests, keys), small, requests)
     values = positions.join(series, "ticker").select(
