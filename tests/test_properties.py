@@ -53,3 +53,22 @@ def test_changes_telescope_to_oldest_minus_newest(spark, a):
     total = sum(float(r["change"]) for r in by_date.values())
     oldest, newest = min(first), max(first)
     assert abs(total - (first[oldest][1] - first[newest][1]) / 10) < 1e-9
+
+
+def test_results_ignore_input_order_and_partitioning(spark):
+    import os
+
+    from tests.conftest import data_root
+    from tests.oracle import spark_rows
+    from tickerframe.operators.backtest import svm_backtest_studies
+    from tickerframe.sources.tables import load_tables
+
+    t = load_tables(spark, os.path.join(data_root(), "sf0.01"))
+    one = t.quote_lines.repartition(1)
+    many = t.quote_lines.repartition(13).orderBy("value")
+    assert spark_rows(correlation.correlation_studies(one, t.studies)) == spark_rows(
+        correlation.correlation_studies(many, t.studies)
+    )
+    w1 = {r["study_id"]: r["weights"] for r in svm_backtest_studies(one, t.studies).collect()}
+    w2 = {r["study_id"]: r["weights"] for r in svm_backtest_studies(many, t.studies).collect()}
+    assert w1 == w2
