@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe.llm import repeats
+from tickerframe.llm import bpe, chat, idfiles, repeats, topk
+from tickerframe.session import new_work_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +18,31 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of 35 words that repeat anywhere are gone."""
     kept = repeats.remove_repeated_passages(table(spark, folder, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training text, once from the view of each participant."""
+    return chat.rotate_perspectives(table(spark, folder, "conversations"))
+
+
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's ids under the lower-casing vocabulary and of their decoded form."""
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return bpe.encode_texts(table(spark, folder, "documents")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as packed token ids in document order and check them by reading the files back."""
+    path = new_work_folder(spark, "token-ids")
+    idfiles.write_token_files(table(spark, folder, "documents"), path)
+    return idfiles.read_token_files(spark, path)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding with all others."""
+    return topk.top_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
