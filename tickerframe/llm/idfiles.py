@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def byte_encoding(tokenizer_json: str) -> tiktoken.Encoding:
 
 def _segments(rows: pa.RecordBatch, segment_bytes: int) -> Iterator[pa.RecordBatch]:
     size, first = 0, 0
-    for at, length in enumerate(pa.compute.binary_length(rows["text"]).to_pylist()):
+    for at, length in enumerate(pc.binary_length(rows["text"]).to_pylist()):
         size += (length or 0) + 8
         if size >= segment_bytes:
             yield rows.slice(first, at + 1 - first)
