@@ -39,7 +39,7 @@ def test_streaming_never_differs_from_merging_the_whole_word(encoder):
 
 
 def test_text_is_restored_incrementally(encoder):
-    ids = np.frombuffer(encoder.encode("Zürich 日本<|endoftext|> end")[0], np.int32).tolist()
+    ids = np.frombuffer(encoder.encode("Zürich 日本<|endoftext|> end"), np.int32).tolist()
     assert "".join(encoder.restore(ids)) == "zürich 日本 <|endoftext|>end "
 
 

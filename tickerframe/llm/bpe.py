@@ -15,7 +15,8 @@ from array import array
 from bisect import bisect_left, insort
 from codecs import getincrementaldecoder
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import accumulate, chain, islice
 from pathlib import Path
 from unicodedata import normalize
@@ -62,10 +63,27 @@ def sufficient_lookahead(merges: list[tuple[str, str]], length: dict[str, int])
     return most
 
 
+class Recent(dict):
+    """Results by text, computed when first asked for; forgets what the last ``size`` new texts didn't use."""
+
+    def __init__(self, compute: Callable[[str], bytes], size: int):
+        self.compute, self.size, self.older = compute, size, {}
+
+    def __missing__(self, text: str) -> bytes:
+        if (found := self.older.get(text)) is None:
+            found = self.compute(text)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        if len(text) < 100:
+            self[text] = found
+        return found
+
+
 class WordEncoder:
     """Encodes text with a lower-casing byte-pair vocabulary that marks word ends."""
 
-    def __init__(self, tokenizer_json: str, cache_size: int = 300_000):
+    def __init__(self, tokenizer_json: str, cache_size: int = 500_000):
         spec = json.loads(tokenizer_json)
         vocabulary: dict[str, int] = spec["model"]["vocab"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
@@ -86,10 +104,7 @@ class WordEncoder:
         self.inner = [vocabulary[letter] for letter in self.letters]
         self.last = [vocabulary[letter + WORD_END] for letter in self.letters]
         self.names = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self.special.items()}
-        self.cache: dict[str, tuple[bytes, str]] = {}
-        self.older: dict[str, tuple[bytes, str]] = {}
-        self.word_cache: dict[str, list[int]] = {}
-        self.cache_size = cache_size
+        self.runs, self.known_words = Recent(self._run, cache_size), Recent(self._word, cache_size)
 
     def _merged(self, symbols: list[int]) -> list[int]:
         """Apply the earliest merge, leftmost first, until none applies."""
@@ -119,52 +134,33 @@ class WordEncoder:
             yield from tokens[:stable]
             del held[: ends[stable - 1]]
 
-    def _word(self, word: str) -> list[int]:
-        if (ids := self.word_cache.get(word)) is None:
-            raw = word.encode()
-            symbols = chain(map(self.inner.__getitem__, raw[:-1]), [self.last[raw[-1]]])
-            ids = self._merged(list(symbols)) if len(raw) < self.buffer else list(self.stream(symbols))
-            if len(word) < 100:
-                self.word_cache[word] = ids
-        return ids
-
-    def _chunk(self, chunk: str) -> tuple[bytes, str]:
-        """Ids and decoded form of a run without white space."""
-        if found := self.older.get(chunk):
-            self.cache[chunk] = found
-            return found
-        ids: list[int] = []
-        for piece in self.specials.split(chunk) if "<" in chunk else [chunk]:
+    def _word(self, word: str) -> bytes:
+        raw = word.encode()
+        symbols = chain(map(self.inner.__getitem__, raw[:-1]), [self.last[raw[-1]]])
+        return array("i", self._merged(list(symbols)) if len(raw) < self.buffer else self.stream(symbols)).tobytes()
+
+    def _run(self, run: str) -> bytes:
+        """Ids of a run without white space."""
+        if run.isascii() and run.isalpha():
+            return self.known_words[run.lower()]
+        ids = []
+        for piece in self.specials.split(run) if "<" in run else [run]:
             if piece in self.special:
-                ids.append(self.special[piece])
+                ids.append(array("i", [self.special[piece]]).tobytes())
                 continue
             piece = piece if piece.isascii() else normalize("NFC", piece)
             piece = piece.lower() if "Σ" not in piece else "".join(c.lower() for c in piece)
-            for word in [piece] if piece.isalpha() else self.words.findall(piece):
-                ids += self._word(word)
-        found = array("i", ids).tobytes(), self.decode(ids)
-        if len(chunk) < 100:
-            self.cache[chunk] = found
-        return found
+            ids += map(self.known_words.__getitem__, self.words.findall(piece))
+        return b"".join(ids)
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as packed 32-bit integers."""
+        runs = text.split() if not SEPARATORS.search(text) else [c for c in WHITE_SPACE.split(text) if c]
+        return b"".join(map(self.runs.__getitem__, runs))
 
-    def _forget(self) -> None:
-        """Keep memory constant: drop what the last ``cache_size`` new runs didn't use."""
-        if len(self.cache) > self.cache_size:
-            self.older, self.cache = self.cache, {}
-        if len(self.word_cache) > self.cache_size:
-            self.word_cache = {}
-
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """The text's ids as packed 32-bit integers, and their decoded form."""
-        chunks = text.split() if not SEPARATORS.search(text) else [c for c in WHITE_SPACE.split(text) if c]
-        self._forget()
-        known = self.cache.get
-        found = [known(chunk) or self._chunk(chunk) for chunk in chunks]
-        return b"".join([ids for ids, _ in found]), " ".join([names for ids, names in found if ids])
-
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: bytes) -> str:
         """Token names joined by a space, as the vocabulary's own decoder returns them."""
-        return " ".join([self.names[i] for i in ids])
+        return " ".join(map(self.names.__getitem__, memoryview(ids).cast("i").tolist()))
 
     def restore(self, ids: Iterable[int]) -> Iterator[str]:
         """Readable text, piece by piece: bytes wait until they complete a character, word ends become spaces."""
@@ -183,6 +179,12 @@ class WordEncoder:
                 yield text + " " * ended
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> WordEncoder:
+    """A worker's encoder, kept with its caches from one task to the next."""
+    return WordEncoder(tokenizer_json)
+
+
 def encode_texts(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Encode every text and decode the ids again: ``doc_id``, ``ids`` and ``decoded``.
 
@@ -193,18 +195,18 @@ def encode_texts(documents: DataFrame, tokenizer_file: str | None = None) -> Dat
     spec = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text("utf-8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(spec)
+        encoder = encoder_of(spec)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)
-                found = [encoder.encode(text.as_py() or "") for text in rows["text"]]
-                ends = np.cumsum([0, *(len(ids) // 4 for ids, _ in found)])
-                ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join([x for x, _ in found]))])
+                found = [encoder.encode(text or "") for text in rows["text"].to_pylist()]
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
+                ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows["doc_id"].cast(pa.int64()),
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids),
-                        pa.array([names for _, names in found], pa.string()),
+                        pa.array(map(encoder.decode, found), pa.string()),
                     ],
                     ["doc_id", "ids", "decoded"],
                 )
