@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe.llm import bpe, chat, idfiles, repeats, topk
+from tickerframe.llm import bpe, chat, idfiles, language, quality, repeats, topk
 from tickerframe.session import new_work_folder
 
 
@@ -46,3 +46,19 @@ def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth embedding with all others."""
     return topk.top_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality from its text, its source (the host) and the source's part in its language (the path)."""
+    documents = table(spark, folder, "documents")
+    model = quality.fit_quality_model(documents, table(spark, folder, "labels"))
+    return quality.score_quality(documents, model, F.col("source"), F.concat_ws("/", "source", "lang"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from four fifths of the labelled documents; the rest is held out."""
+    documents = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = language.fit_language_model(documents, ~held_out)
+    found = language.identify_languages(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
