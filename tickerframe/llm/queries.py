@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe.llm import bpe, chat, idfiles, language, quality, repeats, topk
+from tickerframe.llm import bpe, chat, contamination, idfiles, language, quality, repeats, topk
 from tickerframe.session import new_work_folder
 
 
@@ -62,3 +62,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_language_model(documents, ~held_out)
     found = language.identify_languages(documents.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, up to small changes, and which."""
+    return contamination.find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
