@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe.llm import bpe, chat, contamination, idfiles, language, quality, repeats, topk
+from tickerframe.llm import bpe, chat, contamination, idfiles, jaccard, language, lines, quality, repeats, topk
 from tickerframe.session import new_work_folder
 
 
@@ -67,3 +67,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, up to small changes, and which."""
     return contamination.find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one up to two edits."""
+    return lines.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to nine tenths."""
+    return jaccard.link_similar_documents(table(spark, folder, "documents"), percent=90, shingle_words=3)
