@@ -23,17 +23,22 @@ _MOMENTS = ["m", "s", "ss", "lo", "hi"]
 
 
 def date_moments(rows: DataFrame, value: str = "value") -> DataFrame:
-    """Per (ticker, date): count, sum, sum of squares, min and max of ``value`` (as double)."""
-    v = F.col(value).cast("double")
+    """Per (ticker, date): count, sum, sum of squares, min and max of ``value`` above the ticker's least.
+
+    A correlation doesn't change with a series' level, but sums of squares of large, nearly equal
+    numbers lose it. So the least value is subtracted first, exactly, as decimals.
+    """
+    seen = rows.where(F.col(value).isNotNull()).groupBy("ticker", "date", F.col(value).alias("v")).agg(F.count("*").alias("k"))
+    v = (F.col("v") - F.min("v").over(Window.partitionBy("ticker"))).cast("double")
     return (
-        rows.where(F.col(value).isNotNull())
+        seen.select("ticker", "date", "k", v.alias("v"))
         .groupBy("ticker", "date")
         .agg(
-            F.count(F.lit(1)).alias("m"),
-            F.sum(v).alias("s"),
-            F.sum(v * v).alias("ss"),
-            F.min(v).alias("lo"),
-            F.max(v).alias("hi"),
+            F.sum("k").alias("m"),
+            F.sum(F.col("k") * F.col("v")).alias("s"),
+            F.sum(F.col("k") * F.col("v") * F.col("v")).alias("ss"),
+            F.min("v").alias("lo"),
+            F.max("v").alias("hi"),
         )
     )
 
@@ -72,8 +77,8 @@ def pearson(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Co
     cov = sxy - sx * sy / nd
     vx = sxx - sx * sx / nd
     vy = syy - sy * sy / nd
-    r = F.try_divide(cov, F.sqrt(vx * vy))
-    ok = (n >= 2) & (lo1 < hi1) & (lo2 < hi2) & (vx > 0) & (vy > 0)
+    r = F.try_divide(cov, F.sqrt(vx) * F.sqrt(vy))
+    ok = (n >= 2) & (lo1 < hi1) & (lo2 < hi2)
     return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 

@@ -8,6 +8,7 @@ be run again and ends with the same output, never applying anything twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -163,8 +164,8 @@ def run_ingest(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFram
     """Rebuild the store and write it, with its side tables, restartably.
 
     Layout under ``out_dir``: ``quotes/`` (Parquet partitioned by ticker),
-    ``files/`` (the per-ticker CSV text), ``quarantine/`` (lines of applied
-    files that fail to parse, with file and line, partitioned by run),
+    ``files/`` (the per-ticker CSV text), ``quarantine/`` (every line of a landed
+    or stored file that fails to parse, partitioned by folder and symbol),
     ``missing/`` (requested symbols that landed no file) and ``applied_runs/``,
     written last as the commit record. Only tickers whose latest file is not
     yet recorded are rewritten, each by a dynamic partition overwrite; every
@@ -186,22 +187,23 @@ def run_ingest(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFram
 
     overwrite_tickers(lines.select(*STORE_COLUMNS), tickers, f"{out_dir}/quotes")
     write_ticker_files(render_ticker_files(lines, tickers), f"{out_dir}/files")
-    bad = quarantine_bad_lines(quote_lines.join(fresh.select("file_path"), "file_path", "left_semi"))
-    overwrite_partitions(bad.join(fresh.select("file_path", "run_id"), "file_path"), f"{out_dir}/quarantine", "run_id")
+    bad = quarantine_bad_lines(quote_lines)
+    folder, ticker = F.expr("regexp_extract(file_path, '^(.*)/[^/]*$', 1)"), F.substring_index("file_path", "/", -1)
+    overwrite_partitions(bad.withColumns({"folder": folder, "symbol": ticker}), f"{out_dir}/quarantine", "folder", "symbol")
     missing_tickers(fetch_runs, ticker_lists, quote_lines).write.mode("overwrite").parquet(f"{out_dir}/missing")
     record = fresh.select("run_id", "ticker", "file_path", F.current_timestamp().alias("applied_at"))
-    overwrite_partitions(record, applied_path, "run_id")
+    overwrite_partitions(record, applied_path, "run_id", "ticker")
     lines.unpersist()
     return read_store(spark, f"{out_dir}/quotes")
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
     """Replace exactly the ``by`` partitions present in ``df``; others stay as they are."""
     (
-        df.repartition(by)
+        df.repartition(*by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
+        .partitionBy(*by)
         .parquet(path)
     )
 
@@ -256,7 +258,9 @@ def run_upsert(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFram
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception:  # the folder does not exist yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
