@@ -83,7 +83,7 @@ class Recent(dict):
 class WordEncoder:
     """Encodes text with a lower-casing byte-pair vocabulary that marks word ends."""
 
-    def __init__(self, tokenizer_json: str, cache_size: int = 500_000):
+    def __init__(self, tokenizer_json: str, cache_size: int = 120_000):
         spec = json.loads(tokenizer_json)
         vocabulary: dict[str, int] = spec["model"]["vocab"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]

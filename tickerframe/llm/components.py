@@ -69,8 +69,8 @@ def linked_items(
     """Components of items that share an entry and are close: ``node`` and ``component``, as above.
 
     ``items`` has ``item``, ``entries`` and ``content``; one item may have several equal rows. ``closeness`` makes the
-    comparison for a list of contents. Items connected by shared entries are compared together;
-    where they hold more than ``block_bytes``, they are cut into blocks and each pair of blocks is a task.
+    comparison for a list of contents. Items connected by shared entries are compared together, many
+    small groups in one task; a group of more than ``block_bytes`` is cut into blocks and each pair of blocks is a task.
     """
     listed = items.select("item", F.explode("entries").alias("entry")).distinct()
     least = listed.groupBy("entry").agg(F.min("item").alias("b"), F.count("*").alias("n")).where("n > 1")
@@ -84,9 +84,12 @@ def linked_items(
         links = links_among(table["item"].to_numpy(), entries, closeness(table["content"].to_pylist()))
         return pa.table({name: pa.array([x[i] for x in links], pa.int64()) for i, name in enumerate("ab")})
 
+    total = members.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    share = F.pmod(F.xxhash64("component"), F.lit(16 * total // block_bytes + 1))
     blocks = members.groupBy("component").agg((F.sum(F.octet_length("content")) / block_bytes + 1).cast("int").alias("blocks"))
+    blocks = blocks.withColumn("share", F.when(F.col("blocks") == 1, share).otherwise(F.col("component")))
     dealt = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pair = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    pairs = dealt.select("component", *pair, "item", "content", "entries").groupBy("component", "low", "high")
+    pairs = dealt.select("share", "blocks", *pair, "item", "content", "entries").groupBy("share", "blocks", "low", "high")
     return connected_components(pairs.applyInArrow(compare, "a long, b long"))

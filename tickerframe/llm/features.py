@@ -61,7 +61,7 @@ class Descent:
         self.weights -= self.rate * gradient / np.sqrt(self.seen)
 
 
-def slices(rows: pa.RecordBatch, max_bytes: int = 4 << 20) -> list[pa.RecordBatch]:
+def slices(rows: pa.RecordBatch, max_bytes: int = 2 << 20) -> list[pa.RecordBatch]:
     """Cut a batch so that each piece holds about ``max_bytes`` of text, but one row at least."""
     import pyarrow.compute as pc
 

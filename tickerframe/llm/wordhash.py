@@ -8,7 +8,6 @@ words is hashed from two prefix sums, whatever its length.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +30,16 @@ def mix(values: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, size: int) -> np.ndarray:
-    steps = np.full(size, base, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    """base**0 .. base**(count-1), kept between calls and grown by doubling."""
-    return _powers(base, 1 << max(16, int(count).bit_length()))[:count]
+    """base**0 .. base**(count-1), kept between calls and grown in steps of half a million."""
+    if base not in _POWERS or len(_POWERS[base]) < count:
+        steps = np.full((int(count) // (1 << 19) + 1) << 19, base, np.uint64)
+        steps[0] = 1
+        _POWERS[base] = np.multiply.accumulate(steps)
+    return _POWERS[base][:count]
 
 
 def prefix_sums(values: np.ndarray) -> np.ndarray:
