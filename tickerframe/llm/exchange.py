@@ -21,7 +21,7 @@ VALUES = np.uint64(0xFFFFFFFFFFFFFFFC)
 PACKED = "part int, bucket int, width int, hashes binary"
 
 
-def into_parts(texts: DataFrame, part_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
+def into_parts(texts: DataFrame, part_bytes: int = 2 << 20) -> tuple[DataFrame, int]:
     """Add ``part``, the number of a share of about ``part_bytes`` of text, and return how many there are.
 
     A row's part depends on its ``doc_id`` and ``text`` only, so a retried task deals alike.

@@ -175,7 +175,7 @@ def link_similar_documents(documents: DataFrame, percent: int = 80, shingle_word
     Shingles and sets are compared by 64-bit hashes.
     """
     parts, count = exchange.into_parts(documents.select(F.col("doc_id").cast("long"), "text"))
-    buckets = count // 4 + 1
+    buckets = count // 8 + 1
 
     def send(table: pa.Table) -> pa.Table:
         shingles, first = shingle_sets(table["text"], shingle_words)

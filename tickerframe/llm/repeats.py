@@ -84,7 +84,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     """
     block = (window + 1) // 2
     parts, count = exchange.into_parts(documents.select("doc_id", "text"))
-    buckets = count // 4 + 1
+    buckets = count // 8 + 1
 
     def send_blocks(table: pa.Table) -> pa.Table:
         _, hashes, aligned = _blocks(words_of(table["text"]), block)
