@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerframe.operators.ingest import first_per_date
 from tickerframe.operators.series import stored_quotes
-from tickerframe.session import bounded_broadcast, materialized
+from tickerframe.session import materialized
 
 _MOMENTS = ["m", "s", "ss", "lo", "hi"]
 
@@ -91,9 +92,10 @@ def pair_keys(requests: DataFrame) -> DataFrame:
 
 def pair_statistics(keys: DataFrame, rows: DataFrame, value: str) -> DataFrame:
     """n and corr for each (t1, t2) in ``keys`` over the inner join of their rows on date."""
+    keys = materialized(keys, "ticker-pairs")
     needed = keys.select(F.col("t1").alias("ticker")).union(keys.select(F.col("t2").alias("ticker"))).distinct()
     moments = date_moments(rows.join(needed, "ticker", "left_semi"), value)
-    c = _joined_contributions(bounded_broadcast(keys), moments)
+    c = _joined_contributions(keys, moments)
     sums = c.groupBy("t1", "t2").agg(
         F.sum("n").alias("n"),
         *[F.sum(x).alias(x) for x in ("sx", "sy", "sxx", "syy", "sxy")],
@@ -179,12 +181,29 @@ def list_pairs(symbols: DataFrame) -> DataFrame:
     return a.join(b, "list_name").where(F.col("pos_a") < F.col("pos_b"))
 
 
-def correlation_studies(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
-    """Closing-price correlation of every position pair of every correlation study."""
+def correlation_studies(quote_lines: DataFrame, studies: DataFrame, value: str = "close") -> DataFrame:
+    """Correlation of ``value`` (close or adj_close) for every position pair of every correlation study."""
+    return _correlate_studies(studies, stored_quotes(quote_lines), value)
+
+
+def _correlate_studies(studies: DataFrame, rows: DataFrame, value: str) -> DataFrame:
     pairs = study_pairs(studies.where(F.col("kind") == "correlation"))
-    return correlate_pairs(pairs, stored_quotes(quote_lines), "close").select(
-        "study_id", "pos_a", "pos_b", "ticker_a", "ticker_b", "n", "corr"
+    return correlate_pairs(pairs, rows, value).select("study_id", "pos_a", "pos_b", "ticker_a", "ticker_b", "n", "corr")
+
+
+def return_correlations(quote_lines: DataFrame, studies: DataFrame, price: str = "close") -> DataFrame:
+    """Correlation of daily log returns for every position pair of every correlation study.
+
+    Returns pair up only when they span the same two dates, so the join key is the pair of dates.
+    """
+    rows = first_per_date(stored_quotes(quote_lines).where(F.col(price) > 0), [price])
+    w = Window.partitionBy("ticker").orderBy("date")
+    before = F.lag(price).over(w).cast("double")
+    returns = rows.select(
+        "ticker", F.struct(F.lag("date").over(w).alias("since"), "date").alias("date"),
+        F.log(F.col(price).cast("double") / before).alias("value"),
     )
+    return _correlate_studies(studies, returns, "value")
 
 
 def list_pair_correlations(quote_lines: DataFrame, ticker_lists: DataFrame, value: str = "close") -> DataFrame:
@@ -227,9 +246,10 @@ def rolling_pair_correlation(quote_lines: DataFrame, studies: DataFrame, window:
     pairs = study_pairs(studies.where(F.col("kind") == "correlation"))
     keys = pair_keys(pairs)
     rows = stored_quotes(quote_lines)
+    keys = materialized(keys, "ticker-pairs")
     needed = keys.select(F.col("t1").alias("ticker")).union(keys.select(F.col("t2").alias("ticker"))).distinct()
     moments = date_moments(rows.join(needed, "ticker", "left_semi"), "close")
-    c = _joined_contributions(bounded_broadcast(keys), moments)
+    c = _joined_contributions(keys, moments)
     w = Window.partitionBy("t1", "t2").orderBy("date")
     frame = w.rowsBetween(-(window - 1), 0)
     rolled = c.select(

@@ -20,12 +20,9 @@ from pyspark.sql import functions as F
 
 from tickerframe.functions import lines as L
 from tickerframe.functions.dates import month_first_date
-from tickerframe.session import bounded_broadcast
+from tickerframe.session import materialized
 from tickerframe.sources.quote_files import STORE, distinct_lines, parse_quote_lines, parse_with_line, under
 
-# Row bound for broadcasting a per-file or per-ticker table (checked by a count).
-FILE_TABLE_BROADCAST_ROWS = 2_000_000
-
 STORE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "adj_close", "change", "source"]
 _PRICES = ["open", "high", "low", "close", "volume", "adj_close"]
 
@@ -130,10 +127,10 @@ def rebuild_store_lines(quote_lines: DataFrame, fetch_runs: DataFrame, since=Non
     Columns: STORE_COLUMNS + line. A ticker whose latest file keeps no row in
     range has no rows at all: its file still replaces the stored one.
     """
-    chosen = latest_files(quote_lines, fetch_runs, since)
-    # One file per ticker: broadcast when the universe is small enough, so the
-    # lines are filtered where they are read instead of shuffled by path.
-    picked = bounded_broadcast(chosen.select("file_path", "start_date", "end_date"), FILE_TABLE_BROADCAST_ROWS)
+    # One row per ticker, written once: the planner then knows its size, and broadcasts it
+    # (so that lines are filtered where they are read) only if that is small.
+    chosen = materialized(latest_files(quote_lines, fetch_runs, since), "latest-files")
+    picked = chosen.select("file_path", "start_date", "end_date")
     landed = (
         parse_with_line(quote_lines.where(~under(STORE)))
         .join(picked, "file_path")
@@ -179,7 +176,7 @@ def quote_history_merge(quote_lines: DataFrame, fetch_runs: DataFrame) -> DataFr
     )
     landed = (
         parse_quote_lines(quote_lines.where(~under(STORE)))
-        .join(bounded_broadcast(files, FILE_TABLE_BROADCAST_ROWS), "file_path")
+        .join(materialized(files, "run-files"), "file_path")
         .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
         .select("ticker", "date", F.lit(1).alias("tier"), "started_at", "run_id", (-F.col("line_no")).alias("rank"), *_PRICES)
     )
@@ -260,20 +257,19 @@ def run_report(fetch_runs: DataFrame, ticker_lists: DataFrame, quote_lines: Data
     asked = landed_flag.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("requested"), F.count(F.when(F.col("found").isNull(), 1)).alias("missing")
     )
-    file_map = file_runs(
+    file_map = materialized(file_runs(
         quote_files(quote_lines).drop("landed_at", "ticker"),
         runs.select("run_id", "out_dir", "start_date", "end_date", "dates_real"),
-    )
+    ), "run-files")
     line = L.strip_cr(F.col("value"))
-    small_map = bounded_broadcast(file_map, FILE_TABLE_BROADCAST_ROWS)
-    classified = distinct_lines(quote_lines.join(small_map.select("file_path"), "file_path", "left_semi")).select(
+    classified = distinct_lines(quote_lines.join(file_map.select("file_path"), "file_path", "left_semi")).select(
         "file_path",
         L.is_header(line).alias("header"),
         L.is_valid(line).alias("valid"),
         L.field_date(line).alias("date"),
     )
     outside = (F.col("date") < F.col("start_date")) | (F.col("date") > F.col("end_date"))
-    per_run_lines = classified.join(small_map, "file_path").groupBy("run_id").agg(
+    per_run_lines = classified.join(file_map, "file_path").groupBy("run_id").agg(
         F.count(F.when(F.col("valid"), 1)).alias("valid_lines"),
         F.count(F.when(~F.col("valid") & ~F.col("header"), 1)).alias("bad_lines"),
         F.count(F.when(F.col("valid") & F.col("dates_real") & outside, 1)).alias("out_of_range"),

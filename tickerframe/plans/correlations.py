@@ -39,6 +39,18 @@ def correlation_studies(spark: SparkSession, folder: str) -> DataFrame:
     return ops.correlation_studies(t.quote_lines, t.studies)
 
 
+def adjusted_close_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlations of adjusted closes, so that splits and dividends don't pass for co-movement."""
+    t = load_tables(spark, folder)
+    return ops.correlation_studies(t.quote_lines, t.studies, "adj_close")
+
+
+def return_correlations(spark: SparkSession, folder: str, price: str = "close") -> DataFrame:
+    """Correlations of daily log returns instead of price levels."""
+    t = load_tables(spark, folder)
+    return ops.return_correlations(t.quote_lines, t.studies, price)
+
+
 def list_pair_correlations(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return ops.list_pair_correlations(t.quote_lines, t.ticker_lists)

@@ -75,6 +75,35 @@ CORRELATION_STUDIES_SQL = with_quote_rows(
     )
 )
 
+_CORRELATION_PAIRS = (
+    f"SELECT study_id, pos_a, pos_b, ticker_a, ticker_b FROM ({STUDY_PAIRS}) WHERE study_id IN "
+    "(SELECT study_id FROM studies WHERE kind = 'correlation')"
+)
+
+ADJUSTED_CLOSE_CORRELATIONS_SQL = with_quote_rows(
+    _pair_stats(_CORRELATION_PAIRS, "study_id, pos_a, pos_b", STORED, value="adj_close")
+)
+
+RETURN_CORRELATIONS_SQL = with_quote_rows(
+    f"""
+pairs AS ({_CORRELATION_PAIRS}),
+c AS (
+  SELECT ticker, date, CAST(close AS DOUBLE) AS v,
+         row_number() OVER (PARTITION BY ticker, date ORDER BY line_no, file_path) AS k
+  FROM {STORED} WHERE close > 0),
+r AS (
+  SELECT ticker, date, lag(date) OVER w AS since, ln(v / lag(v) OVER w) AS v
+  FROM c WHERE k = 1 WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+j AS (
+  SELECT p.study_id, p.pos_a, p.pos_b, x.v AS x, y.v AS y
+  FROM pairs p JOIN r x ON x.ticker = p.ticker_a
+               JOIN r y ON y.ticker = p.ticker_b AND y.date = x.date AND y.since = x.since)
+SELECT p.study_id, p.pos_a, p.pos_b, p.ticker_a, p.ticker_b, count(j.x) AS n, {pearson_sql('j.x', 'j.y')} AS corr
+FROM pairs p LEFT JOIN j USING (study_id, pos_a, pos_b)
+GROUP BY p.study_id, p.pos_a, p.pos_b, p.ticker_a, p.ticker_b
+"""
+)
+
 LIST_PAIR_CORRELATIONS_SQL = with_quote_rows(_pair_stats(LIST_PAIRS, "list_name, pos_a, pos_b", STORED))
 
 LIST_CHANGE_CORRELATIONS_SQL = with_quote_rows(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job expects: UTC timestamps, adaptive execution with skew
 # splitting, and no web UI.
@@ -56,35 +55,14 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    """Whether ``checkpoint_root`` can name a folder for this session."""
-    return bool(
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.sparkContext.master.startswith("local")
-    )
-
-
 def materialized(df: DataFrame, purpose: str = "table") -> DataFrame:
     """Compute a result once, write it under the shared checkpoint folder and read it back.
 
     Used where one small table (such as fitted models) feeds several parts of
     a plan: it is computed in a single pass and its lineage is cut, so a lost
-    executor never recomputes it. Without a checkpoint folder the plan is
-    left as it is.
+    executor never recomputes it, and the planner knows its true size.
     """
     spark = df.sparkSession
-    if not has_checkpoint_root(spark):
-        return df
     path = new_work_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only when it is proven small; otherwise let the planner shuffle.
-
-    Meant for tables derived from the small request tables (studies, ticker
-    lists); the count is one cheap job over them.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

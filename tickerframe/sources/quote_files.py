@@ -38,29 +38,29 @@ def scan_quote_directory(quote_lines: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def quote_line_text(quote_lines: DataFrame) -> DataFrame:
-    """(file_path, line_no, line): each value less one trailing CR.
+def quote_line_text(quote_lines: DataFrame, *also: str) -> DataFrame:
+    """(file_path, line_no, ``also``, line): each value less one trailing CR.
 
-    ``line`` is emitted by a generator, so the line checks that follow are
-    evaluated where the rows are, after any redistribution of the input,
-    rather than being pushed down into the scan.
+    ``line`` is emitted by a generator, so the checks that follow read it instead
+    of computing it again.
     """
     return quote_lines.select(
-        "file_path", "line_no", F.inline(F.array(F.struct(L.strip_cr(F.col("value")).alias("line"))))
+        "file_path", "line_no", *also, F.inline(F.array(F.struct(L.strip_cr(F.col("value")).alias("line"))))
     )
 
 
-def parse_quote_lines(quote_lines: DataFrame) -> DataFrame:
+def parse_quote_lines(quote_lines: DataFrame, *also: str) -> DataFrame:
     """Typed quotes from the valid lines of ``quote_lines``; all other lines give no row.
 
     Duplicates are kept. ``change`` is the stored eighth field, null for 7-field lines.
-    Columns: file_path, line_no, ticker, date, open, high, low, close, volume, adj_close, change.
+    Columns: file_path, line_no, ``also`` (further columns of the input), ticker, date, open,
+    high, low, close, volume, adj_close, change.
     """
     ticker = L.ticker_of(F.col("file_path")).alias("ticker")
     return (
-        quote_line_text(quote_lines)
+        quote_line_text(quote_lines, *also)
         .where(L.is_valid(F.col("line")))
-        .select("file_path", "line_no", F.inline(L.parsed_row(F.col("line"), ticker)))
+        .select("file_path", "line_no", *also, F.inline(L.parsed_row(F.col("line"), ticker)))
     )
 
 

@@ -34,7 +34,6 @@ from tickerframe.operators.ingest import (
     with_stored_sign_change,
 )
 from tickerframe.sources.quote_files import STORE, parse_quote_lines, parse_with_line, under
-from tickerframe.sources.tables import spread_lines
 
 _PRICES = ["open", "high", "low", "close", "volume", "adj_close"]
 _QUOTE = ["date", *_PRICES, "change"]
@@ -81,7 +80,6 @@ class _IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is parsed once; every step below reads the parsed rows.
-        batch = spread_lines(batch)
         parsed = parse_with_line(batch).persist()
         try:
             self._apply(batch, parsed, batch_id)
