@@ -87,6 +87,31 @@ def test_refresh_and_backtest_resumes_without_refitting(spark, scratch_dir):
     again = spark_rows(jobs.run_refresh_and_backtest(spark, lines, r, s, work))
     assert first == again and len(first) == 2
 
+    # A newer run lands: the store is rebuilt from it, and the studies are fitted again.
+    files["landing/run-2/T"] = [quote(str(d), 10 + i % 7) for i, d in enumerate(days)]
+    late = [(2, "w", "01-01-2020", "12-31-2020", dt.datetime(2020, 6, 1), "landing/run-2")]
+    lines, r = quote_lines(spark, files), runs(spark, late)
+    fresh = spark_rows(jobs.refresh_and_backtest_frame(ingest.rebuild_store(lines, r), s))
+    assert spark_rows(jobs.run_refresh_and_backtest(spark, lines, r, s, work)) == fresh != first
+
+
+def test_refresh_and_backtest_fits_only_studies_without_a_result(spark, scratch_dir, monkeypatch):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(60)]
+    files = {f"store/{t}": [quote(str(d), 10, str((i % k) - 1)) for i, d in enumerate(days)] for t, k in (("T", 5), ("F", 3))}
+    lines, r = quote_lines(spark, files), runs(spark, RUNS)
+    asked = []
+    plain = jobs.refresh_and_backtest_frame
+
+    def watched(store, todo):
+        asked.append(sorted(x["study_id"] for x in todo.collect()))
+        return plain(store, todo)
+
+    monkeypatch.setattr(jobs, "refresh_and_backtest_frame", watched)
+    one, two = [(1, "svm", ["T", "F"])], [(1, "svm", ["T", "F"]), (2, "svm", ["F", "T"])]
+    jobs.run_refresh_and_backtest(spark, lines, r, studies(spark, one), scratch_dir)
+    result = jobs.run_refresh_and_backtest(spark, lines, r, studies(spark, two), scratch_dir)
+    assert asked == [[1], [2]] and result.count() == 2
+
 
 def test_streamed_store_equals_the_rebuild_whatever_the_arrival_order(spark, scratch_dir):
     lines, r, _ = _tables(spark)

@@ -1,9 +1,9 @@
 """Ingest queries over a folder of input tables: store rebuilds, merges, diffs and run reports.
 
 Queries whose job has durable steps (partitioned store writes, quarantine,
-commit records) run those steps in a fresh folder under the session's
-checkpoint root (``spark.checkpoint.dir``) and return what they wrote, read
-back.
+commit records) run those steps in ``work_dir`` and return what they wrote, read
+back. Called again with the same folder, they go on from what it holds; without
+one they start in a fresh folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -21,17 +21,18 @@ from tickerframe.sources.tables import load_tables
 DEFAULT_SINCE = "2022-01-01T00:00:00Z"
 
 
-def ingest_landed_quotes(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_landed_quotes(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild the store from all landed runs, write it with its side tables, and read it back."""
     t = load_tables(spark, folder)
-    out = new_work_folder(spark, "ingest")
+    out = work_dir or new_work_folder(spark, "ingest")
     return jobs.run_ingest(spark, t.quote_lines, t.fetch_runs, t.ticker_lists, out)
 
 
-def ingest_new_runs(spark: SparkSession, folder: str, since: str = DEFAULT_SINCE) -> DataFrame:
+def ingest_new_runs(spark: SparkSession, folder: str, since: str = DEFAULT_SINCE,
+                    work_dir: str | None = None) -> DataFrame:
     """Apply only runs started after ``since`` to the current store, rewriting only affected tickers."""
     t = load_tables(spark, folder)
-    out = new_work_folder(spark, "upsert")
+    out = work_dir or new_work_folder(spark, "upsert")
     return jobs.run_upsert(spark, t.quote_lines, t.fetch_runs, out, since)
 
 
@@ -89,8 +90,8 @@ def refresh_and_correlate(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.refresh_and_correlate_frame(ops.rebuild_store(t.quote_lines, t.fetch_runs), t.studies)
 
 
-def refresh_and_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_and_backtest(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Write the rebuilt store, then rerun every svm study's backtest on it (resumable)."""
     t = load_tables(spark, folder)
-    out = new_work_folder(spark, "refresh-backtest")
+    out = work_dir or new_work_folder(spark, "refresh-backtest")
     return jobs.run_refresh_and_backtest(spark, t.quote_lines, t.fetch_runs, t.studies, out)

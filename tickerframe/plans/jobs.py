@@ -281,16 +281,17 @@ def run_refresh_and_backtest(spark: SparkSession, quote_lines: DataFrame, fetch_
                              studies: DataFrame, work_dir: str) -> DataFrame:
     """Write the rebuilt store, then backtest every svm study on it, resumably.
 
-    Results are appended per finished batch to ``work_dir/results``; a restart
-    skips the store rewrite once its commit marker exists and refits only
-    studies without a result.
+    Store and results lie in a folder of ``work_dir`` named for the files and runs they
+    come from. So a restart on the same input skips a finished store and refits only
+    studies without a result, and newly landed files lead to a new store and new results.
     """
-    store_path = f"{work_dir}/store"
-    if _read_or_none(spark, f"{work_dir}/store_done") is None:
-        rebuild_store(quote_lines, fetch_runs).write.mode("overwrite").parquet(store_path)
-        spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(f"{work_dir}/store_done")
-    store = spark.read.parquet(store_path)
-    finished = _read_or_none(spark, f"{work_dir}/results")
+    landed = quote_lines.select("file_path", "landed_at").distinct().select(F.xxhash64("file_path", "landed_at").alias("h"))
+    known = landed.union(fetch_runs.select(F.xxhash64(*sorted(fetch_runs.columns)))).agg(F.bit_xor("h"), F.count("h")).first()
+    work = f"{work_dir}/input-{known[0] or 0}-{known[1]}"
+    if _read_or_none(spark, f"{work}/store_done") is None:
+        rebuild_store(quote_lines, fetch_runs).write.mode("overwrite").parquet(f"{work}/store")
+        spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(f"{work}/store_done")
+    finished = _read_or_none(spark, f"{work}/results")
     todo = studies if finished is None else studies.join(finished.select("study_id"), "study_id", "left_anti")
-    refresh_and_backtest_frame(store, todo).write.mode("append").parquet(f"{work_dir}/results")
-    return spark.read.parquet(f"{work_dir}/results")
+    refresh_and_backtest_frame(spark.read.parquet(f"{work}/store"), todo).write.mode("append").parquet(f"{work}/results")
+    return spark.read.parquet(f"{work}/results")

@@ -2,8 +2,9 @@
 
 ``quote_lines`` is read as a stream (its Parquet file is the arriving data);
 each query runs its stream until everything available is processed, with its
-checkpoint and output in a fresh folder under the session's checkpoint root
-(``spark.checkpoint.dir``), and returns the resulting table.
+checkpoint and output in ``work_dir``, and returns the resulting table. Called
+again with the same folder it goes on where it stopped; without one it starts in a
+fresh folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_quote_line_stream(spark, folder, glob="quote_lines.parquet")
 
 
-def streaming_quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_quote_ingest(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Keep the per-ticker store current as quote lines arrive; returns the store once caught up."""
-    work = new_work_folder(spark, "stream-ingest")
+    work = work_dir or new_work_folder(spark, "stream-ingest")
     query = streams.start_quote_ingest(
         _lines(spark, folder), read_table(spark, folder, "fetch_runs"), f"{work}/tables", f"{work}/checkpoint"
     )
@@ -29,9 +30,9 @@ def streaming_quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_streamed_store(spark, f"{work}/tables")
 
 
-def streaming_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_latest_quotes(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """A board of each ticker's latest landed quote, maintained from the stream."""
-    work = new_work_folder(spark, "stream-board")
+    work = work_dir or new_work_folder(spark, "stream-board")
     query = streams.start_latest_quotes(
         _lines(spark, folder), read_table(spark, folder, "fetch_runs"), f"{work}/board", f"{work}/checkpoint"
     )
@@ -39,9 +40,9 @@ def streaming_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/board")
 
 
-def streaming_bad_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_bad_line_quarantine(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Quarantined lines of the stream, each (file_path, line_no) once."""
-    work = new_work_folder(spark, "stream-quarantine")
+    work = work_dir or new_work_folder(spark, "stream-quarantine")
     query = streams.start_bad_line_quarantine(_lines(spark, folder), f"{work}/quarantine", f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.schema("file_path string, line_no int, line string, reason string").parquet(f"{work}/quarantine")
