@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from tests.builders import quote, quote_lines, studies
 from tests.conftest import data_root
 from tests.oracle import duck
 from tickerframe.operators import backtest as bt
-from tickerframe.plans import backtests, correlations, reports
+from tickerframe.operators.correlation import approx_pair_correlation_screen, correlation_sketches, screen_candidates
+from tickerframe.operators.svm import linear_svc_weights, sgd_weights
+from tickerframe.plans import backtests, reports
 from tickerframe.sources.tables import load_tables
 
 
@@ -55,17 +60,29 @@ def test_change_quantiles_within_rank_tolerance(spark, folder):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
-def test_screen_reports_only_exactly_correlated_pairs(spark):
-    folder = os.path.join(data_root(), "sf0.1")
-    got = correlations.approx_pair_correlation_screen(spark, folder, min_corr=0.5).collect()
-    t = load_tables(spark, folder)
-    from tickerframe.operators.correlation import correlate_pairs
-    from tickerframe.operators.series import stored_quotes
+def test_screen_finds_correlated_pairs_among_few_candidates(spark):
+    # Made-up prices: 300 independent series, of which the last 20 are followed closely by another one.
+    rng = np.random.default_rng(7)
+    values = rng.normal(size=(300, 250))
+    values = np.vstack([values, values[-20:] + rng.normal(size=(20, 250)) * 0.4])
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(250)]
+    frame = pd.DataFrame({"ticker": np.repeat([f"T{i:03}" for i in range(320)], 250), "date": days * 320, "close": values.ravel()})
+    pairs = screen_candidates(correlation_sketches(spark.createDataFrame(frame))).collect()
+    found = {(r["ticker_a"], r["ticker_b"]) for r in pairs}
+    assert {(f"T{i + 280}", f"T{i + 300}") for i in range(20)} <= found
+    assert len(found) < 0.05 * 320 * 319 / 2
+
 
-    req = spark.createDataFrame([(r["ticker_a"], r["ticker_b"]) for r in got] or [("", "")], "ticker_a string, ticker_b string")
-    exact = {(r["ticker_a"], r["ticker_b"]): r["corr"] for r in correlate_pairs(req, stored_quotes(t.quote_lines)).collect()}
-    for r in got:
-        assert r["corr"] >= 0.5 and math.isclose(r["corr"], exact[(r["ticker_a"], r["ticker_b"])], rel_tol=1e-9)
+def test_screen_reports_exact_correlations(spark):
+    rng = np.random.default_rng(8)
+    close = {t: np.round(100 + rng.normal(size=120) * 5, 2) for t in "ABCD"}
+    close["E"] = np.round(close["B"] + rng.normal(size=120), 2)
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(120)]
+    lines = quote_lines(spark, {f"store/{t}": [quote(str(d), c, 0) for d, c in zip(days, v)] for t, v in close.items()})
+    (pair,) = approx_pair_correlation_screen(lines).collect()
+    exact = np.corrcoef(close["B"], close["E"])[0, 1]
+    assert (pair["ticker_a"], pair["ticker_b"], pair["n"]) == ("B", "E", 120)
+    assert math.isclose(pair["corr"], exact, rel_tol=1e-9) and abs(pair["est_corr"] - exact) < 0.2
 
 
 def test_job_and_sweep_agree_with_study_backtests(spark, folder):
@@ -88,14 +105,53 @@ def test_job_and_sweep_agree_with_study_backtests(spark, folder):
     assert [r["weights"] for r in ordered] == [direct[i]["weights"] for i in range(len(ordered))]
 
 
-def test_walk_forward_first_fold_is_the_study_backtest(spark, folder):
-    t = load_tables(spark, folder)
-    study = {r["study_id"]: r for r in bt.svm_backtest_studies(t.quote_lines, t.studies).collect()}
-    folds = bt.walk_forward(t.quote_lines, t.studies, folds=3).collect()
+def test_walk_forward_retrains_before_every_fold_and_adds_up(spark):
+    rng = np.random.default_rng(3)
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(200)]
+    close = {t: np.round(50 + np.cumsum(rng.normal(size=200)), 2) for t in "TF"}
+    lines = quote_lines(spark, {f"store/{t}": [quote(str(d), c, 0) for d, c in zip(days, close[t])] for t in "TF"})
+    asked = studies(spark, [(1, "svm", ["T", "F"]), (2, "svm", ["T"]), (3, "svm", ["T", "NONE"])])
+    got = bt.walk_forward(lines, asked).collect()
+    assert {r["study_id"]: r["status"] for r in got} == {1: "ok", 2: "too_few_tickers", 3: "unknown_ticker"}
+    change = {t: np.round(np.diff(close[t]), 2) for t in "TF"}
+    # Day i's feature predicts the target on day i + 1; the last date has index 199.
+    x, y, fold = change["F"][:-1, None], change["T"][1:], (199 - np.arange(2, 200)) // 30 + 1
+    profit, hits = 0.0, []
+    folds = sorted((r for r in got if r["study_id"] == 1), key=lambda r: -r["fold"])
+    assert [r["fold"] for r in folds] == list(range(fold.max() - 1, 0, -1))
     for r in folds:
-        if r["fold"] == 1:
-            s = study[r["study_id"]]
-            assert (r["status"], r["n_train"], r["n_test"], r["weights"]) == (s["status"], s["n_train"], s["n_test"], s["weights"])
+        train, test = fold > r["fold"], fold == r["fold"]
+        w, _ = sgd_weights(x[train], (y[train] > 0).astype(float), np.ones(train.sum()))
+        buy = x[test] @ w > 0
+        profit += y[test][buy].sum()
+        hits += zip(buy, y[test] > 0)
+        assert (r["n_train"], r["n_test"], r["n_buys"]) == (train.sum(), test.sum(), buy.sum())
+        assert np.allclose(r["weights"], w) and math.isclose(r["cumulative_pnl"], profit, abs_tol=1e-6)
+        auc = (np.mean([b for b, up in hits if up]) + np.mean([not b for b, up in hits if not up])) / 2
+        assert math.isclose(r["cumulative_auc"], auc)
+
+
+def test_converging_solver_reaches_the_least_loss_or_says_so():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 3)) * [1, 10, 0.1]
+    y = (x @ [1, 0.1, -5] + rng.normal(size=300) > 0).astype(float)
+    weight = rng.integers(1, 4, 300).astype(float)
+    w, _, converged = linear_svc_weights(x, y, weight)
+    assert converged and not linear_svc_weights(x, y, weight, max_iter=0)[2]
+    std = np.sqrt(np.average((x - np.average(x, axis=0, weights=weight)) ** 2, axis=0, weights=weight))
+
+    def loss(v):
+        return 0.005 * v @ v + np.average(np.maximum(1 - (2 * y - 1) * (x / std @ v), 0) ** 2, weights=weight)
+
+    best = loss(w * std)
+    assert all(loss(w * std + rng.normal(size=3) * size) > best for size in (1e-3, 0.1, 1) for _ in range(50))
+
+
+def test_converging_backtest_gives_each_study_a_status(spark, folder):
+    plain = {r["study_id"]: r for r in backtests.svm_backtest_studies(spark, folder).collect()}
+    for r in backtests.linear_svc_backtest(spark, folder).collect():
+        assert (r["status"], r["n_train"], r["n_test"]) == tuple(plain[r["study_id"]][c] for c in ("status", "n_train", "n_test"))
+        assert r["converged"] is (True if r["status"] == "ok" else None)
 
 
 def test_decision_log_adds_up_to_the_summary(spark, folder, scratch_dir):

@@ -128,3 +128,40 @@ def test_streamed_store_equals_the_rebuild_whatever_the_arrival_order(spark, scr
     assert spark_rows(streams.read_streamed_store(spark, work)) == spark_rows(ingest.rebuild_store(lines, r))
     quarantined = streams.read_streamed_quarantine(spark, work).collect()
     assert [(q["file_path"], q["line_no"]) for q in quarantined] == [("landing/run-1/A+B", 3)]
+    # Only the winning file of each ticker is kept, each of its dates once.
+    kept = spark.read.parquet(f"{work}/store").where("date IS NOT NULL")
+    assert kept.count() == kept.select("ticker", "date").distinct().count() == 7
+    assert {x["source"] for x in kept.collect()} == {"landing/run-2/^IDX", "landing/run-1/A+B", "store/0005"}
+
+
+def test_one_run_writes_its_files_and_reports_what_is_missing(spark, scratch_dir):
+    lines, _, ls = _tables(spark)
+    for _ in range(2):
+        got = jobs.run_ingest_run(lines, ls, "landing/run-1", "w", scratch_dir, "01-01-2020", "01-05-2020")
+        assert got.count() == 4
+        text = {(x["ticker"], x["line_no"]): x["value"] for x in jobs.read_ticker_files(spark, f"{scratch_dir}/files").collect()}
+        assert len(text) == 6 and text[("^IDX", 3)] == "2020-01-02,12,12,12,12,1000,12,-1"
+        assert [tuple(x) for x in spark.read.parquet(f"{scratch_dir}/missing").collect()] == [(3, "MISSING")]
+
+
+def test_history_table_keeps_known_days_and_takes_later_runs(spark, scratch_dir):
+    lines, r, _ = _tables(spark)
+    path = os.path.join(scratch_dir, "history")
+    want = spark_rows(ingest.quote_history_merge(lines, r))
+    early = lines.where("file_path NOT LIKE '%run-2%'")
+    assert spark_rows(jobs.run_history_merge(early, r, path)) != want
+    assert spark_rows(jobs.run_history_merge(lines.where("file_path LIKE '%run-2%'"), r, path)) == want
+    assert spark_rows(jobs.run_history_merge(lines, r, path)) == want
+
+
+def test_quarantine_table_and_backtest_log_are_complete_after_two_runs(spark, scratch_dir):
+    lines, _, _ = _tables(spark)
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(60)]
+    series = quote_lines(spark, {f"store/{t}": [quote(str(d), 10, str((i % k) - 1)) for i, d in enumerate(days)] for t, k in (("T", 5), ("F", 3))})
+    for _ in range(2):
+        bad = jobs.write_quarantine(lines, f"{scratch_dir}/quarantine").collect()
+        assert [(b["file_path"], b["line_no"], b["ticker"], b["reason"]) for b in bad] == [("landing/run-1/A+B", 3, "A+B", "blank")]
+        (result,) = jobs.run_svm_backtest(series, "store", ["T", "F"], scratch_dir).collect()
+        (logged,) = spark.read.parquet(f"{scratch_dir}/result").collect()
+        assert logged["auc"] == result["auc"] is not None
+        assert spark.read.parquet(f"{scratch_dir}/decisions").count() == result["n_test"] == 31

@@ -143,7 +143,7 @@ def test_a_run_that_keeps_no_row_still_replaces_the_stored_file(spark):
     lines = quote_lines(spark, {"landing/run-1/T": [quote("2021-01-01", 5)], "store/T": [quote("2019-01-01", 1, 0)]})
     r = runs(spark, [(1, "w", "01-01-2020", "01-02-2020", dt.datetime(2020, 1, 3), "landing/run-1")])
     assert ingest.rebuild_store(lines, r).count() == 0
-    assert {x["ticker"] for x in ingest.store_tickers(lines, r).collect()} == {"T"}
+    assert {x["ticker"] for x in ingest.store_sources(lines, r).collect()} == {"T"}
 
 
 def test_missing_tickers_match_list_lines_exactly(spark):

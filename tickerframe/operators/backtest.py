@@ -32,8 +32,10 @@ from pyspark.sql import functions as F
 
 from tickerframe.functions import lines as L
 from tickerframe.operators.correlation import clean_ticker_lists
+from tickerframe.operators.ingest import first_per_date
 from tickerframe.operators.series import stored_quotes
-from tickerframe.operators.svm import fit_models
+from tickerframe.operators.svm import fit_expanding_models, fit_models
+from tickerframe.session import materialized
 from tickerframe.sources.quote_files import parse_quote_lines, under
 
 HOLDOUT_DAYS = 30
@@ -72,21 +74,16 @@ def list_requests(ticker_lists: DataFrame) -> DataFrame:
     )
 
 
-# Request-derived tables (one row per request, or per request and feature) are
-# broadcast when the requests hold at most this many tickers in all.
-MAX_BROADCAST_REQUEST_TICKERS = 1_000_000
+def requested_changes(requests: DataFrame, series: DataFrame) -> DataFrame:
+    """One row per requested ticker and date: ``changes`` lists the distinct changes with their ``copies``.
 
-
-def requests_are_small(requests: DataFrame) -> bool:
-    """One cheap job over the request table proving its derived tables small enough to broadcast."""
-    row = requests.agg(F.coalesce(F.sum(F.size("tickers")), F.lit(0)).alias("n")).first()
-    return row["n"] <= MAX_BROADCAST_REQUEST_TICKERS
-
-
-def _hint(df: DataFrame, small: bool | None, requests: DataFrame) -> DataFrame:
-    if small is None:
-        small = requests_are_small(requests)
-    return F.broadcast(df) if small else df
+    Targets, features and cutoffs all come from this table. It is written once, so that the quote
+    lines are parsed once and the planner knows how large it is.
+    """
+    wanted = requests.select(F.explode("tickers").alias("ticker")).distinct()
+    counted = series.join(wanted, "ticker", "left_semi").groupBy("ticker", "date", "change").agg(F.count("*").alias("copies"))
+    per_date = counted.groupBy("ticker", "date").agg(F.collect_list(F.struct("change", "copies")).alias("changes"))
+    return materialized(per_date, "requested-changes")
 
 
 def _targets(requests: DataFrame, keys: list[str]) -> DataFrame:
@@ -100,17 +97,15 @@ def _feature_positions(requests: DataFrame, keys: list[str]) -> DataFrame:
     ).select(*keys, (F.col("i") + 1).alias("pos"), (F.col("n_features_plus_one") - 1).alias("n_features"), "ticker")
 
 
-def target_rows(requests: DataFrame, series: DataFrame, keys: list[str], small: bool | None = None) -> DataFrame:
-    """Target rows per request, collapsed to distinct (date, change) with a multiplicity."""
-    targets = _hint(_targets(requests, keys), small, requests)
-    return targets.join(series, "ticker").groupBy(*keys, "date", "change").agg(F.count(F.lit(1)).alias("weight"))
+def target_rows(requests: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Target rows per request: distinct (date, change) with a multiplicity."""
+    rows = _targets(requests, keys).join(changes, "ticker").select(*keys, "date", F.inline("changes"))
+    return rows.withColumnRenamed("copies", "weight")
 
 
-def cutoffs(requests: DataFrame, series: DataFrame, keys: list[str], holdout_days: int = HOLDOUT_DAYS,
-            small: bool | None = None) -> DataFrame:
+def cutoffs(requests: DataFrame, changes: DataFrame, keys: list[str], holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Per request whose target has rows: target, last_date and cutoff = last_date - holdout_days."""
-    targets = _hint(_targets(requests, keys), small, requests)
-    last = targets.join(series, "ticker").groupBy(*keys).agg(
+    last = _targets(requests, keys).join(changes, "ticker").groupBy(*keys).agg(
         F.first("ticker").alias("target"), F.max("date").alias("last_date")
     )
     return last.select(*keys, "target", "last_date", F.date_sub("last_date", holdout_days).alias("cutoff"))
@@ -120,83 +115,82 @@ _COMBINE = """
 aggregate(
   array_sort(per_pos),
   array(named_struct('x', cast(array() as array<double>), 'w', cast(1 as bigint))),
-  (acc, p) -> flatten(transform(acc, a -> transform(p.vs, v ->
-      named_struct('x', concat(a.x, array(v.value)), 'w', a.w * v.cnt)))))
+  (acc, p) -> flatten(transform(acc, a -> transform(p.changes, v ->
+      named_struct('x', concat(a.x, array(cast(v.change as double))), 'w', a.w * v.copies)))))
 """
 
 
-def feature_vectors(requests: DataFrame, series: DataFrame, keys: list[str], small: bool | None = None) -> DataFrame:
+def feature_vectors(requests: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """Per request and date where every feature has a value: each combination of feature values.
 
     Columns: keys, date, features (array<double>, feature order), weight (how
     many rows successive inner joins on date would give for it).
 
-    The arrays gathered per (request, date, position) hold distinct values with
-    their counts, and those per (request, date) one entry per feature, so no
+    The array gathered per (request, date) has one entry per feature, so no
     group grows with repeated deliveries or with the length of a history.
     """
-    positions = _hint(_feature_positions(requests, keys), small, requests)
-    values = positions.join(series, "ticker").select(
-        *keys, "pos", "n_features", "date", F.col("change").cast("double").alias("value")
-    )
-    counted = values.groupBy(*keys, "n_features", "date", "pos", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    per_pos = counted.groupBy(*keys, "n_features", "date", "pos").agg(
-        F.collect_list(F.struct("value", "cnt")).alias("vs")
-    )
+    values = _feature_positions(requests, keys).join(changes, "ticker")
     per_date = (
-        per_pos.groupBy(*keys, "n_features", "date")
-        .agg(F.collect_list(F.struct("pos", "vs")).alias("per_pos"))
+        values.groupBy(*keys, "n_features", "date")
+        .agg(F.collect_list(F.struct("pos", "changes")).alias("per_pos"))
         .where(F.size("per_pos") == F.col("n_features"))
     )
+    return _combined(per_date, keys)
+
+
+def _combined(per_date: DataFrame, keys: list[str]) -> DataFrame:
     return per_date.select(*keys, "date", F.explode(F.expr(_COMBINE)).alias("c")).select(
         *keys, "date", F.col("c.x").alias("features"), F.col("c.w").alias("weight")
     )
 
 
-def training_examples(requests: DataFrame, series: DataFrame, keys: list[str], cut: DataFrame | None = None,
-                      small: bool | None = None) -> DataFrame:
+def member_vectors(requests: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """``feature_vectors`` for requests that make each member of a list its target in turn.
+
+    Each list is aligned by date once. A target's features are that row without the target, so
+    single values don't cross the network once per target.
+    """
+    members = requests.where(F.col("position") == 1).select("list_name", F.size("tickers").alias("n"), F.posexplode("tickers").alias("pos", "ticker"))
+    per_date = members.join(changes, "ticker").groupBy("list_name", "n", "date").agg(F.collect_list(F.struct("pos", "changes")).alias("all"))
+    targets = per_date.where(F.size("all") >= F.col("n") - 1).select("*", F.explode(F.sequence(F.lit(1), "n")).alias("position"))
+    others = F.filter("all", lambda e: e["pos"] != F.col("position") - 1)
+    return _combined(targets.withColumn("per_pos", others).where(F.size("per_pos") == F.col("n") - 1), keys)
+
+
+def up_label() -> Column:
+    return F.when(F.col("change") > 0, 1.0).otherwise(0.0).alias("label")
+
+
+def training_examples(requests: DataFrame, changes: DataFrame, keys: list[str], vectors=feature_vectors) -> DataFrame:
     """Features of day d with the target's up/down label from calendar day d+1, for d < cutoff.
 
-    ``cut`` (keys, cutoff) overrides the default cutoff of each request.
     Columns: keys, date (d), label, features, weight.
     """
-    if small is None:
-        small = requests_are_small(requests)
-    t = target_rows(requests, series, keys, small).select(
+    t = target_rows(requests, changes, keys).select(
         *keys,
         F.date_sub("date", 1).alias("date"),
-        F.when(F.col("change") > 0, 1.0).otherwise(0.0).alias("label"),
+        up_label(),
         F.col("weight").alias("wt"),
     )
-    x = feature_vectors(requests, series, keys, small).withColumnRenamed("weight", "wx")
-    cut = (cutoffs(requests, series, keys, small=small) if cut is None else cut).select(*keys, "cutoff")
+    x = vectors(requests, changes, keys).withColumnRenamed("weight", "wx")
     return (
-        t.join(x, [*keys, "date"])
-        .join(cut, keys)
+        t.join(cutoffs(requests, changes, keys).select(*keys, "cutoff"), keys)
         .where(F.col("date") < F.col("cutoff"))
+        .join(x, [*keys, "date"])
         .select(*keys, "date", "label", "features", (F.col("wt") * F.col("wx")).alias("weight"))
     )
 
 
-def holdout_examples(requests: DataFrame, series: DataFrame, keys: list[str], cut: DataFrame | None = None,
-                     small: bool | None = None) -> DataFrame:
+def holdout_examples(requests: DataFrame, changes: DataFrame, keys: list[str], vectors=feature_vectors) -> DataFrame:
     """Target rows on or after the cutoff with the same day's features (look-ahead by design).
 
-    ``cut`` (keys, cutoff, optional holdout_end, exclusive) overrides the
-    default cutoff of each request. Columns: keys, date, change, features, weight.
+    Columns: keys, date, change, features, weight.
     """
-    if small is None:
-        small = requests_are_small(requests)
-    t = target_rows(requests, series, keys, small).withColumnRenamed("weight", "wt")
-    x = feature_vectors(requests, series, keys, small).withColumnRenamed("weight", "wx")
-    if cut is None:
-        cut = cutoffs(requests, series, keys, small=small)
-    if "holdout_end" not in cut.columns:
-        cut = cut.withColumn("holdout_end", F.lit(None).cast("date"))
-    cut = cut.select(*keys, "cutoff", "holdout_end")
+    t = target_rows(requests, changes, keys).withColumnRenamed("weight", "wt")
+    x = vectors(requests, changes, keys).withColumnRenamed("weight", "wx")
     return (
-        t.join(cut, keys)
-        .where((F.col("date") >= F.col("cutoff")) & F.coalesce(F.col("date") < F.col("holdout_end"), F.lit(True)))
+        t.join(cutoffs(requests, changes, keys).select(*keys, "cutoff"), keys)
+        .where(F.col("date") >= F.col("cutoff"))
         .join(x, [*keys, "date"])
         .select(*keys, "date", "change", "features", (F.col("wt") * F.col("wx")).alias("weight"))
     )
@@ -238,7 +232,7 @@ def evaluate(scores: DataFrame, keys: list[str], positive: Column) -> DataFrame:
         (F.col("positives") > 0) & (F.col("negatives") > 0),
         (F.col("tp") / F.col("positives") + F.col("tn") / F.col("negatives")) / 2.0,
     )
-    return agg.select(*keys, "n_test", "n_buys", "pnl", "positives", "negatives", auc.alias("auc"))
+    return agg.select(*keys, "n_test", "n_buys", "pnl", "positives", "negatives", "tp", "tn", auc.alias("auc"))
 
 
 def record_decisions(scores: DataFrame, keys: list[str], path: str) -> DataFrame:
@@ -254,25 +248,48 @@ def record_decisions(scores: DataFrame, keys: list[str], path: str) -> DataFrame
 
 
 def backtest(requests: DataFrame, series: DataFrame, keys: list[str], solver: str = "sgd",
-             decisions_dir: str | None = None) -> DataFrame:
+             decisions_dir: str | None = None, vectors=feature_vectors) -> DataFrame:
     """Run every request's backtest: status, n_train, n_test, n_buys, total_pnl, auc, weights.
 
     Status is too_few_tickers (under two), else unknown_ticker (a ticker has no
     rows), else no_training_rows, else ok; the other columns are null unless ok.
+    The ``linear_svc`` solver adds ``converged``.
     """
-    small = requests_are_small(requests)
+    changes = requested_changes(requests, series)
     return finish_backtest(
         requests,
         keys,
-        training_examples(requests, series, keys, small=small),
-        holdout_examples(requests, series, keys, small=small),
-        series.select("ticker"),
+        training_examples(requests, changes, keys, vectors),
+        holdout_examples(requests, changes, keys, vectors),
+        changes.select("ticker"),
         solver,
         F.col("change") > AUC_POSITIVE_ABOVE,
         decisions_dir,
     )
 
 
+def with_unknown_tickers(requests: DataFrame, keys: list[str], tickers_with_rows: DataFrame) -> DataFrame:
+    """Add ``unknown``, the number of a request's tickers without rows."""
+    known = tickers_with_rows.distinct().withColumn("has_rows", F.lit(True))
+    symbols = requests.select(*keys, F.explode(F.array_distinct("tickers")).alias("ticker"))
+    missing = (
+        symbols.join(known, "ticker", "left")
+        .groupBy(*keys)
+        .agg(F.count(F.when(F.col("has_rows").isNull(), 1)).alias("unknown"))
+    )
+    return requests.join(missing, keys, "left")
+
+
+def request_status() -> Column:
+    """Why a request has no result, or ``ok``: from tickers, unknown and weights."""
+    return (
+        F.when(F.size("tickers") < 2, "too_few_tickers")
+        .when(F.coalesce(F.col("unknown"), F.lit(0)) > 0, "unknown_ticker")
+        .when(F.col("weights").isNull(), "no_training_rows")
+        .otherwise("ok")
+    )
+
+
 def finish_backtest(requests: DataFrame, keys: list[str], training: DataFrame, holdout: DataFrame,
                     tickers_with_rows: DataFrame, solver: str, positive: Column,
                     decisions_dir: str | None = None) -> DataFrame:
@@ -283,35 +300,23 @@ def finish_backtest(requests: DataFrame, keys: list[str], training: DataFrame, h
     With ``decisions_dir``, each holdout day's buy decision, change, profit and
     multiplicity is written there as the backtest's decision log.
     """
-    known = tickers_with_rows.distinct().withColumn("has_rows", F.lit(True))
-    symbols = requests.select(*keys, F.explode(F.array_distinct("tickers")).alias("ticker"))
-    missing = (
-        symbols.join(known, "ticker", "left")
-        .groupBy(*keys)
-        .agg(F.count(F.when(F.col("has_rows").isNull(), 1)).alias("unknown"))
-    )
     models = fit_models(training, keys, solver)
     scores = scored(holdout, models, keys)
     if decisions_dir is not None:
         scores = record_decisions(scores, keys, decisions_dir)
     results = models.join(evaluate(scores, keys, positive), keys, "left")
-    status = (
-        F.when(F.size("tickers") < 2, "too_few_tickers")
-        .when(F.coalesce(F.col("unknown"), F.lit(0)) > 0, "unknown_ticker")
-        .when(F.col("weights").isNull(), "no_training_rows")
-        .otherwise("ok")
-    )
-    ok = status == "ok"
-    out = requests.join(missing, keys, "left").join(results, keys, "left")
+    ok = request_status() == "ok"
+    out = with_unknown_tickers(requests, keys, tickers_with_rows).join(results, keys, "left")
     return out.select(
         *[c for c in requests.columns if c != "tickers"],
-        status.alias("status"),
+        request_status().alias("status"),
         F.when(ok, F.col("n_train")).cast("bigint").alias("n_train"),
         F.when(ok, F.coalesce("n_test", F.lit(0))).cast("bigint").alias("n_test"),
         F.when(ok, F.coalesce("n_buys", F.lit(0))).cast("bigint").alias("n_buys"),
         F.when(ok, F.coalesce(F.col("pnl").cast("double"), F.lit(0.0))).alias("total_pnl"),
         F.when(ok, F.col("auc")).alias("auc"),
         F.when(ok, F.col("weights")).alias("weights"),
+        *[F.when(ok, F.col("converged")).alias("converged")] * (solver == "linear_svc"),
     )
 
 
@@ -320,6 +325,11 @@ def finish_backtest(requests: DataFrame, keys: list[str], training: DataFrame, h
 _STUDY = ["study_id"]
 
 
+def _study_changes(quote_lines: DataFrame, studies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    requests = svm_requests(studies)
+    return requests, requested_changes(requests, change_series(quote_lines))
+
+
 def _expand(df: DataFrame) -> DataFrame:
     return df.select("*", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int"))).alias("_copy")).drop(
         "_copy", "weight"
@@ -328,52 +338,45 @@ def _expand(df: DataFrame) -> DataFrame:
 
 def align_features(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
     """Per svm study and date: the feature tickers' changes in requested order (all combinations)."""
-    x = feature_vectors(svm_requests(studies), change_series(quote_lines), _STUDY)
-    return _expand(x).select("study_id", "date", "features")
+    requests, changes = _study_changes(quote_lines, studies)
+    return _expand(feature_vectors(requests, changes, _STUDY)).select("study_id", "date", "features")
 
 
 def holdout_cutoff(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
     """Per svm study whose target has rows: target, last_date, cutoff (last_date - 30 days)."""
-    return cutoffs(svm_requests(studies), change_series(quote_lines), _STUDY)
+    return cutoffs(*_study_changes(quote_lines, studies), _STUDY)
 
 
 def split_by_date(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
     """Each target row of each svm study marked train (before the cutoff) or holdout."""
-    requests = svm_requests(studies)
-    series = change_series(quote_lines)
-    small = requests_are_small(requests)
-    rows = _hint(_targets(requests, _STUDY), small, requests).join(series, "ticker")
-    cut = cutoffs(requests, series, _STUDY, small=small).select("study_id", "cutoff")
+    requests, changes = _study_changes(quote_lines, studies)
+    rows = _expand(target_rows(requests, changes, _STUDY))
+    cut = cutoffs(requests, changes, _STUDY).select("study_id", "cutoff")
     side = F.when(F.col("date") < F.col("cutoff"), "train").otherwise("holdout")
     return rows.join(cut, "study_id").select("study_id", "date", side.alias("side"))
 
 
 def training_set(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
     """Training examples of every svm study, one row per joined combination."""
-    t = training_examples(svm_requests(studies), change_series(quote_lines), _STUDY)
+    t = training_examples(*_study_changes(quote_lines, studies), _STUDY)
     return _expand(t).select("study_id", "date", "label", "features")
 
 
 def holdout_set(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
     """Holdout examples of every svm study, one row per joined combination."""
-    h = holdout_examples(svm_requests(studies), change_series(quote_lines), _STUDY)
+    h = holdout_examples(*_study_changes(quote_lines, studies), _STUDY)
     return _expand(h).select("study_id", "date", "change", "features")
 
 
-def _models(quote_lines: DataFrame, studies: DataFrame, solver: str = "sgd") -> DataFrame:
-    return fit_models(training_examples(svm_requests(studies), change_series(quote_lines), _STUDY), _STUDY, solver)
-
-
 def svm_train(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
     """Weights of every svm study with training rows: study_id, n_train, steps, weights."""
-    return _models(quote_lines, studies)
+    return fit_models(training_examples(*_study_changes(quote_lines, studies), _STUDY), _STUDY).drop("converged")
 
 
 def _scores(quote_lines: DataFrame, studies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    requests, series = svm_requests(studies), change_series(quote_lines)
-    small = requests_are_small(requests)
-    models = fit_models(training_examples(requests, series, _STUDY, small=small), _STUDY)
-    return scored(holdout_examples(requests, series, _STUDY, small=small), models, _STUDY), models
+    requests, changes = _study_changes(quote_lines, studies)
+    models = fit_models(training_examples(requests, changes, _STUDY), _STUDY)
+    return scored(holdout_examples(requests, changes, _STUDY), models, _STUDY), models
 
 
 def svm_predict(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
@@ -452,7 +455,7 @@ def svm_backtest_studies(quote_lines: DataFrame, studies: DataFrame, solver: str
 
 def target_sweep_backtest(quote_lines: DataFrame, ticker_lists: DataFrame) -> DataFrame:
     """Every member of every ticker list as target, the others as features: all fits in one job."""
-    return backtest(list_requests(ticker_lists), change_series(quote_lines), ["list_name", "position"])
+    return backtest(list_requests(ticker_lists), change_series(quote_lines), ["list_name", "position"], vectors=member_vectors)
 
 
 def folder_series(quote_lines: DataFrame, folder: str) -> DataFrame:
@@ -460,97 +463,82 @@ def folder_series(quote_lines: DataFrame, folder: str) -> DataFrame:
     return parse_quote_lines(quote_lines.where(under(folder))).select("ticker", "date", "change")
 
 
-def next_day_backtest(quote_lines: DataFrame, studies: DataFrame, solver: str = "sgd") -> DataFrame:
-    """Backtest svm studies without look-ahead and with the usual sign of change.
+def next_day_examples(quote_lines: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Features of each day with the target's change on its next stored date, without look-ahead.
 
     Stored closes, one per ticker and date (lowest line wins), give each
     ticker's change on d as close(d) minus its previous stored close. Features
-    of day d predict the target's change on d', its next stored date after d,
-    in training (d' before the cutoff) and holdout (d' on or after it) alike.
-    The as-of step (next target date after d) is a windowed ``min`` over one
-    request's dates, a calendar-bounded partition.
+    of day d predict the target's change on its next stored date after d.
+    Returns the examples (study_id, date, change, features, weight, last_date; ``date`` is
+    the predicted day) and the tickers that have rows.
     """
-    from tickerframe.operators.ingest import first_per_date
-
     keys = _STUDY
-    requests = svm_requests(studies)
-    rows = first_per_date(stored_quotes(quote_lines), ["close"])
+    wanted = requests.select(F.explode("tickers").alias("ticker")).distinct()
+    rows = first_per_date(stored_quotes(quote_lines).join(wanted, "ticker", "left_semi"), ["close"])
     w = Window.partitionBy("ticker").orderBy("date")
     series = rows.select("ticker", "date", (F.col("close") - F.lag("close").over(w)).alias("change"))
-    with_change = series.where(F.col("change").isNotNull())
-
-    small = requests_are_small(requests)
-    x = feature_vectors(requests, with_change, keys, small).withColumnRenamed("weight", "wx")
-    targets = _hint(_targets(requests, keys), small, requests)
-    tdates = targets.join(series, "ticker").select(*keys, "date", "change")
-    cut = tdates.groupBy(*keys).agg(F.date_sub(F.max("date"), HOLDOUT_DAYS).alias("cutoff"))
+    series = materialized(series, "daily-changes")
+    known = series.where(F.col("change").isNotNull())
+    changes = known.select("ticker", "date", F.array(F.struct("change", F.lit(1).cast("bigint").alias("copies"))).alias("changes"))
 
+    x = feature_vectors(requests, changes, keys)
+    tdates = _targets(requests, keys).join(series, "ticker").select(*keys, "date", "change")
+    last = tdates.groupBy(*keys).agg(F.max("date").alias("last_date"))
     both = x.select(*keys, "date", F.lit(None).cast("date").alias("tdate")).unionByName(
         tdates.select(*keys, "date", F.col("date").alias("tdate"))
     )
-    day = F.unix_date("date")
     # Newest first, the strictly later days are a growing frame, so the running
     # minimum is kept incrementally rather than recomputed for every row.
-    after = Window.partitionBy(*keys).orderBy(day.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.unix_date("date").desc()).rangeBetween(Window.unboundedPreceding, -1)
     nxt = both.select(*keys, "date", F.min("tdate").over(after).alias("next_date")).where(F.col("next_date").isNotNull()).distinct()
     examples = (
         x.join(nxt, [*keys, "date"])
-        .join(tdates.select(*keys, F.col("date").alias("next_date"), "change"), [*keys, "next_date"])
+        .drop("date")
+        .join(tdates.withColumnRenamed("date", "next_date"), [*keys, "next_date"])
         .where(F.col("change").isNotNull())
-        .join(cut, keys)
-    )
-    training = examples.where(F.col("next_date") < F.col("cutoff")).select(
-        *keys, F.when(F.col("change") > 0, 1.0).otherwise(0.0).alias("label"), "features", F.col("wx").alias("weight")
+        .join(last, keys)
     )
-    holdout = examples.where(F.col("next_date") >= F.col("cutoff")).select(
-        *keys, F.col("next_date").alias("date"), "change", "features", F.col("wx").alias("weight")
-    )
-    return finish_backtest(requests, keys, training, holdout, rows.select("ticker"), solver, F.col("change") > 0)
+    return examples.withColumnRenamed("next_date", "date"), series.select("ticker")
 
 
-def walk_forward(quote_lines: DataFrame, studies: DataFrame, folds: int = 4, step_days: int = HOLDOUT_DAYS,
-                 solver: str = "sgd") -> DataFrame:
-    """Retrain every svm study at successive cutoffs and stitch the out-of-sample days together.
+def next_day_backtest(quote_lines: DataFrame, studies: DataFrame, solver: str = "sgd") -> DataFrame:
+    """Backtest svm studies on ``next_day_examples``: predicted days before the cutoff train, the rest test."""
+    requests = svm_requests(studies)
+    examples, tickers = next_day_examples(quote_lines, requests)
+    cutoff = F.date_sub("last_date", HOLDOUT_DAYS)
+    training = examples.where(F.col("date") < cutoff).select("study_id", up_label(), "features", "weight")
+    holdout = examples.where(F.col("date") >= cutoff)
+    return finish_backtest(requests, _STUDY, training, holdout, tickers, solver, F.col("change") > 0)
+
 
-    Fold k (1 = most recent) trains on days before last_date - k*step_days and
-    tests on the following ``step_days`` days (fold 1 runs to the last date);
-    examples follow the study backtest's rules. All folds of all studies are
-    fitted in one job. One row per study and fold, oldest fold first, with the
-    running profit over the stitched history.
+def walk_forward(quote_lines: DataFrame, studies: DataFrame, step_days: int = HOLDOUT_DAYS, solver: str = "sgd") -> DataFrame:
+    """Retrain every svm study each ``step_days`` days of its history, and test on the days that follow.
+
+    Examples are those of ``next_day_examples``. Fold k holds the predicted days that lie
+    (k-1)*step_days to k*step_days - 1 days before the target's last date; its model is trained on all
+    earlier ones. Folds reach back to the study's first example, but the oldest has nothing to train on.
+    One row per study and fold, with the profit and AUC of the fold and of all
+    out-of-sample days so far (``cumulative_pnl``, ``cumulative_auc``). A study without any fold has one row with its status.
     """
     keys = ["study_id", "fold"]
-    base = svm_requests(studies)
-    series = change_series(quote_lines)
-    fold_ids = F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold")
-    requests = base.select("study_id", "tickers", fold_ids)
-    small = requests_are_small(requests)
-    last = cutoffs(base, series, _STUDY, small=small).select("study_id", "last_date")
-    cut = requests.join(last, "study_id").select(
+    requests = svm_requests(studies)
+    examples, tickers = next_day_examples(quote_lines, requests)
+    fold = (F.floor(F.datediff("last_date", "date") / step_days) + 1).cast("int")
+    examples = materialized(examples.withColumn("fold", fold), "walk-forward-examples")
+    models = fit_expanding_models(examples.select(*keys, up_label(), "features", "weight"), ["study_id"], solver)
+    tested = evaluate(scored(examples, models, keys), keys, F.col("change") > 0)
+    so_far = Window.partitionBy("study_id").orderBy(F.desc("fold")).rowsBetween(Window.unboundedPreceding, 0)
+    total = {c: F.sum(c).over(so_far) for c in ("pnl", "tp", "positives", "tn", "negatives")}
+    auc = (F.try_divide(total["tp"], total["positives"]) + F.try_divide(total["tn"], total["negatives"])) / 2
+    last = examples.groupBy("study_id").agg(F.max("last_date").alias("last_date"))
+    results = models.join(tested, keys).join(last, "study_id").select(
         *keys,
-        F.date_sub("last_date", F.col("fold") * step_days).alias("cutoff"),
-        F.when(F.col("fold") > 1, F.date_sub("last_date", (F.col("fold") - 1) * step_days)).alias("holdout_end"),
-    )
-    result = finish_backtest(
-        requests,
-        keys,
-        training_examples(requests, series, keys, cut, small),
-        holdout_examples(requests, series, keys, cut, small),
-        series.select("ticker"),
-        solver,
-        F.col("change") > AUC_POSITIVE_ABOVE,
-    )
-    order = Window.partitionBy("study_id").orderBy(F.desc("fold")).rowsBetween(Window.unboundedPreceding, 0)
-    return result.join(cut.select(*keys, "cutoff", "holdout_end"), keys, "left").select(
-        "study_id",
-        "fold",
-        F.col("cutoff").alias("train_end"),
-        "holdout_end",
-        "status",
-        "n_train",
-        "n_test",
-        "n_buys",
-        "total_pnl",
-        "auc",
-        F.sum(F.coalesce("total_pnl", F.lit(0.0))).over(order).alias("cumulative_pnl"),
-        "weights",
+        F.date_sub("last_date", F.col("fold") * step_days).alias("train_end"),
+        F.date_sub("last_date", (F.col("fold") - 1) * step_days).alias("holdout_end"),
+        "n_train", "n_test", "n_buys", F.col("pnl").cast("double").alias("total_pnl"), "auc",
+        total["pnl"].cast("double").alias("cumulative_pnl"), auc.alias("cumulative_auc"), "weights",
     )
+    out = with_unknown_tickers(requests, _STUDY, tickers).join(results, "study_id", "left")
+    ok = request_status() == "ok"
+    rest = [c for c in results.columns if c != "study_id"]
+    return out.select("study_id", request_status().alias("status"), *[F.when(ok, F.col(c)).alias(c) for c in rest])

@@ -13,6 +13,8 @@ unordered ticker pair is computed once however many studies or lists request it.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,26 +135,13 @@ def correlate_pairs(requests: DataFrame, rows: DataFrame, value: str = "close")
 def study_pairs(studies: DataFrame) -> DataFrame:
     """Every pair of 1-based positions pos_a < pos_b of each study's tickers; no shuffle.
 
-    Built with array functions inside each row; repeats are kept and
+    Each position is paired with the later ones only; repeats are kept and
     orientation follows position. Columns: study_id, pos_a, pos_b, ticker_a, ticker_b.
     """
-    pairs = F.expr(
-        """
-        CASE WHEN size(tickers) >= 2 THEN
-          filter(
-            flatten(transform(sequence(1, size(tickers)), i ->
-              transform(sequence(1, size(tickers)), j ->
-                named_struct('pos_a', i, 'pos_b', j, 'ticker_a', tickers[i - 1], 'ticker_b', tickers[j - 1])))),
-            p -> p.pos_a < p.pos_b)
-        ELSE array() END
-        """
-    )
-    return studies.select("study_id", F.explode(pairs).alias("p")).select(
-        "study_id",
-        F.col("p.pos_a").cast("int").alias("pos_a"),
-        F.col("p.pos_b").cast("int").alias("pos_b"),
-        F.col("p.ticker_a").alias("ticker_a"),
-        F.col("p.ticker_b").alias("ticker_b"),
+    first = studies.select("study_id", "tickers", F.posexplode("tickers").alias("i", "ticker_a"))
+    later = F.slice("tickers", F.col("i") + 2, F.size("tickers"))
+    return first.select("study_id", "i", "ticker_a", F.posexplode(later).alias("j", "ticker_b")).select(
+        "study_id", (F.col("i") + 1).alias("pos_a"), (F.col("i") + F.col("j") + 2).alias("pos_b"), "ticker_a", "ticker_b"
     )
 
 
@@ -291,71 +280,57 @@ def top_correlated_partners(quote_lines: DataFrame, ticker_lists: DataFrame, k:
     )
 
 
-def correlation_sketches(rows: DataFrame, bits: int = 64) -> DataFrame:
-    """Per ticker, a random-projection sketch of its standardised closing series.
+def correlation_sketches(rows: DataFrame, bands: int = 64, band_bits: int = 12) -> DataFrame:
+    """Per ticker, a random-projection sketch of its standardised closing series, and its signs cut into bands.
 
     Each ticker's closes (one per date) are standardised with the ticker's own
-    mean and deviation and projected on ``bits`` pseudo-random +1/-1 vectors
-    indexed by date (a hash of the date and the projection number), scaled by
-    1/sqrt(n). For two tickers quoted on the same dates, the mean product of
-    their sketches estimates their correlation, and the signs form a SimHash
-    whose bit agreement falls with the angle between the series. Constant
-    series have no correlation and get no sketch. Columns: ticker, j, s.
+    mean and deviation, divided by sqrt(n), and projected on ``bands * band_bits`` vectors of +1 and -1,
+    taken from hashes of the dates. For two tickers quoted on the same dates, the mean product of
+    their sketches estimates their correlation, and the share of signs that agree grows with it. Constant
+    series have no correlation and get no sketch. One task holds one ticker's dates, a set
+    bounded by the calendar. Columns: ticker, sketch, codes (one number per band).
     """
+    if bands * band_bits % 64:
+        raise ValueError("bands * band_bits must be a multiple of 64")
+    words = [f"w{i}" for i in range(bands * band_bits // 64)]
     per_date = rows.groupBy("ticker", "date").agg(F.avg(F.col("close").cast("double")).alias("v"))
-    stats = per_date.groupBy("ticker").agg(
-        F.avg("v").alias("mu"), F.stddev_pop("v").alias("sd"), F.count(F.lit(1)).alias("n")
-    ).where(F.col("sd") > 0)
-    z = per_date.join(stats, "ticker").select(
-        "ticker", "date", ((F.col("v") - F.col("mu")) / F.col("sd") / F.sqrt(F.col("n"))).alias("z")
-    )
-    signs = z.select("ticker", "date", "z", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("j"))
-    r = F.when(F.pmod(F.xxhash64("date", "j"), F.lit(2)) == 0, 1.0).otherwise(-1.0)
-    return signs.groupBy("ticker", "j").agg(F.sum(F.col("z") * r).alias("s"))
+    hashed = per_date.select("ticker", "v", *[F.xxhash64("date", F.lit(i)).alias(w) for i, w in enumerate(words)])
+
+    def sketch(pdf: pd.DataFrame) -> pd.DataFrame:
+        v = pdf["v"].to_numpy()
+        if v.min() == v.max():
+            return pd.DataFrame(columns=["ticker", "sketch", "codes"])
+        z = (v - v.mean()) / v.std() / np.sqrt(len(v))
+        bits = np.unpackbits(np.ascontiguousarray(pdf[words].to_numpy()).view(np.uint8), axis=1)
+        s = 2 * (z @ bits.astype(np.float32)) - z.sum()
+        codes = (s >= 0).reshape(bands, band_bits) @ (1 << np.arange(band_bits))
+        return pd.DataFrame({"ticker": [pdf["ticker"].iloc[0]], "sketch": [s.tolist()], "codes": [codes.tolist()]})
+
+    return hashed.groupBy("ticker").applyInPandas(sketch, "ticker string, sketch array<double>, codes array<int>")
+
 
+def screen_candidates(sketches: DataFrame) -> DataFrame:
+    """Pairs ticker_a < ticker_b that agree in all signs of some band."""
+    codes = sketches.select("ticker", F.posexplode("codes").alias("band", "code"))
+    a, b = codes.withColumnRenamed("ticker", "ticker_a"), codes.withColumnRenamed("ticker", "ticker_b")
+    return a.join(b, ["band", "code"]).where("ticker_a < ticker_b").select("ticker_a", "ticker_b").distinct()
 
-def approx_pair_correlation_screen(quote_lines: DataFrame, bits: int = 64, band_bits: int = 4,
-                                   min_corr: float = 0.8) -> DataFrame:
+
+def approx_pair_correlation_screen(quote_lines: DataFrame, min_corr: float = 0.8) -> DataFrame:
     """Screen all stored tickers for highly correlated closing prices without an all-pairs join.
 
-    Locality-sensitive hashing: each ticker's sketch signs are cut into bands
-    of ``band_bits`` bits, and only tickers sharing a whole band (an equi-join
-    on band and its bits) become candidate pairs; highly correlated series
-    agree on most bits and so share some band with high probability, while
-    unrelated ones rarely do. Candidates get the sketch estimate and their
-    exact correlation over shared dates (the pair join runs for candidates
-    only), and pairs with exact corr >= ``min_corr`` are reported. Recall is
+    Only tickers that agree in a whole band of their sketches become candidates: about 98% of the pairs
+    correlated by 0.8 and under 2% of unrelated ones. Candidates get their
+    exact correlation over shared dates, and pairs with ``min_corr`` or more are reported. Recall is
     probabilistic; every reported pair is exact.
-    Columns: ticker_a, ticker_b, est_corr, n, corr.
+    Columns: ticker_a, ticker_b, est_corr (from the sketches), n, corr.
     """
-    if bits % band_bits:
-        raise ValueError("bits must be a multiple of band_bits")
     rows = stored_quotes(quote_lines).select("ticker", "date", "close")
-    # The sketch table (tickers x bits rows) feeds the banding, the estimates and
-    # the candidate count; it is written once to the checkpoint folder so the
-    # sketching pass over the quotes runs a single time.
-    sk = materialized(correlation_sketches(rows, bits), "sketches")
-    band = (F.col("j") / band_bits).cast("int")
-    signed = sk.select("ticker", "j", band.alias("band"), F.when(F.col("s") >= 0, 1).otherwise(0).alias("bit"))
-    codes = signed.groupBy("ticker", "band").agg(
-        F.sum(F.expr(f"shiftleft(CAST(bit AS BIGINT), j % {band_bits})")).alias("code")
-    )
-    a = codes.select(F.col("ticker").alias("ticker_a"), "band", "code")
-    b = codes.select(F.col("ticker").alias("ticker_b"), "band", "code")
-    candidates = (
-        a.join(b, ["band", "code"]).where(F.col("ticker_a") < F.col("ticker_b")).select("ticker_a", "ticker_b").distinct()
-    )
-    sa = sk.select(F.col("ticker").alias("ticker_a"), "j", F.col("s").alias("sa"))
-    sb = sk.select(F.col("ticker").alias("ticker_b"), "j", F.col("s").alias("sb"))
-    est = (
-        candidates.join(sa, "ticker_a")
-        .join(sb, ["ticker_b", "j"])
-        .groupBy("ticker_a", "ticker_b")
-        .agg((F.sum(F.col("sa") * F.col("sb")) / bits).alias("dot"))
-    )
-    exact = correlate_pairs(candidates, rows, "close")
-    return (
-        exact.join(est, ["ticker_a", "ticker_b"])
-        .where(F.col("corr") >= min_corr)
-        .select("ticker_a", "ticker_b", F.col("dot").alias("est_corr"), "n", "corr")
+    sketches = materialized(correlation_sketches(rows), "sketches")
+    exact = correlate_pairs(materialized(screen_candidates(sketches), "candidates"), rows, "close").where(F.col("corr") >= min_corr)
+    a = sketches.select(F.col("ticker").alias("ticker_a"), F.col("sketch").alias("a"))
+    b = sketches.select(F.col("ticker").alias("ticker_b"), F.col("sketch").alias("b"))
+    product = F.aggregate(F.zip_with("a", "b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    return exact.join(a, "ticker_a").join(b, "ticker_b").select(
+        "ticker_a", "ticker_b", (product / F.size("a")).alias("est_corr"), "n", "corr"
     )

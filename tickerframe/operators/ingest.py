@@ -81,27 +81,24 @@ def file_runs(files: DataFrame, runs: DataFrame) -> DataFrame:
     return files.select("*", F.explode(prefixes).alias("out_dir")).join(runs, "out_dir").drop("out_dir")
 
 
-def latest_files(quote_lines: DataFrame, fetch_runs: DataFrame, since=None) -> DataFrame:
-    """Per ticker, the landed file of its latest eligible run, with that run's bounds.
+def store_sources(quote_lines: DataFrame, fetch_runs: DataFrame, since=None) -> DataFrame:
+    """The files that the rebuilt store comes from: the landed file of each ticker's latest eligible run, else its stored files.
 
     Eligible runs have real month-first bounds (and started after ``since`` when
-    given). Columns: ticker, file_path, run_id, started_at, start_date, end_date.
+    given). Columns: ticker, file_path, run_id, started_at, start_date, end_date; the last four are null
+    for stored files. The table has about one row per ticker and is written once, so the planner
+    knows its size, and broadcasts it (so that lines are filtered where they are read) only if that is small.
     """
     runs = run_bounds(fetch_runs).where("dates_real")
     if since is not None:
         runs = runs.where(F.col("started_at") > F.lit(since).cast("timestamp"))
-    files = file_runs(quote_files(quote_lines).drop("landed_at"), runs)
-    best = files.groupBy("ticker").agg(
-        F.max(F.struct("started_at", "run_id", "file_path", "start_date", "end_date")).alias("b")
-    )
-    return best.select(
-        "ticker",
-        F.col("b.file_path").alias("file_path"),
-        F.col("b.run_id").alias("run_id"),
-        F.col("b.started_at").alias("started_at"),
-        F.col("b.start_date").alias("start_date"),
-        F.col("b.end_date").alias("end_date"),
-    )
+    run = ["run_id", "started_at", "start_date", "end_date"]
+    files = materialized(quote_files(quote_lines).drop("landed_at"), "files")
+    landed = file_runs(files, runs).groupBy("ticker").agg(F.max(F.struct("started_at", "run_id", "file_path", "start_date", "end_date")).alias("b"))
+    landed = landed.select("ticker", "b.file_path", *[f"b.{c}" for c in run])
+    stored = files.where(under(STORE)).join(landed.select("ticker"), "ticker", "left_anti")
+    stored = stored.select("ticker", "file_path", *[F.lit(None).cast(landed.schema[c].dataType).alias(c) for c in run])
+    return materialized(landed.unionByName(stored), "store-sources")
 
 
 def first_per_date(rows: DataFrame, extra: list[str]) -> DataFrame:
@@ -121,38 +118,28 @@ def with_stored_sign_change(rows: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_store_lines(quote_lines: DataFrame, fetch_runs: DataFrame, since=None) -> DataFrame:
-    """The rebuilt store with each row's source ``line`` text, for writers.
+def rebuild_store_lines(quote_lines: DataFrame, sources: DataFrame) -> DataFrame:
+    """The store rebuilt from ``sources`` with each row's source ``line`` text, for writers.
 
     Columns: STORE_COLUMNS + line. A ticker whose latest file keeps no row in
-    range has no rows at all: its file still replaces the stored one.
+    range has no rows at all: its file still replaces the stored one. Landed and stored
+    lines are read together; only stored rows keep the change of their line.
     """
-    # One row per ticker, written once: the planner then knows its size, and broadcasts it
-    # (so that lines are filtered where they are read) only if that is small.
-    chosen = materialized(latest_files(quote_lines, fetch_runs, since), "latest-files")
-    picked = chosen.select("file_path", "start_date", "end_date")
-    landed = (
-        parse_with_line(quote_lines.where(~under(STORE)))
+    picked = sources.select("file_path", "start_date", "end_date", F.col("run_id").isNotNull().alias("landed"))
+    rows = (
+        parse_with_line(quote_lines)
         .join(picked, "file_path")
-        .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
+        .where(~F.col("landed") | F.col("date").between(F.col("start_date"), F.col("end_date")))
+        .withColumnRenamed("change", "stored_change")
     )
-    fresh = with_stored_sign_change(first_per_date(landed, [*_PRICES, "line"]))
-    stored = parse_with_line(quote_lines.where(under(STORE))).join(chosen.select("ticker"), "ticker", "left_anti")
-    kept = first_per_date(stored, [*_PRICES, "change", "line"])
-    cols = [*STORE_COLUMNS[:-1], F.col("file_path").alias("source"), "line"]
-    return fresh.select(*cols).unionByName(kept.select(*cols))
+    best = with_stored_sign_change(first_per_date(rows, [*_PRICES, "line", "landed", "stored_change"]))
+    change = F.when(F.col("landed"), F.col("change")).otherwise(F.col("stored_change")).alias("change")
+    return best.select(*STORE_COLUMNS[:-2], change, F.col("file_path").alias("source"), "line")
 
 
 def rebuild_store(quote_lines: DataFrame, fetch_runs: DataFrame, since=None) -> DataFrame:
     """The per-ticker quote store rebuilt from landed runs (see module doc)."""
-    return rebuild_store_lines(quote_lines, fetch_runs, since).select(*STORE_COLUMNS)
-
-
-def store_tickers(quote_lines: DataFrame, fetch_runs: DataFrame, since=None) -> DataFrame:
-    """Every ticker the rebuilt store has a file for, rows or not."""
-    chosen = latest_files(quote_lines, fetch_runs, since).select("ticker")
-    stored = quote_files(quote_lines.where(under(STORE))).select("ticker")
-    return chosen.union(stored).distinct()
+    return rebuild_store_lines(quote_lines, store_sources(quote_lines, fetch_runs, since)).select(*STORE_COLUMNS)
 
 
 def stored_first_per_date(quote_lines: DataFrame) -> DataFrame:
@@ -163,38 +150,44 @@ def stored_first_per_date(quote_lines: DataFrame) -> DataFrame:
     )
 
 
-def quote_history_merge(quote_lines: DataFrame, fetch_runs: DataFrame) -> DataFrame:
-    """One best quote per (ticker, date): from the latest run that delivered it in range, else the store.
+_VERSION = ["tier", "started_at", "run_id", "rank"]
 
-    One grouped ``max`` over a priority struct (landed beats stored; then
-    started_at, run_id, lowest line_no), so it is a single partially aggregated
-    shuffle on (ticker, date) with no window and no join back.
+
+def history_candidates(quote_lines: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """Every valid quote that may enter the history, with what decides between two of a day.
+
+    ``tier`` is 1 for lines within the range of the run that landed them, 0 for stored lines; ``rank`` is the
+    negative line number. Landed and stored lines are read together.
     """
     runs = run_bounds(fetch_runs).where("dates_real")
-    files = file_runs(quote_files(quote_lines).drop("landed_at", "ticker"), runs).select(
-        "file_path", "run_id", "started_at", "start_date", "end_date"
-    )
-    landed = (
-        parse_quote_lines(quote_lines.where(~under(STORE)))
-        .join(materialized(files, "run-files"), "file_path")
-        .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
-        .select("ticker", "date", F.lit(1).alias("tier"), "started_at", "run_id", (-F.col("line_no")).alias("rank"), *_PRICES)
-    )
-    stored = parse_quote_lines(quote_lines.where(under(STORE))).select(
-        "ticker",
-        "date",
-        F.lit(0).alias("tier"),
-        F.lit(None).cast("timestamp").alias("started_at"),
-        F.lit(None).cast("bigint").alias("run_id"),
-        (-F.col("line_no")).alias("rank"),
-        *_PRICES,
-    )
-    best = (
-        landed.unionByName(stored)
-        .groupBy("ticker", "date")
-        .agg(F.max(F.struct("tier", "started_at", "run_id", "rank", *_PRICES)).alias("b"))
+    files = materialized(quote_files(quote_lines).drop("landed_at", "ticker"), "files")
+    run = ["run_id", "started_at", "start_date", "end_date"]
+    known = file_runs(files, runs).select("file_path", *run)
+    stored = files.where(under(STORE)).select("file_path", *[F.lit(None).cast(known.schema[c].dataType).alias(c) for c in run])
+    return (
+        parse_quote_lines(quote_lines)
+        .join(materialized(known.unionByName(stored), "run-files"), "file_path")
+        .where(F.col("run_id").isNull() | F.col("date").between(F.col("start_date"), F.col("end_date")))
+        .select(
+            "ticker", "date", F.when(F.col("run_id").isNull(), 0).otherwise(1).alias("tier"), "started_at", "run_id",
+            (-F.col("line_no")).alias("rank"), *_PRICES,
+        )
     )
-    return best.select("ticker", "date", *[F.col(f"b.{c}").alias(c) for c in _PRICES], F.col("b.run_id").alias("run_id"))
+
+
+def best_per_date(candidates: DataFrame) -> DataFrame:
+    """The candidate of each ticker and date with the greatest tier, run start, run and rank.
+
+    One grouped ``max`` over a struct, so it is a single partially aggregated
+    shuffle on (ticker, date) with no window and no join back.
+    """
+    best = candidates.groupBy("ticker", "date").agg(F.max(F.struct(*_VERSION, *_PRICES)).alias("b"))
+    return best.select("ticker", "date", *[f"b.{c}" for c in (*_VERSION, *_PRICES)])
+
+
+def quote_history_merge(quote_lines: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """One best quote per (ticker, date): from the latest run that delivered it in range, else the store."""
+    return best_per_date(history_candidates(quote_lines, fetch_runs)).select("ticker", "date", *_PRICES, "run_id")
 
 
 def history_gaps(quote_lines: DataFrame, fetch_runs: DataFrame, max_days: int = 4) -> DataFrame:

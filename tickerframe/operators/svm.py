@@ -11,8 +11,8 @@ expanded rows. Groups are fitted in parallel by ``applyInPandas``, one Spark
 job for all of them, with numpy doing the arithmetic inside each task.
 
 ``linear_svc_weights`` is a converging alternative for real modelling: a
-squared-hinge SVM on standardised features, solved by Newton steps to a
-tolerance.
+squared-hinge SVM on standardised features, solved by damped Newton steps to a
+tolerance; it tells whether it got there.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from tickerframe.session import materialized
 
@@ -56,63 +57,90 @@ def sgd_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray,
 
 
 def linear_svc_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray,
-                       reg: float = 0.01, tol: float = 1e-9, max_iter: int = 500) -> tuple[np.ndarray, int]:
-    """Converged L2-regularised squared-hinge SVM on standardised features (Newton steps).
+                       reg: float = 0.01, tol: float = 1e-9, max_iter: int = 500) -> tuple[np.ndarray, int, bool]:
+    """L2-regularised squared-hinge SVM on standardised features, by damped Newton steps.
 
-    Returns weights on the original feature scale (no intercept) and the iterations run.
+    Returns weights on the original feature scale (no intercept), the steps run, and whether the
+    gradient fell below ``tol``.
     """
     s = 2.0 * y - 1.0
-    total = weight.sum()
-    mean = (weight[:, None] * x).sum(axis=0) / total
-    std = np.sqrt((weight[:, None] * (x - mean) ** 2).sum(axis=0) / total)
+    share = weight / weight.sum()
+    std = np.sqrt(share @ (x - share @ x) ** 2)
     std[std == 0] = 1.0
-    z = x / std
+    z = x / std * s[:, None]
     w = np.zeros(x.shape[1])
-    it = 0
-    for it in range(1, max_iter + 1):
-        margin = s * (z @ w)
-        active = margin < 1.0
-        r = (1.0 - margin) * active
-        grad = reg * w - 2.0 * ((weight * r * s)[:, None] * z).sum(axis=0) / total
-        za = z[active] * np.sqrt(weight[active])[:, None]
-        hess = reg * np.eye(len(w)) + 2.0 * (za.T @ za) / total
-        delta = np.linalg.solve(hess, grad)
-        w = w - delta
-        if np.linalg.norm(delta) < tol * max(np.linalg.norm(w), 1.0):
-            break
-    return w / std, it
-
 
-def _fitter(keys: list[str], solver: str):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.array(pdf["features"].tolist(), dtype=float)
-        y = pdf["label"].to_numpy(dtype=float)
-        weight = pdf["weight"].to_numpy(dtype=float)
-        # Rows arrive in whatever order the shuffle delivers; sorting them makes
-        # the floating-point sums, and so the weights, identical on every run.
-        order = np.lexsort((*x.T[::-1], y))
-        x, y, weight = x[order], y[order], weight[order]
-        if solver == "sgd":
-            w, steps = sgd_weights(x, y, weight)
-        else:
-            w, steps = linear_svc_weights(x, y, weight)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(n_train=int(weight.sum()), steps=int(steps), weights=[float(v) for v in w])
-        return pd.DataFrame([row])
-
-    return fit
+    def loss(w: np.ndarray) -> float:
+        return reg / 2 * w @ w + share @ np.maximum(1.0 - z @ w, 0.0) ** 2
+
+    for step in range(max_iter + 1):
+        short = np.maximum(1.0 - z @ w, 0.0)
+        gradient = reg * w - 2.0 * (share * short) @ z
+        if np.linalg.norm(gradient) < tol:
+            return w / std, step, True
+        near = z[short > 0]
+        curvature = reg * np.eye(len(w)) + 2.0 * near.T @ (near * share[short > 0, None])
+        change, size = np.linalg.solve(curvature, gradient), 1.0
+        while size > 1e-10 and loss(w - size * change) > loss(w) - 1e-4 * size * (gradient @ change):
+            size /= 2
+        w = w - size * change
+    return w / std, max_iter, False
+
+
+def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, solver: str) -> dict:
+    # Rows arrive in whatever order the shuffle delivers; sorting them makes
+    # the floating-point sums, and so the weights, identical on every run.
+    order = np.lexsort((*x.T[::-1], y))
+    x, y, weight = x[order], y[order], weight[order]
+    if solver == "sgd":
+        w, steps = sgd_weights(x, y, weight)
+        converged = steps < SGD_ITERATIONS
+    else:
+        w, steps, converged = linear_svc_weights(x, y, weight)
+    return {"n_train": int(weight.sum()), "steps": int(steps), "weights": w.tolist(), "converged": converged}
+
+
+def _arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.array(pdf["features"].tolist(), dtype=float), pdf["label"].to_numpy(float), pdf["weight"].to_numpy(float)
+
+
+def _fit_groups(training: DataFrame, keys: list[str], also: list[str], solver: str, fit) -> DataFrame:
+    if solver not in ("sgd", "linear_svc"):
+        raise ValueError("solver must be 'sgd' or 'linear_svc'")
+    collapsed = training.groupBy(*keys, *also, "label", "features").agg(F.sum("weight").alias("weight"))
+    schema = training.select(*keys, *also).schema.add("n_train", "long").add("steps", "integer")
+    schema = schema.add("weights", ArrayType(DoubleType())).add("converged", "boolean")
+    # One small row per model, used by scoring and by the summary: fit once.
+    return materialized(collapsed.groupBy(*keys).applyInPandas(fit, schema), "models")
 
 
 def fit_models(training: DataFrame, keys: list[str], solver: str = "sgd") -> DataFrame:
     """Fit one linear SVM per group of ``keys``.
 
     ``training`` holds keys, label (0/1), features (array<double>) and weight
-    (multiplicity). Returns keys, n_train, steps, weights.
+    (multiplicity). Returns keys, n_train, steps, weights, converged.
     """
-    if solver not in ("sgd", "linear_svc"):
-        raise ValueError("solver must be 'sgd' or 'linear_svc'")
-    collapsed = training.groupBy(*keys, "label", "features").agg(F.sum("weight").alias("weight"))
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in training.select(*keys).schema.fields)
-    schema = f"{key_schema}, n_train bigint, steps int, weights array<double>"
-    # One small row per model, used by scoring and by the summary: fit once.
-    return materialized(collapsed.groupBy(*keys).applyInPandas(_fitter(keys, solver), schema), "models")
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([{k: pdf[k].iloc[0] for k in keys} | _fit(*_arrays(pdf), solver)])
+
+    return _fit_groups(training, keys, [], solver, fit)
+
+
+def fit_expanding_models(examples: DataFrame, keys: list[str], solver: str = "sgd") -> DataFrame:
+    """For each group of ``keys`` and each of its folds, a model of the examples in all higher folds.
+
+    Higher folds are older. ``examples`` has the columns of ``fit_models`` and ``fold``; an example is sent
+    to its group once, however many models it trains. The highest fold has no model.
+    """
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        (x, y, weight), fold = _arrays(pdf), pdf["fold"].to_numpy()
+        names = {k: pdf[k].iloc[0] for k in keys}
+        rows = []
+        for one in np.unique(fold)[:-1]:
+            older = fold > one
+            rows.append(names | {"fold": one} | _fit(x[older], y[older], weight[older], solver))
+        return pd.DataFrame(rows, columns=[*keys, "fold", "n_train", "steps", "weights", "converged"])
+
+    return _fit_groups(examples, keys, ["fold"], solver, fit)

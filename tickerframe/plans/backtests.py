@@ -75,9 +75,9 @@ def svm_backtest_next_day(spark: SparkSession, folder: str) -> DataFrame:
     return ops.next_day_backtest(*_tables(spark, folder))
 
 
-def walk_forward_backtest(spark: SparkSession, folder: str, folds: int = 4) -> DataFrame:
-    """Each svm study retrained at successive 30-day cutoffs, out-of-sample results stitched."""
-    return ops.walk_forward(*_tables(spark, folder), folds=folds)
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each svm study retrained every 30 days of its history, out-of-sample results stitched."""
+    return ops.walk_forward(*_tables(spark, folder))
 
 
 def target_sweep_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,9 +85,13 @@ def target_sweep_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return ops.target_sweep_backtest(t.quote_lines, t.ticker_lists)
 
 
-def svm_backtest_job(spark: SparkSession, folder: str, dir: str = "store", tickers: list[str] | None = None) -> DataFrame:
-    """The backtest entry point; by default the store and the first svm study's tickers."""
+def svm_backtest_job(spark: SparkSession, folder: str, dir: str = "store", tickers: list[str] | None = None,
+                     work_dir: str | None = None) -> DataFrame:
+    """The backtest entry point; by default the store and the first svm study's tickers.
+
+    Logs each holdout day's decision and profit (``decisions``) and the result with its AUC (``result``).
+    """
     t = load_tables(spark, folder)
     if tickers is None:
         tickers = first_study_tickers(t.studies, "svm")
-    return jobs.svm_backtest_job_frame(t.quote_lines, dir, tickers, new_work_folder(spark, "decisions"))
+    return jobs.run_svm_backtest(t.quote_lines, dir, tickers, work_dir or new_work_folder(spark, "backtest"))

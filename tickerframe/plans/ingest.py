@@ -37,8 +37,8 @@ def ingest_new_runs(spark: SparkSession, folder: str, since: str = DEFAULT_SINCE
 
 
 def ingest_run(spark: SparkSession, folder: str, dir: str | None = None, list_name: str | None = None,
-               start: str | None = None, end: str | None = None) -> DataFrame:
-    """One landing folder, a list and a range in; 8-field quotes per ticker out.
+               start: str | None = None, end: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """One landing folder, a list and a range in; 8-field quotes per ticker out, also as files.
 
     Without arguments it replays the latest fetch run with usable bounds.
     """
@@ -47,13 +47,14 @@ def ingest_run(spark: SparkSession, folder: str, dir: str | None = None, list_na
         run = latest_usable_run(t.fetch_runs)
         dir, list_name = dir or run["out_dir"], list_name or run["list_name"]
         start, end = start or run["start_text"], end or run["end_text"]
-    return jobs.ingest_run_frame(t.quote_lines, t.ticker_lists, dir, list_name, start or DEFAULT_START,
-                                 end or DEFAULT_END)
+    return jobs.run_ingest_run(t.quote_lines, t.ticker_lists, dir, list_name,
+                               work_dir or new_work_folder(spark, "ingest-run"), start or DEFAULT_START, end or DEFAULT_END)
 
 
-def quote_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+def quote_history_merge(spark: SparkSession, folder: str, history_dir: str | None = None) -> DataFrame:
+    """Merge the best quote of each ticker and day into a history table, and read it back."""
     t = load_tables(spark, folder)
-    return ops.quote_history_merge(t.quote_lines, t.fetch_runs)
+    return jobs.run_history_merge(t.quote_lines, t.fetch_runs, history_dir or new_work_folder(spark, "history"))
 
 
 def history_gaps(spark: SparkSession, folder: str, max_days: int = 4) -> DataFrame:

@@ -8,7 +8,6 @@ be run again and ends with the same output, never applying anything twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,16 +17,18 @@ from tickerframe.operators.backtest import backtest, folder_series, svm_requests
 from tickerframe.operators.correlation import correlate_pairs, study_pairs
 from tickerframe.operators.ingest import (
     STORE_COLUMNS,
+    best_per_date,
     first_per_date,
-    latest_files,
+    history_candidates,
     missing_tickers,
     rebuild_store,
     rebuild_store_lines,
-    store_tickers,
+    store_sources,
     stored_first_per_date,
     with_stored_sign_change,
 )
-from tickerframe.sources.quote_files import parse_quote_lines, quarantine_bad_lines, under
+from tickerframe.session import materialized, read_if_present
+from tickerframe.sources.quote_files import parse_quote_lines, parse_with_line, quarantine_bad_lines, under
 
 _PRICES = ["open", "high", "low", "close", "volume", "adj_close"]
 
@@ -56,11 +57,10 @@ def svm_backtest_job_frame(quote_lines: DataFrame, folder: str, tickers: list[st
     ``missing_change``; otherwise the study rules apply.
     """
     spark = quote_lines.sparkSession
-    series = folder_series(quote_lines, folder)
     requested = spark.createDataFrame([(t,) for t in dict.fromkeys(tickers)] or [("",)], "ticker string")
+    series = materialized(folder_series(quote_lines, folder).join(requested, "ticker", "left_semi"), "changes")
     lacking = (
         series.where(F.col("change").isNull())
-        .join(requested, "ticker", "left_semi")
         .select(F.lit(0).cast("bigint").alias("study_id"))
         .distinct()
         .withColumn("missing_change", F.lit(True))
@@ -75,6 +75,13 @@ def svm_backtest_job_frame(quote_lines: DataFrame, folder: str, tickers: list[st
     return flagged
 
 
+def run_svm_backtest(quote_lines: DataFrame, folder: str, tickers: list[str], out_dir: str) -> DataFrame:
+    """Backtest ``tickers`` and log it: ``decisions/`` has each holdout day, ``result/`` the summary with its AUC."""
+    result = svm_backtest_job_frame(quote_lines, folder, tickers, f"{out_dir}/decisions")
+    result.write.mode("overwrite").parquet(f"{out_dir}/result")
+    return quote_lines.sparkSession.read.schema(result.schema).parquet(f"{out_dir}/result")
+
+
 def ingest_run_frame(quote_lines: DataFrame, ticker_lists: DataFrame, folder: str, list_name: str,
                      start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """8-field quotes per listed ticker from one landing folder, within [start, end], with changes.
@@ -89,10 +96,56 @@ def ingest_run_frame(quote_lines: DataFrame, ticker_lists: DataFrame, folder: st
         F.concat(F.lit(base + "/"), F.col("symbol")).alias("file_path")
     ).distinct()
     rows = (
-        parse_quote_lines(quote_lines.where(under(base)).join(wanted, "file_path", "left_semi"))
+        parse_with_line(quote_lines.where(under(base)).join(wanted, "file_path", "left_semi"))
         .where(F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
     )
-    return with_stored_sign_change(first_per_date(rows, _PRICES)).select(*STORE_COLUMNS[:-1])
+    return with_stored_sign_change(first_per_date(rows, [*_PRICES, "line"])).select(*STORE_COLUMNS[:-1], "line")
+
+
+def run_ingest_run(quote_lines: DataFrame, ticker_lists: DataFrame, folder: str, list_name: str, out_dir: str,
+                   start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Write the quotes of ``ingest_run_frame`` and return them.
+
+    Under ``out_dir``, ``files/`` gets one 8-field file per ticker that landed, replacing only that ticker's
+    earlier one, and ``missing/`` the lines of the list (line_no, symbol) that landed no file.
+    """
+    rows = materialized(ingest_run_frame(quote_lines, ticker_lists, folder, list_name, start, end), "run-quotes")
+    landed = quote_lines.where(under(folder)).select("file_path").distinct()
+    path = F.concat(F.lit(folder.rstrip("/") + "/"), F.col("symbol")).alias("file_path")
+    asked = ticker_lists.where((F.col("list_name") == list_name) & (F.btrim("symbol", F.lit(" \t\r\n")) != ""))
+    asked = asked.select("line_no", "symbol", path).join(landed.withColumn("found", F.lit(True)), "file_path", "left")
+    tickers = asked.where("found").select(F.substring_index("file_path", "/", -1).alias("ticker")).distinct()
+    write_ticker_files(render_ticker_files(rows, tickers), f"{out_dir}/files")
+    asked.where("found IS NULL").select("line_no", "symbol").write.mode("overwrite").parquet(f"{out_dir}/missing")
+    return rows.drop("line")
+
+
+def write_quarantine(quote_lines: DataFrame, path: str) -> DataFrame:
+    """Write every line that fails to parse to the table at ``path``, and read the table back.
+
+    The table is partitioned by folder and symbol; files that are not among ``quote_lines`` keep their lines.
+    """
+    bad = quarantine_bad_lines(quote_lines)
+    folder = F.regexp_extract("file_path", "^(.*)/[^/]*$", 1)
+    overwrite_partitions(bad.withColumns({"folder": folder, "symbol": F.col("ticker")}), path, "folder", "symbol")
+    schema = bad.schema.add("folder", "string").add("symbol", "string")
+    return quote_lines.sparkSession.read.schema(schema).parquet(path).select(*bad.columns)
+
+
+def run_history_merge(quote_lines: DataFrame, fetch_runs: DataFrame, history_dir: str) -> DataFrame:
+    """Merge the best quote of each ticker and day into the history table at ``history_dir``, and read it back.
+
+    Days that the table has and these files lack stay; where both have a day, the later run wins, and a
+    rerun changes nothing. The merged rows are complete elsewhere before any partition is replaced.
+    """
+    spark = quote_lines.sparkSession
+    new = history_candidates(quote_lines, fetch_runs)
+    known = read_if_present(spark, history_dir)
+    if known is not None:
+        new = new.unionByName(spark.read.schema(new.schema).parquet(history_dir).join(new.select("ticker").distinct(), "ticker", "left_semi"))
+    merged = materialized(best_per_date(new), "merged-history")
+    overwrite_partitions(merged, history_dir, "ticker")
+    return spark.read.schema(merged.schema).parquet(history_dir).select("ticker", "date", *_PRICES, "run_id")
 
 
 def store_series(store: DataFrame) -> DataFrame:
@@ -119,7 +172,8 @@ def render_ticker_files(store_lines: DataFrame, tickers: DataFrame) -> DataFrame
 
 def write_ticker_files_frame(quote_lines: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """The rebuilt store rendered as per-ticker stored-file lines."""
-    return render_ticker_files(rebuild_store_lines(quote_lines, fetch_runs), store_tickers(quote_lines, fetch_runs))
+    sources = store_sources(quote_lines, fetch_runs)
+    return render_ticker_files(rebuild_store_lines(quote_lines, sources), sources.select("ticker").distinct())
 
 
 def write_ticker_files(files: DataFrame, out_dir: str) -> None:
@@ -174,26 +228,22 @@ def run_ingest(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFram
     nothing. Returns the store as read back.
     """
     applied_path = f"{out_dir}/applied_runs"
-    done = _read_or_none(spark, applied_path)
-    chosen = latest_files(quote_lines, fetch_runs, since)
-    if done is None:
-        fresh = chosen
-        tickers = store_tickers(quote_lines, fetch_runs, since)
-    else:
-        fresh = chosen.join(done.select("run_id", "file_path"), ["run_id", "file_path"], "left_anti")
-        tickers = fresh.select("ticker")
+    done = read_if_present(spark, applied_path)
+    sources = store_sources(quote_lines, fetch_runs, since)
+    fresh = sources.where("run_id IS NOT NULL")
+    if done is not None:
+        fresh = fresh.join(done.select("run_id", "file_path"), ["run_id", "file_path"], "left_anti")
+        sources = sources.join(fresh.select("ticker"), "ticker", "left_semi")
+    tickers = sources.select("ticker").distinct()
     # The rebuilt rows feed the Parquet store and the CSV files: computed once.
-    lines = rebuild_store_lines(quote_lines, fetch_runs, since).join(tickers, "ticker", "left_semi").persist()
+    lines = materialized(rebuild_store_lines(quote_lines, sources), "rebuilt-lines")
 
     overwrite_tickers(lines.select(*STORE_COLUMNS), tickers, f"{out_dir}/quotes")
     write_ticker_files(render_ticker_files(lines, tickers), f"{out_dir}/files")
-    bad = quarantine_bad_lines(quote_lines)
-    folder, ticker = F.expr("regexp_extract(file_path, '^(.*)/[^/]*$', 1)"), F.substring_index("file_path", "/", -1)
-    overwrite_partitions(bad.withColumns({"folder": folder, "symbol": ticker}), f"{out_dir}/quarantine", "folder", "symbol")
+    write_quarantine(quote_lines, f"{out_dir}/quarantine")
     missing_tickers(fetch_runs, ticker_lists, quote_lines).write.mode("overwrite").parquet(f"{out_dir}/missing")
-    record = fresh.select("run_id", "ticker", "file_path", F.current_timestamp().alias("applied_at"))
+    record = materialized(fresh, "applied").select("run_id", "ticker", "file_path", F.current_timestamp().alias("applied_at"))
     overwrite_partitions(record, applied_path, "run_id", "ticker")
-    lines.unpersist()
     return read_store(spark, f"{out_dir}/quotes")
 
 
@@ -246,24 +296,16 @@ def run_upsert(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFram
     after a stop ends with the same store.
     """
     quotes_dir = f"{store_dir}/quotes"
-    if _read_or_none(spark, quotes_dir) is None:
+    if read_if_present(spark, quotes_dir) is None:
         current = stored_first_per_date(quote_lines)
         overwrite_tickers(current, current.select("ticker").distinct(), quotes_dir)
-    affected = latest_files(quote_lines, fetch_runs, since).select("ticker")
-    rows = rebuild_store(quote_lines, fetch_runs, since).join(affected, "ticker", "left_semi")
+    sources = store_sources(quote_lines, fetch_runs, since).where("run_id IS NOT NULL")
+    affected = sources.select("ticker")
+    rows = rebuild_store_lines(quote_lines, sources).select(*STORE_COLUMNS)
     overwrite_tickers(rows, affected, quotes_dir)
     return read_store(spark, quotes_dir)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def refresh_and_backtest_frame(store: DataFrame, studies: DataFrame) -> DataFrame:
     """Backtest every svm study on a (rebuilt) store's changes."""
     return backtest(svm_requests(studies), store_series(store), ["study_id"])
@@ -288,10 +330,10 @@ def run_refresh_and_backtest(spark: SparkSession, quote_lines: DataFrame, fetch_
     landed = quote_lines.select("file_path", "landed_at").distinct().select(F.xxhash64("file_path", "landed_at").alias("h"))
     known = landed.union(fetch_runs.select(F.xxhash64(*sorted(fetch_runs.columns)))).agg(F.bit_xor("h"), F.count("h")).first()
     work = f"{work_dir}/input-{known[0] or 0}-{known[1]}"
-    if _read_or_none(spark, f"{work}/store_done") is None:
+    if read_if_present(spark, f"{work}/store_done") is None:
         rebuild_store(quote_lines, fetch_runs).write.mode("overwrite").parquet(f"{work}/store")
         spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(f"{work}/store_done")
-    finished = _read_or_none(spark, f"{work}/results")
+    finished = read_if_present(spark, f"{work}/results")
     todo = studies if finished is None else studies.join(finished.select("study_id"), "study_id", "left_anti")
     refresh_and_backtest_frame(spark.read.parquet(f"{work}/store"), todo).write.mode("append").parquet(f"{work}/results")
     return spark.read.parquet(f"{work}/results")

@@ -13,6 +13,8 @@ from tickerframe.operators import correlation as corr_ops
 from tickerframe.operators import ingest as ingest_ops
 from tickerframe.operators import series as series_ops
 from tickerframe.plans.defaults import first_list_name, first_study_tickers
+from tickerframe.plans.jobs import write_quarantine
+from tickerframe.session import new_work_folder
 from tickerframe.sources import quote_files
 from tickerframe.sources.tables import load_tables, read_table
 
@@ -39,9 +41,9 @@ def parse_quote_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quote_files.parse_quote_lines(_lines(spark, folder))
 
 
-def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct non-header line that fails to parse, with its first reason."""
-    return quote_files.quarantine_bad_lines(_lines(spark, folder))
+def quarantine_bad_lines(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Write every distinct non-header line that fails to parse, with its first reason, to a side table; read it back."""
+    return write_quarantine(_lines(spark, folder), quarantine_dir or new_work_folder(spark, "quarantine"))
 
 
 def close_by_date(spark: SparkSession, folder: str) -> DataFrame:

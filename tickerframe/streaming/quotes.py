@@ -5,13 +5,10 @@ its progress in a checkpoint folder, so a stopped job restarts where it left
 off, and every write it makes is idempotent, so a micro-batch replayed after a
 failure never duplicates anything.
 
-* ``start_quote_ingest``: the per-ticker store, rebuilt incrementally. Each
-  micro-batch is parsed once and records its valid landed and stored lines
-  (partitioned by ticker), its files with their runs and its bad lines, each
-  under a folder of its own batch id, then
-  recomputes only the tickers the batch touched: the file of the latest run
+* ``start_quote_ingest``: the per-ticker store, merged batch by batch. The file of the latest run
   (started_at, then run_id) wins, so a late file never replaces a newer run's
-  data, and the result does not depend on arrival order or repeated deliveries.
+  data, and the result does not depend on arrival order or repeated deliveries. Only the winning
+  file's quotes are kept, one per date, so repeated and superseded deliveries take no space.
 * ``start_latest_quotes``: a board of each ticker's latest landed quote, kept as
   streaming aggregation state (one row per ticker).
 * ``start_bad_line_quarantine``: every line that is neither a header nor a valid
@@ -33,33 +30,24 @@ from tickerframe.operators.ingest import (
     run_bounds,
     with_stored_sign_change,
 )
-from tickerframe.sources.quote_files import STORE, parse_quote_lines, parse_with_line, under
+from tickerframe.session import read_if_present
+from tickerframe.sources.quote_files import STORE, parse_quote_lines
 
 _PRICES = ["open", "high", "low", "close", "volume", "adj_close"]
-_QUOTE = ["date", *_PRICES, "change"]
 
 STORE_SCHEMA = (
-    "date date, open decimal(18,4), high decimal(18,4), low decimal(18,4), close decimal(18,4), "
-    "volume double, adj_close decimal(18,4), change decimal(18,4), source string, ticker string"
-)
-_LINE_SCHEMA = (
-    "file_path string, line_no int, date date, open decimal(18,4), high decimal(18,4), low decimal(18,4), "
-    "close decimal(18,4), volume double, adj_close decimal(18,4), change decimal(18,4), line string, "
-    "kind string, batch bigint, ticker string"
-)
-_FILE_SCHEMA = (
-    "file_path string, run_id bigint, started_at timestamp, start_date date, end_date date, batch bigint, ticker string"
+    "date date, line_no int, source string, open decimal(18,4), high decimal(18,4), low decimal(18,4), "
+    "close decimal(18,4), volume double, adj_close decimal(18,4), stored_change decimal(18,4), "
+    "started_at timestamp, run_id bigint, change decimal(18,4), ticker string"
 )
 
 
 def read_quote_line_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Quote lines as a stream of the Parquet files matching ``glob`` in ``source_dir``."""
+                           max_files_per_trigger: int = 1000) -> DataFrame:
+    """Quote lines as a stream of the Parquet files matching ``glob`` in ``source_dir``, a bounded number at a time."""
     schema = "file_path string, landed_at timestamp, line_no int, value string"
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
 
 
 def _overwrite_by(df: DataFrame, path: str, by: list[str]) -> None:
@@ -79,51 +67,44 @@ class _IngestBatch:
         self.work = work_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is parsed once; every step below reads the parsed rows.
-        parsed = parse_with_line(batch).persist()
-        try:
-            self._apply(batch, parsed, batch_id)
-        finally:
-            parsed.unpersist()
-
-    def _apply(self, batch: DataFrame, parsed: DataFrame, batch_id: int) -> None:
+        """Merge the batch into ``store/``.
+
+        The new rows of all touched tickers are complete in ``merged/`` before any of the store is replaced.
+        A batch replayed after that point only replaces again, so nothing that a stop cut short is lost.
+        """
+        spark, work = batch.sparkSession, self.work
+        done = read_if_present(spark, f"{work}/merged_batch")
+        if done is None or done.first()[0] != batch_id:
+            _overwrite_by(bad_lines(batch).withColumn("batch", F.lit(batch_id).cast("bigint")), f"{work}/quarantine", ["batch"])
+            self._merged(batch).write.mode("overwrite").parquet(f"{work}/merged")
+            spark.range(batch_id, batch_id + 1).write.mode("overwrite").parquet(f"{work}/merged_batch")
+        merged = spark.read.schema(STORE_SCHEMA).parquet(f"{work}/merged")
+        _overwrite_by(merged.repartition("ticker"), f"{work}/store", ["ticker"])
+
+    def _merged(self, batch: DataFrame) -> DataFrame:
+        """The store's new rows for every ticker in the batch; one without quotes has a row without a date."""
         spark = batch.sparkSession
-        work, tag = self.work, F.lit(batch_id).cast("bigint").alias("batch")
-        files = file_runs(
-            batch.select("file_path").distinct().withColumn("ticker", L.ticker_of(F.col("file_path"))), self.runs
-        ).select("file_path", "run_id", "started_at", "start_date", "end_date", tag, "ticker")
-        cols = ["file_path", "line_no", *_QUOTE, "line", "kind", tag, "ticker"]
-        landed = parsed.join(files.select("file_path"), "file_path", "left_semi").withColumn("kind", F.lit("landed"))
-        stored = parsed.where(under(STORE)).withColumn("kind", F.lit("stored"))
-        lines = landed.unionByName(stored).select(*cols).repartition("ticker")
-        _overwrite_by(lines, f"{work}/lines", ["batch", "ticker"])
-        _overwrite_by(files, f"{work}/files", ["batch"])
-        _overwrite_by(bad_lines(batch).select("*", tag), f"{work}/quarantine", ["batch"])
-
-        affected = parsed.select("ticker").union(files.select("ticker")).distinct()
-        all_files = spark.read.schema(_FILE_SCHEMA).parquet(f"{work}/files").join(affected, "ticker", "left_semi")
-        best = all_files.groupBy("ticker").agg(
-            F.max(F.struct("started_at", "run_id", "file_path", "start_date", "end_date")).alias("b")
-        )
-        chosen = best.select(
-            "ticker", F.col("b.file_path").alias("file_path"),
-            F.col("b.start_date").alias("start_date"), F.col("b.end_date").alias("end_date"),
-        )
-        known = spark.read.schema(_LINE_SCHEMA).parquet(f"{work}/lines").join(affected, "ticker", "left_semi")
-        landed_all = (
-            known.where(F.col("kind") == "landed")
-            .join(chosen, ["ticker", "file_path"])
-            .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
-        )
-        fresh = with_stored_sign_change(first_per_date(landed_all, _PRICES))
-        stored_all = known.where(F.col("kind") == "stored").join(chosen.select("ticker"), "ticker", "left_anti")
-        kept = first_per_date(stored_all, [*_PRICES, "change"])
-        out = [*STORE_COLUMNS[:-1], F.col("file_path").alias("source")]
-        rows = fresh.select(*out).unionByName(kept.select(*out))
-        empty = affected.join(rows.select("ticker").distinct(), "ticker", "left_anti").select(
-            "ticker", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "ticker"]
+        files = batch.select(F.col("file_path").alias("source")).distinct().withColumn("ticker", L.ticker_of(F.col("source")))
+        runs = file_runs(files.withColumnRenamed("source", "file_path"), self.runs).withColumnRenamed("file_path", "source")
+        of_run = ["started_at", "run_id", "start_date", "end_date"]
+        stored = files.where(F.col("source").startswith(f"{STORE}/")).select(
+            "source", "ticker", *[F.lit(None).cast(runs.schema[c].dataType).alias(c) for c in of_run]
         )
-        _overwrite_by(rows.unionByName(empty).repartition("ticker"), f"{work}/store", ["ticker"])
+        arrived = runs.select("source", "ticker", *of_run).unionByName(stored)
+        quotes = parse_quote_lines(batch).drop("ticker").withColumnRenamed("change", "stored_change")
+        in_range = F.col("run_id").isNull() | F.col("date").between(F.col("start_date"), F.col("end_date"))
+        columns = [c.split()[0] for c in STORE_SCHEMA.split(", ") if c.split()[0] != "change"]
+        rows = arrived.join(quotes, (F.col("source") == F.col("file_path")) & in_range, "left").select(*columns)
+        if read_if_present(spark, f"{self.work}/store") is not None:
+            known = spark.read.schema(STORE_SCHEMA).parquet(f"{self.work}/store").select(*columns)
+            rows = rows.unionByName(known.join(arrived.select("ticker"), "ticker", "left_semi"))
+        # Stored files have no run, and nulls are the least: any landed file beats them.
+        best = rows.groupBy("ticker").agg(F.max(F.struct("started_at", "run_id", F.when(F.col("run_id").isNotNull(), F.col("source")))).alias("best"))
+        mine = F.struct("started_at", "run_id", F.when(F.col("run_id").isNotNull(), F.col("source")))
+        winning = rows.join(best, "ticker").where(mine.eqNullSafe(F.col("best"))).withColumnRenamed("source", "file_path")
+        one = with_stored_sign_change(first_per_date(winning, [*_PRICES, "stored_change", "started_at", "run_id"]))
+        change = F.when(F.col("run_id").isNotNull(), F.col("change")).otherwise(F.col("stored_change")).alias("change")
+        return one.withColumnRenamed("file_path", "source").select(*columns[:-1], change, "ticker")
 
 
 def start_quote_ingest(lines: DataFrame, fetch_runs: DataFrame, work_dir: str, checkpoint_dir: str,
