@@ -127,9 +127,9 @@ def write_quarantine(quote_lines: DataFrame, path: str) -> DataFrame:
     """
     bad = quarantine_bad_lines(quote_lines)
     folder = F.regexp_extract("file_path", "^(.*)/[^/]*$", 1)
-    overwrite_partitions(bad.withColumns({"folder": folder, "symbol": F.col("ticker")}), path, "folder", "symbol")
-    schema = bad.schema.add("folder", "string").add("symbol", "string")
-    return quote_lines.sparkSession.read.schema(schema).parquet(path).select(*bad.columns)
+    placed = bad.withColumns({"folder": folder, "symbol": F.col("ticker")})
+    overwrite_partitions(placed, path, "folder", "symbol")
+    return quote_lines.sparkSession.read.schema(placed.schema).parquet(path).select(*bad.columns)
 
 
 def run_history_merge(quote_lines: DataFrame, fetch_runs: DataFrame, history_dir: str) -> DataFrame:
