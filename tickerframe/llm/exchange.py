@@ -93,6 +93,21 @@ def shared_hashes(packed: DataFrame) -> DataFrame:
     return packed.groupBy("bucket").applyInArrow(_answer, PACKED)
 
 
+def _held_before(table: pa.Table) -> pa.Table:
+    table = table.sort_by("part")
+    packed = [np.frombuffer(x.as_py(), np.uint64) for x in table["hashes"]]
+    keep = np.ones(sum(map(len, packed)), bool)
+    keep[np.unique(np.concatenate(packed) & VALUES, return_index=True)[1]] = False
+    ends = np.cumsum([len(x) for x in packed])
+    kept = [x[keep[end - len(x) : end]].tobytes() for x, end in zip(packed, ends)]
+    return table.set_column(3, "hashes", pa.array(kept, pa.binary())).filter(pa.array([len(x) > 0 for x in kept], pa.bool_()))
+
+
+def hashes_held_before(packed: DataFrame) -> DataFrame:
+    """Answer packed rows of width 8: for each part and bucket, the hashes that a part of lower number has too."""
+    return packed.groupBy("bucket").applyInArrow(_held_before, PACKED)
+
+
 def found(answers: pa.Table, hashes: np.ndarray, buckets: int, width: int) -> np.ndarray:
     """Which of a part's hashes its answers name."""
     named = [

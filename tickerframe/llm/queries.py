@@ -70,7 +70,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one up to two edits."""
+    """Each document without the lines that repeat an earlier one up to a twentieth of their bytes."""
     return lines.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
 
 
