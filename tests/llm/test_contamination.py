@@ -53,3 +53,14 @@ def test_rows(spark):
     none = bench.where("false")
     assert find_benchmark_passages(frame, none).collect() == [] and drop_contaminated(frame, none).count() == len(rows)
     assert find_benchmark_passages(frame.where("false"), bench).collect() == []
+
+
+def test_drops_texts_with_a_long_part_of_an_item(spark):
+    """A benchmark item made up for the test, of which some lines are missing."""
+    rng = random.Random(3)
+    lines = [" ".join("".join(rng.choices("aeiounrst", k=6)) for _ in range(9)) for _ in range(5)]
+    bench = spark.createDataFrame([(1, "\n".join(lines))], "item_id int, text string")
+    rows = [(1, "\n".join(lines[:2])), (2, "before " + lines[3] + " after"), (3, "before " + lines[4][:30] + " after"), (4, lines[2].replace(lines[2][20], "#", 1))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in drop_contaminated(frame, bench).collect()] == [3]
+    assert find_benchmark_passages(frame, bench).collect() == []

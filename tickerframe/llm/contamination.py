@@ -23,6 +23,8 @@ from tickerframe.llm.wordhash import BYTE_VALUES, INVERSE, SPACES, powers, prefi
 FILTER_BITS = 22
 #: Benchmark text that one pass over the corpus carries to its tasks.
 BLOCK_BYTES = 16 << 20
+#: Length and spacing of the pieces by which a part of an item is found.
+PIECE, STEP = 48, 12
 
 
 def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +46,7 @@ def gram_hashes(data: np.ndarray, q: int) -> np.ndarray:
 
 @dataclass
 class PassageIndex:
-    """Benchmark items, their edit budgets, and where each of their q-grams occurs."""
+    """Benchmark items, or also their pieces, with their edit budgets, and where each of their q-grams occurs."""
 
     items: list[np.ndarray]
     budgets: np.ndarray
@@ -57,9 +59,11 @@ class PassageIndex:
     q: int
 
     @classmethod
-    def of(cls, texts: list[str], max_error: float, q: int) -> PassageIndex:
+    def of(cls, texts: list[str], max_error: float, q: int, pieces: bool = False) -> PassageIndex:
         data, bounds = normalised(pa.array(texts, pa.large_string()))
         items = [data[a:b] for a, b in zip(bounds, bounds[1:])]
+        if pieces:
+            items += [x[at : at + PIECE] for x in items for at in range(0, len(x) - PIECE + 1, STEP) if len(x) > PIECE]
         sizes = np.array([len(x) for x in items], int)
         budgets = np.minimum((sizes * max_error).astype(int), sizes // q - 1)
         hashes = [gram_hashes(x, q) for x in items]
@@ -122,13 +126,13 @@ def aligned(item: np.ndarray, data: np.ndarray, low: np.ndarray, high: np.ndarra
     return cost.min(axis=1), np.clip(start + best + len(item), low, high)
 
 
-def _indexes(benchmark: DataFrame, max_error: float, q: int) -> Iterator[tuple[list, PassageIndex]]:
-    """The benchmark in blocks of bounded size."""
+def _indexes(benchmark: DataFrame, max_error: float, q: int, pieces: bool = False) -> Iterator[tuple[list, PassageIndex]]:
+    """The benchmark in blocks of bounded size; the pieces of an item are several times as long as the item."""
     rows = benchmark.where("text is not null").select("item_id", "text").distinct()
-    blocks = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
+    blocks = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * (1 + pieces * PIECE // STEP) // BLOCK_BYTES) + 1
     for block in range(blocks):
         found = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield [r.item_id for r in found], PassageIndex.of([r.text for r in found], max_error, q)
+        yield [r.item_id for r in found], PassageIndex.of([r.text for r in found], max_error, q, pieces)
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, max_error: float = 0.05, q: int = 12) -> DataFrame:
@@ -158,8 +162,13 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, max_erro
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, max_error: float = 0.05, q: int = 12) -> DataFrame:
-    """The documents, columns unchanged, that hold no benchmark passage as ``find_benchmark_passages`` defines it."""
-    for _, index in _indexes(benchmark, max_error, q):
+    """The documents, columns unchanged, that hold neither a benchmark item nor a long part of one.
+
+    Items count as in ``find_benchmark_passages``. A part is long if it has ``PIECE + STEP`` characters: it then holds
+    one of the item's overlapping pieces, which are found with edit budgets of their own. So what is left of an
+    item of which some lines were removed before is found as well.
+    """
+    for _, index in _indexes(benchmark, max_error, q, pieces=True):
 
         def clean(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
             for part in (part for batch in batches for part in slices(batch)):
