@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe.llm import bpe, chat, contamination, idfiles, jaccard, language, lines, quality, repeats, topk
+from tickerframe.llm import bpe, chat, contamination, idfiles, infill, jaccard, language, lines, minhash, quality, repeats, topk
 from tickerframe.session import new_work_folder
 
 
@@ -77,3 +77,16 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to nine tenths."""
     return jaccard.link_similar_documents(table(spark, folder, "documents"), percent=90, shingle_words=3)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word shingles agree to four fifths, and the one of each to keep."""
+    return minhash.group_near_copies(table(spark, folder, "documents"), percent=80, shingle_words=4)
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for infilling at line ends, with digests of the result and of the text restored from it."""
+    made = infill.fill_in_middle(table(spark, folder, "documents"), rate=100, spm_rate=50, seed=7)
+    return infill.restore_texts(made).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("text", 256).alias("restored_sha256")
+    )
