@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerframe.llm.components import linked_items
+from tickerframe.llm.components import connected_components, linked_items
 from tickerframe.llm.features import slices
 from tickerframe.llm.jaccard import closeness, shingle_sets
 from tickerframe.llm.wordhash import mix
@@ -113,9 +113,12 @@ def group_near_copies(documents: DataFrame, percent: int = 80, shingle_words: in
     sets = materialized(sets.agg(F.min(F.struct("doc_id", "text_id")).alias("first"), F.any_value("bands").alias("bands")), "distinct-sets")
     meeting = materialized(_meetings(sets).join(sets.select("set_id", "first"), "set_id"), "meetings")
 
+    groups = connected_components(meeting.select(F.col("set_id").alias("a"), F.explode("entries").alias("b")))
+
+    # Near copies are a share of the corpus, so that no side is worth sending to every task.
     wanted = meeting.select(F.col("set_id").alias("item"), "entries", F.col("first.doc_id").alias("own"), F.col("first.text_id").alias("text_id"))
-    found = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["own"]) & (texts["text_id"] == wanted["text_id"]))
-    linked = linked_items(_with_shingles(found, shingle_words), partial(closeness, percent), BLOCK_BYTES)
+    found = texts.join(wanted.hint("merge"), texts["doc_id"].eqNullSafe(wanted["own"]) & (texts["text_id"] == wanted["text_id"]))
+    linked = linked_items(_with_shingles(found, shingle_words), partial(closeness, percent), BLOCK_BYTES, groups)
 
     members = signed.drop("bands", "text_id").join(linked, F.col("set_id") == F.col("node"), "left")
     members = members.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("class"))
