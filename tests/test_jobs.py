@@ -40,7 +40,7 @@ def test_ingest_writes_the_rebuilt_store_and_a_rerun_changes_nothing(spark, scra
     assert spark_rows(spark.read.parquet(f"{out}/applied_runs").drop("applied_at")) == applied
     missing = [tuple(x) for x in spark.read.parquet(f"{out}/missing").collect()]
     assert sorted(missing) == [(1, 3, "MISSING"), (2, 2, "A+B"), (2, 3, "MISSING")]
-    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    bad = jobs.read_quarantine(spark, f"{out}/quarantine").collect()
     assert [(b["file_path"], b["line_no"], b["reason"]) for b in bad] == [("landing/run-1/A+B", 3, "blank")]
 
 

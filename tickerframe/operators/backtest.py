@@ -342,18 +342,27 @@ def align_features(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
     return _expand(feature_vectors(requests, changes, _STUDY)).select("study_id", "date", "features")
 
 
+def _target_dates(quote_lines: DataFrame, studies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each svm study's target, and the stored (ticker, date) rows with a change of all targets, repeats kept."""
+    targets = _targets(svm_requests(studies), _STUDY)
+    return targets, change_series(quote_lines).select("ticker", "date").join(targets.select("ticker").distinct(), "ticker", "left_semi")
+
+
 def holdout_cutoff(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
     """Per svm study whose target has rows: target, last_date, cutoff (last_date - 30 days)."""
-    return cutoffs(*_study_changes(quote_lines, studies), _STUDY)
+    targets, dates = _target_dates(quote_lines, studies)
+    last = dates.groupBy("ticker").agg(F.max("date").alias("last_date"))
+    cutoff = F.date_sub("last_date", HOLDOUT_DAYS).alias("cutoff")
+    return targets.join(last, "ticker").select("study_id", F.col("ticker").alias("target"), "last_date", cutoff)
 
 
 def split_by_date(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
     """Each target row of each svm study marked train (before the cutoff) or holdout."""
-    requests, changes = _study_changes(quote_lines, studies)
-    rows = _expand(target_rows(requests, changes, _STUDY))
-    cut = cutoffs(requests, changes, _STUDY).select("study_id", "cutoff")
-    side = F.when(F.col("date") < F.col("cutoff"), "train").otherwise("holdout")
-    return rows.join(cut, "study_id").select("study_id", "date", side.alias("side"))
+    targets, dates = _target_dates(quote_lines, studies)
+    counted = dates.groupBy("ticker", "date").agg(F.count("*").alias("weight"))
+    cutoff = F.date_sub(F.max("date").over(Window.partitionBy("ticker")), HOLDOUT_DAYS)
+    sides = counted.select("*", F.when(F.col("date") < cutoff, "train").otherwise("holdout").alias("side"))
+    return _expand(targets.join(sides, "ticker")).select("study_id", "date", "side")
 
 
 def training_set(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerframe.durable import finish_replacing, mark_of, overwrite_partitions, read_log, replace_partitions, set_mark
 from tickerframe.functions import lines as L
 from tickerframe.functions.dates import DEFAULT_END, DEFAULT_START, month_first_literal
 from tickerframe.operators.backtest import backtest, folder_series, svm_requests
@@ -27,10 +28,19 @@ from tickerframe.operators.ingest import (
     stored_first_per_date,
     with_stored_sign_change,
 )
-from tickerframe.session import materialized, read_if_present
+from tickerframe.session import materialized
 from tickerframe.sources.quote_files import parse_quote_lines, parse_with_line, quarantine_bad_lines, under
 
 _PRICES = ["open", "high", "low", "close", "volume", "adj_close"]
+_PRICE_TYPES = "open decimal(18,4), high decimal(18,4), low decimal(18,4), close decimal(18,4), volume double, adj_close decimal(18,4)"
+BAD_LINES = "file_path string, line_no int, ticker string, line string, reason string"
+DELIVERIES = "file_path string, landed_at timestamp"
+APPLIED = "run_id bigint, ticker string, file_path string, applied_at timestamp"
+HISTORY = f"ticker string, date date, tier int, started_at timestamp, run_id bigint, rank int, {_PRICE_TYPES}"
+RESULTS = (
+    "study_id bigint, status string, n_train bigint, n_test bigint, n_buys bigint, total_pnl double, auc double, "
+    "weights array<double>"
+)
 
 
 def _request(spark: SparkSession, tickers: list[str]) -> DataFrame:
@@ -121,31 +131,36 @@ def run_ingest_run(quote_lines: DataFrame, ticker_lists: DataFrame, folder: str,
 
 
 def write_quarantine(quote_lines: DataFrame, path: str) -> DataFrame:
-    """Write every line that fails to parse to the table at ``path``, and read the table back.
+    """Add every line that fails to parse to the table at ``path``, and read the table back.
 
-    The table is partitioned by folder and symbol; files that are not among ``quote_lines`` keep their lines.
+    Only deliveries of files that ``path`` hasn't seen are checked. Their lines are added before the deliveries are noted,
+    so a stop loses no line; one that it leads to be added again counts once, as in files delivered twice.
     """
-    bad = quarantine_bad_lines(quote_lines)
-    folder = F.regexp_extract("file_path", "^(.*)/[^/]*$", 1)
-    placed = bad.withColumns({"folder": folder, "symbol": F.col("ticker")})
-    overwrite_partitions(placed, path, "folder", "symbol")
-    return quote_lines.sparkSession.read.schema(placed.schema).parquet(path).select(*bad.columns)
+    spark = quote_lines.sparkSession
+    seen = read_log(spark, f"{path}/deliveries", DELIVERIES)
+    new = materialized(quote_lines.select("file_path", "landed_at").distinct().join(seen, ["file_path", "landed_at"], "left_anti"), "new-deliveries")
+    quarantine_bad_lines(quote_lines.join(new, ["file_path", "landed_at"], "left_semi")).write.mode("append").parquet(f"{path}/lines")
+    new.write.mode("append").parquet(f"{path}/deliveries")
+    return read_quarantine(spark, path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that ``write_quarantine`` collected at ``path``, each once."""
+    return read_log(spark, f"{path}/lines", BAD_LINES).distinct()
 
 
 def run_history_merge(quote_lines: DataFrame, fetch_runs: DataFrame, history_dir: str) -> DataFrame:
     """Merge the best quote of each ticker and day into the history table at ``history_dir``, and read it back.
 
     Days that the table has and these files lack stay; where both have a day, the later run wins, and a
-    rerun changes nothing. The merged rows are complete elsewhere before any partition is replaced.
+    rerun changes nothing. After a stop, the next call first ends what was being replaced.
     """
     spark = quote_lines.sparkSession
+    finish_replacing(spark, history_dir, HISTORY, "ticker")
     new = history_candidates(quote_lines, fetch_runs)
-    known = read_if_present(spark, history_dir)
-    if known is not None:
-        new = new.unionByName(spark.read.schema(new.schema).parquet(history_dir).join(new.select("ticker").distinct(), "ticker", "left_semi"))
-    merged = materialized(best_per_date(new), "merged-history")
-    overwrite_partitions(merged, history_dir, "ticker")
-    return spark.read.schema(merged.schema).parquet(history_dir).select("ticker", "date", *_PRICES, "run_id")
+    known = read_log(spark, history_dir, HISTORY).join(new.select("ticker").distinct(), "ticker", "left_semi")
+    replace_partitions(best_per_date(new.unionByName(known)), history_dir, "ticker")
+    return read_log(spark, history_dir, HISTORY).select("ticker", "date", *_PRICES, "run_id")
 
 
 def store_series(store: DataFrame) -> DataFrame:
@@ -219,20 +234,17 @@ def run_ingest(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFram
 
     Layout under ``out_dir``: ``quotes/`` (Parquet partitioned by ticker),
     ``files/`` (the per-ticker CSV text), ``quarantine/`` (every line of a landed
-    or stored file that fails to parse, partitioned by folder and symbol),
+    or stored file that fails to parse; see ``read_quarantine``),
     ``missing/`` (requested symbols that landed no file) and ``applied_runs/``,
-    written last as the commit record. Only tickers whose latest file is not
-    yet recorded are rewritten, each by a dynamic partition overwrite; every
-    write is idempotent, so a rerun after a stop redoes the interrupted steps
-    and ends with the same store, and a rerun after a finished ingest changes
-    nothing. Returns the store as read back.
+    the log of files whose rows are in the store, added to last. Only tickers whose latest
+    file is not in that log are rewritten, from the files alone, so a rerun after a stop at any
+    moment redoes the interrupted steps and ends with the same store, and a rerun after a finished
+    ingest changes nothing. Returns the store as read back.
     """
-    applied_path = f"{out_dir}/applied_runs"
-    done = read_if_present(spark, applied_path)
+    done = read_log(spark, f"{out_dir}/applied_runs", APPLIED)
     sources = store_sources(quote_lines, fetch_runs, since)
-    fresh = sources.where("run_id IS NOT NULL")
-    if done is not None:
-        fresh = fresh.join(done.select("run_id", "file_path"), ["run_id", "file_path"], "left_anti")
+    fresh = sources.where("run_id IS NOT NULL").join(done, ["run_id", "file_path"], "left_anti")
+    if mark_of(spark, f"{out_dir}/complete"):
         sources = sources.join(fresh.select("ticker"), "ticker", "left_semi")
     tickers = sources.select("ticker").distinct()
     # The rebuilt rows feed the Parquet store and the CSV files: computed once.
@@ -243,21 +255,11 @@ def run_ingest(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFram
     write_quarantine(quote_lines, f"{out_dir}/quarantine")
     missing_tickers(fetch_runs, ticker_lists, quote_lines).write.mode("overwrite").parquet(f"{out_dir}/missing")
     record = materialized(fresh, "applied").select("run_id", "ticker", "file_path", F.current_timestamp().alias("applied_at"))
-    overwrite_partitions(record, applied_path, "run_id", "ticker")
+    record.write.mode("append").parquet(f"{out_dir}/applied_runs")
+    set_mark(spark, f"{out_dir}/complete")
     return read_store(spark, f"{out_dir}/quotes")
 
 
-def overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
-    """Replace exactly the ``by`` partitions present in ``df``; others stay as they are."""
-    (
-        df.repartition(*by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
-
-
 def overwrite_tickers(rows: DataFrame, tickers: DataFrame, quotes_dir: str) -> None:
     """Replace the stored rows of every ticker in ``tickers`` with its rows in ``rows``.
 
@@ -289,16 +291,17 @@ def read_store(spark: SparkSession, quotes_dir: str) -> DataFrame:
 def run_upsert(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFrame, store_dir: str, since) -> DataFrame:
     """Apply only runs started after ``since`` to the store table under ``store_dir``.
 
-    On first use the table is seeded from the current stored files. Each
+    On first use the table is seeded from the current stored files, and marked once that is complete. Each
     ticker with a file in a newer run gets its partition replaced by that
     file's rows; all other partitions are untouched. The result for a ticker
     depends only on its latest file, so rerunning with the same ``since``
     after a stop ends with the same store.
     """
     quotes_dir = f"{store_dir}/quotes"
-    if read_if_present(spark, quotes_dir) is None:
+    if not mark_of(spark, f"{store_dir}/seeded"):
         current = stored_first_per_date(quote_lines)
         overwrite_tickers(current, current.select("ticker").distinct(), quotes_dir)
+        set_mark(spark, f"{store_dir}/seeded")
     sources = store_sources(quote_lines, fetch_runs, since).where("run_id IS NOT NULL")
     affected = sources.select("ticker")
     rows = rebuild_store_lines(quote_lines, sources).select(*STORE_COLUMNS)
@@ -319,21 +322,26 @@ def refresh_and_correlate_frame(store: DataFrame, studies: DataFrame) -> DataFra
     )
 
 
-def run_refresh_and_backtest(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFrame,
-                             studies: DataFrame, work_dir: str) -> DataFrame:
+def run_refresh_and_backtest(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFrame, studies: DataFrame,
+                             work_dir: str, batch_studies: int = 500) -> DataFrame:
     """Write the rebuilt store, then backtest every svm study on it, resumably.
 
     Store and results lie in a folder of ``work_dir`` named for the files and runs they
     come from. So a restart on the same input skips a finished store and refits only
-    studies without a result, and newly landed files lead to a new store and new results.
+    studies without a result, and newly landed files lead to a new store and new results. Results
+    are saved after every ``batch_studies`` studies or so: a stop costs the fits of one batch.
     """
     landed = quote_lines.select("file_path", "landed_at").distinct().select(F.xxhash64("file_path", "landed_at").alias("h"))
     known = landed.union(fetch_runs.select(F.xxhash64(*sorted(fetch_runs.columns)))).agg(F.bit_xor("h"), F.count("h")).first()
     work = f"{work_dir}/input-{known[0] or 0}-{known[1]}"
-    if read_if_present(spark, f"{work}/store_done") is None:
+    if not mark_of(spark, f"{work}/store_done"):
         rebuild_store(quote_lines, fetch_runs).write.mode("overwrite").parquet(f"{work}/store")
-        spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(f"{work}/store_done")
-    finished = read_if_present(spark, f"{work}/results")
-    todo = studies if finished is None else studies.join(finished.select("study_id"), "study_id", "left_anti")
-    refresh_and_backtest_frame(spark.read.parquet(f"{work}/store"), todo).write.mode("append").parquet(f"{work}/results")
-    return spark.read.parquet(f"{work}/results")
+        set_mark(spark, f"{work}/store_done")
+    store = spark.read.parquet(f"{work}/store")
+    finished = read_log(spark, f"{work}/results", RESULTS).select("study_id")
+    todo = materialized(studies.where(F.col("kind") == "svm").join(finished, "study_id", "left_anti"), "studies")
+    batches = -(-todo.count() // batch_studies)
+    for batch in range(batches):
+        some = todo.where(F.pmod(F.xxhash64("study_id"), F.lit(batches)) == batch)
+        refresh_and_backtest_frame(store, some).write.mode("append").parquet(f"{work}/results")
+    return read_log(spark, f"{work}/results", RESULTS).dropDuplicates(["study_id"])

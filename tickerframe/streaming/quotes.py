@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerframe.durable import mark_of, overwrite_partitions, read_log, set_mark
 from tickerframe.functions import lines as L
 from tickerframe.operators.ingest import (
     STORE_COLUMNS,
@@ -30,7 +31,6 @@ from tickerframe.operators.ingest import (
     run_bounds,
     with_stored_sign_change,
 )
-from tickerframe.session import read_if_present
 from tickerframe.sources.quote_files import STORE, parse_quote_lines
 
 _PRICES = ["open", "high", "low", "close", "volume", "adj_close"]
@@ -50,15 +50,6 @@ def read_quote_line_stream(spark: SparkSession, source_dir: str, glob: str = "*.
     return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
 
 
-def _overwrite_by(df: DataFrame, path: str, by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
-
-
 class _IngestBatch:
     """The foreachBatch step of the streaming store ingest."""
 
@@ -73,13 +64,12 @@ class _IngestBatch:
         A batch replayed after that point only replaces again, so nothing that a stop cut short is lost.
         """
         spark, work = batch.sparkSession, self.work
-        done = read_if_present(spark, f"{work}/merged_batch")
-        if done is None or done.first()[0] != batch_id:
-            _overwrite_by(bad_lines(batch).withColumn("batch", F.lit(batch_id).cast("bigint")), f"{work}/quarantine", ["batch"])
+        if mark_of(spark, f"{work}/merged_batch") != batch_id:
+            bad_lines(batch).write.mode("append").parquet(f"{work}/quarantine")
             self._merged(batch).write.mode("overwrite").parquet(f"{work}/merged")
-            spark.range(batch_id, batch_id + 1).write.mode("overwrite").parquet(f"{work}/merged_batch")
+            set_mark(spark, f"{work}/merged_batch", batch_id)
         merged = spark.read.schema(STORE_SCHEMA).parquet(f"{work}/merged")
-        _overwrite_by(merged.repartition("ticker"), f"{work}/store", ["ticker"])
+        overwrite_partitions(merged, f"{work}/store", "ticker")
 
     def _merged(self, batch: DataFrame) -> DataFrame:
         """The store's new rows for every ticker in the batch; one without quotes has a row without a date."""
@@ -95,9 +85,8 @@ class _IngestBatch:
         in_range = F.col("run_id").isNull() | F.col("date").between(F.col("start_date"), F.col("end_date"))
         columns = [c.split()[0] for c in STORE_SCHEMA.split(", ") if c.split()[0] != "change"]
         rows = arrived.join(quotes, (F.col("source") == F.col("file_path")) & in_range, "left").select(*columns)
-        if read_if_present(spark, f"{self.work}/store") is not None:
-            known = spark.read.schema(STORE_SCHEMA).parquet(f"{self.work}/store").select(*columns)
-            rows = rows.unionByName(known.join(arrived.select("ticker"), "ticker", "left_semi"))
+        known = read_log(spark, f"{self.work}/store", STORE_SCHEMA).select(*columns)
+        rows = rows.unionByName(known.join(arrived.select("ticker"), "ticker", "left_semi"))
         # Stored files have no run, and nulls are the least: any landed file beats them.
         best = rows.groupBy("ticker").agg(F.max(F.struct("started_at", "run_id", F.when(F.col("run_id").isNotNull(), F.col("source")))).alias("best"))
         mine = F.struct("started_at", "run_id", F.when(F.col("run_id").isNotNull(), F.col("source")))
@@ -185,8 +174,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def read_streamed_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     """Lines the streaming ingest quarantined, each (file_path, line_no) once."""
-    schema = "file_path string, line_no int, line string, reason string, batch bigint"
-    return spark.read.schema(schema).parquet(f"{work_dir}/quarantine").drop("batch").distinct()
+    return read_log(spark, f"{work_dir}/quarantine", "file_path string, line_no int, line string, reason string").distinct()
 
 
 def bad_line_stream(lines: DataFrame) -> DataFrame:
