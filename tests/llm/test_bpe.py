@@ -31,6 +31,13 @@ def test_rows_match_the_library(spark):
     assert sorted([tuple(r) for r in got], key=key) == sorted(wanted, key=key)
 
 
+def test_every_code_point_splits_words_as_the_library_does(encoder):
+    library = Tokenizer.from_file(FILE)
+    texts = [f"a{chr(i)}b {chr(i)}" for i in range(0x80, 0x20000) if not 0xD800 <= i < 0xE000 and not 0x3400 <= i < 0x9FFF and not 0xAC00 <= i < 0xD7A3]
+    ids = library.encode_batch(texts, add_special_tokens=False)
+    assert not [t for t, want in zip(texts, ids) if np.frombuffer(encoder.encode(t), np.int32).tolist() != want.ids]
+
+
 def test_streaming_never_differs_from_merging_the_whole_word(encoder):
     rng = random.Random(7)
     for _ in range(40):

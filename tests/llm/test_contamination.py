@@ -64,3 +64,11 @@ def test_drops_texts_with_a_long_part_of_an_item(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     assert [r.doc_id for r in drop_contaminated(frame, bench).collect()] == [3]
     assert find_benchmark_passages(frame, bench).collect() == []
+
+
+def test_short_items_may_have_an_edit(spark):
+    """Made-up items of 10, 19, 21 and 23 bytes, each with one byte changed from 20 on."""
+    items = [(1, "ten bytes!"), (2, "nineteen bytes long"), (3, "twenty-one bytes long"), (4, "with twenty-three bytes")]
+    texts = [(1, "so ten bytes! here"), (2, "has nineteen bytes lung"), (3, "has twenty-one bytes lung"), (4, "xx with twenty-thrue bytes xx")]
+    found = find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [(1, 1, 0), (3, 3, 1), (4, 4, 1)]

@@ -49,7 +49,7 @@ def test_words_of_mixed_lines_match_the_batched_recursion():
 def test_held_out_accuracy_and_odd_rows(spark):
     rng = random.Random(2)
     rows = [(i, text(rng, lang, 30), lang, "x") for i, lang in enumerate(list(SYLLABLES) * 40)]
-    rows += [(500, None, "aa", "x"), (501, "", None, "x"), (502, "12 --- 7", "bb", "x"), (None, "kalo", None, "x"), (503, "kalo " * 30_000, None, None)]
+    rows += [(500, None, "aa", "x"), (501, "", None, "x"), (502, "12 --- 7 x² ½ Ⅷ".replace("x", ""), "bb", "x"), (None, "kalo", None, "x"), (503, "kalo " * 30_000, None, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
     model = language.fit_language_model(frame, frame.doc_id < 60)
     got = {r.doc_id: r for r in language.identify_languages(frame, model).collect()}

@@ -25,10 +25,13 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 WORD_END = "</w>"
 #: Spaces that str.split() knows and the tokenizer's pattern doesn't.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
+#: All libraries tell letters below this one alike.
+LAST_LATIN = "\u0250"
 WHITE_SPACE = regex.compile(r"\s+")
 
 
@@ -99,7 +102,10 @@ class WordEncoder:
             self.merges.setdefault(pair, rank << self.bits | vocabulary[left + right])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.words = regex.compile(next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"])
+        pattern = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"]
+        self.words = regex.compile(pattern)
+        self.exact_form = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.exact_words = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self.letters = byte_letters()
         self.inner = [vocabulary[letter] for letter in self.letters]
         self.last = [vocabulary[letter + WORD_END] for letter in self.letters]
@@ -139,6 +145,12 @@ class WordEncoder:
         symbols = chain(map(self.inner.__getitem__, raw[:-1]), [self.last[raw[-1]]])
         return array("i", self._merged(list(symbols)) if len(raw) < self.buffer else self.stream(symbols)).tobytes()
 
+    def _words_in(self, piece: str) -> list[str]:
+        """Lower-cased words. Beyond Latin letters the tokenizers library finds them, since tables of letters differ in the newest."""
+        if max(piece, default="") < LAST_LATIN:
+            return self.words.findall((piece if piece.isascii() else normalize("NFC", piece)).lower())
+        return [word for word, _ in self.exact_words.pre_tokenize_str(self.exact_form.normalize_str(piece))]
+
     def _run(self, run: str) -> bytes:
         """Ids of a run without white space."""
         if run.isascii() and run.isalpha():
@@ -148,9 +160,7 @@ class WordEncoder:
             if piece in self.special:
                 ids.append(array("i", [self.special[piece]]).tobytes())
                 continue
-            piece = piece if piece.isascii() else normalize("NFC", piece)
-            piece = piece.lower() if "Σ" not in piece else "".join(c.lower() for c in piece)
-            ids += map(self.known_words.__getitem__, self.words.findall(piece))
+            ids += map(self.known_words.__getitem__, self._words_in(piece))
         return b"".join(ids)
 
     def encode(self, text: str) -> bytes:

@@ -135,7 +135,7 @@ def _indexes(benchmark: DataFrame, max_error: float, q: int, pieces: bool = Fals
         yield [r.item_id for r in found], PassageIndex.of([r.text for r in found], max_error, q, pieces)
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, max_error: float = 0.05, q: int = 12) -> DataFrame:
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, max_error: float = 0.05, q: int = 10) -> DataFrame:
     """Every benchmark item that a text holds whole: ``doc_id``, ``item_id``, ``edits`` and ``last``.
 
     An item counts as found if at most ``max_error`` of its characters differ. Characters are UTF-8 bytes,
@@ -161,7 +161,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, max_erro
     return result
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, max_error: float = 0.05, q: int = 12) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, max_error: float = 0.05, q: int = 10) -> DataFrame:
     """The documents, columns unchanged, that hold neither a benchmark item nor a long part of one.
 
     Items count as in ``find_benchmark_passages``. A part is long if it has ``PIECE + STEP`` characters: it then holds

@@ -42,11 +42,15 @@ class Plan:
         """One more than the greatest difference of two linked sets, the smaller of which has ``size``."""
         return size * (100 - self.percent) // self.percent + 1
 
+    def subsets(self, size: int) -> int:
+        """How many subsets a set of this size lists: itself, and those with one shingle less if one of them can link."""
+        return 1 + size * (size * (100 - self.percent) >= 100)
+
     @property
     def light(self) -> int:
         """The largest size for which subsets are listed."""
         size = 1
-        while (size + 1) * (100 - self.percent) < 200 and size + 2 <= SCAN_COST * 2 * self.slots(size + 1):
+        while (size + 1) * (100 - self.percent) < 200 and self.subsets(size + 1) <= SCAN_COST * 2 * self.slots(size + 1):
             size += 1
         return size
 

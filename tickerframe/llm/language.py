@@ -8,7 +8,6 @@ language is the one with the greatest share of its words. The chain restarts on
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tickerframe.llm.features import TABLE_BITS, Descent, slices, word_features
 
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -132,25 +130,27 @@ def _line_marginals(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray,
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the share of the text's words in that language, from ``text`` alone.
+    """Add ``lang_pred``, ``score``, the share of the text's words in that language, and ``certainty``, from ``text`` alone.
 
-    Every other column stays as it is, but for columns of those two names, which are replaced. A
-    text that is null or has no letter is ``und`` with score 0, as is everything if the model knows
+    ``certainty`` is how likely the words' languages are on average, whether they are the same or not.
+    Every other column stays as it is, but for columns of those three names, which are replaced. A
+    text that is null or has no letter is ``und`` with 0 for both, as is everything if the model knows
     no language. Ties go to the language that comes first by name.
     """
-    rows = documents.drop("lang_pred", "score")
-    schema = StructType([*rows.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    rows = documents.drop("lang_pred", "score", "certainty")
+    schema = StructType([*rows.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("certainty", DoubleType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch)):
             chances, first = _line_marginals(model, part["text"])
-            sums = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(chances, axis=0)])
-            shares = np.diff(sums[first], axis=0) / np.maximum(np.diff(first), 1)[:, None]
-            told = [bool(model.languages and t and LETTER.search(t)) for t in part["text"].to_pylist()]
+            known = np.concatenate([chances, chances.max(axis=1, initial=0)[:, None]], axis=1)
+            sums = np.concatenate([np.zeros((1, known.shape[1])), np.cumsum(known, axis=0)])
+            *shares, sure = (np.diff(sums[first], axis=0) / np.maximum(np.diff(first), 1)[:, None]).T
+            shares = np.stack([*shares, np.zeros(len(part))][: max(len(shares), 1)], axis=1)
+            told = [bool(model.languages and t and any(map(str.isalpha, t))) for t in part["text"].to_pylist()]
             names = [model.languages[k] if ok else UNDETERMINED for k, ok in zip(shares.argmax(axis=1) if model.languages else told, told)]
-            score = np.where(told, np.clip(shares.max(axis=1, initial=0), 0, 1), 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(names, pa.string()), pa.array(score, pa.float64())], [*part.schema.names, "lang_pred", "score"]
-            )
+            scores = [pa.array(np.where(told, np.clip(x, 0, 1), 0.0), pa.float64()) for x in (shares.max(axis=1, initial=0), sure)]
+            columns = [*part.columns, pa.array(names, pa.string()), *scores]
+            yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "lang_pred", "score", "certainty"])
 
     return rows.mapInArrow(predict, schema)
