@@ -64,12 +64,11 @@ def _calendar_date(text: Column) -> Column:
     Checked with integer arithmetic (month 1-12, day within the month's length)
     rather than a date formatter, which keeps the hot parsing path cheap.
     """
-    y = F.substring(text, 1, 4).cast("int")
-    m = F.substring(text, 6, 2).cast("int")
-    d = F.substring(text, 9, 2).cast("int")
-    month_ok = (y >= 1) & m.between(1, 12)
-    day_ok = d.between(1, F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1)))))
-    return F.when(month_ok, F.when(day_ok, F.make_date(y, m, d)))
+    y, m, d = (F.substring(text, *part).try_cast("int") for part in ((1, 4), (6, 2), (9, 2)))
+    # Arguments out of range become null before a date is made of them, so that no evaluation order can fail.
+    month = F.when((y >= 1) & m.between(1, 12), m)
+    last = F.dayofmonth(F.last_day(F.make_date(y, month, F.lit(1))))
+    return F.make_date(y, month, F.when(d.between(1, last), d))
 
 
 def field_date(line: Column) -> Column:

@@ -472,25 +472,32 @@ def folder_series(quote_lines: DataFrame, folder: str) -> DataFrame:
     return parse_quote_lines(quote_lines.where(under(folder))).select("ticker", "date", "change")
 
 
-def next_day_examples(quote_lines: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Features of each day with the target's change on its next stored date, without look-ahead.
+def daily_changes(quote_lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every requested ticker's stored dates, each with its close minus the previous stored close (null on the oldest).
 
-    Stored closes, one per ticker and date (lowest line wins), give each
-    ticker's change on d as close(d) minus its previous stored close. Features
-    of day d predict the target's change on its next stored date after d.
-    Returns the examples (study_id, date, change, features, weight, last_date; ``date`` is
-    the predicted day) and the tickers that have rows.
+    A repeated date keeps its lowest line. Columns: ticker, date, change.
     """
-    keys = _STUDY
     wanted = requests.select(F.explode("tickers").alias("ticker")).distinct()
     rows = first_per_date(stored_quotes(quote_lines).join(wanted, "ticker", "left_semi"), ["close"])
     w = Window.partitionBy("ticker").orderBy("date")
-    series = rows.select("ticker", "date", (F.col("close") - F.lag("close").over(w)).alias("change"))
-    series = materialized(series, "daily-changes")
+    return materialized(rows.select("ticker", "date", (F.col("close") - F.lag("close").over(w)).alias("change")), "daily-changes")
+
+
+def daily_vectors(requests: DataFrame, series: DataFrame) -> DataFrame:
+    """``feature_vectors`` of ``daily_changes``."""
     known = series.where(F.col("change").isNotNull())
     changes = known.select("ticker", "date", F.array(F.struct("change", F.lit(1).cast("bigint").alias("copies"))).alias("changes"))
+    return feature_vectors(requests, changes, _STUDY)
 
-    x = feature_vectors(requests, changes, keys)
+
+def next_day_examples(series: DataFrame, requests: DataFrame) -> DataFrame:
+    """Features of each day with the target's change on its next stored date, without look-ahead.
+
+    ``series`` are the ``daily_changes``. Features of day d predict the target's change on its next stored date after d.
+    Columns: study_id, date, change, features, weight, last_date; ``date`` is the predicted day.
+    """
+    keys = _STUDY
+    x = daily_vectors(requests, series)
     tdates = _targets(requests, keys).join(series, "ticker").select(*keys, "date", "change")
     last = tdates.groupBy(*keys).agg(F.max("date").alias("last_date"))
     both = x.select(*keys, "date", F.lit(None).cast("date").alias("tdate")).unionByName(
@@ -507,13 +514,33 @@ def next_day_examples(quote_lines: DataFrame, requests: DataFrame) -> tuple[Data
         .where(F.col("change").isNotNull())
         .join(last, keys)
     )
-    return examples.withColumnRenamed("next_date", "date"), series.select("ticker")
+    return examples.withColumnRenamed("next_date", "date")
+
+
+def next_day_signals(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
+    """Whether each svm study says to buy its target for the next trading day, by a model of its whole stored history.
+
+    The model scores the features of ``as_of``, the target's latest stored date. Without any on that date, the status is
+    ``no_current_features``; otherwise it is that of a backtest. Columns: study_id, status, target, as_of, n_train, margin, buy.
+    """
+    requests = svm_requests(studies)
+    series = daily_changes(quote_lines, requests)
+    models = fit_models(next_day_examples(series, requests).select(*_STUDY, up_label(), "features", "weight"), _STUDY)
+    last = _targets(requests, _STUDY).join(series, "ticker").groupBy(*_STUDY).agg(F.max("date").alias("date"))
+    current = daily_vectors(requests, series).join(last, [*_STUDY, "date"]).select(*_STUDY, F.col("date").alias("as_of"), "features")
+    found = models.join(current, _STUDY, "left")
+    out = with_unknown_tickers(requests, _STUDY, series.select("ticker")).join(found, _STUDY, "left")
+    status = F.when((request_status() == "ok") & F.col("as_of").isNull(), "no_current_features").otherwise(request_status())
+    margin = dot(F.col("features"), F.col("weights"))
+    columns = {"target": F.col("tickers")[0], "as_of": F.col("as_of"), "n_train": F.col("n_train").cast("bigint"), "margin": margin, "buy": margin > 0}
+    return out.select("study_id", status.alias("status"), *[F.when(status == "ok", c).alias(name) for name, c in columns.items()])
 
 
 def next_day_backtest(quote_lines: DataFrame, studies: DataFrame, solver: str = "sgd") -> DataFrame:
     """Backtest svm studies on ``next_day_examples``: predicted days before the cutoff train, the rest test."""
     requests = svm_requests(studies)
-    examples, tickers = next_day_examples(quote_lines, requests)
+    series = daily_changes(quote_lines, requests)
+    examples, tickers = next_day_examples(series, requests), series.select("ticker")
     cutoff = F.date_sub("last_date", HOLDOUT_DAYS)
     training = examples.where(F.col("date") < cutoff).select("study_id", up_label(), "features", "weight")
     holdout = examples.where(F.col("date") >= cutoff)
@@ -531,7 +558,8 @@ def walk_forward(quote_lines: DataFrame, studies: DataFrame, step_days: int = HO
     """
     keys = ["study_id", "fold"]
     requests = svm_requests(studies)
-    examples, tickers = next_day_examples(quote_lines, requests)
+    series = daily_changes(quote_lines, requests)
+    examples, tickers = next_day_examples(series, requests), series.select("ticker")
     fold = (F.floor(F.datediff("last_date", "date") / step_days) + 1).cast("int")
     examples = materialized(examples.withColumn("fold", fold), "walk-forward-examples")
     models = fit_expanding_models(examples.select(*keys, up_label(), "features", "weight"), ["study_id"], solver)

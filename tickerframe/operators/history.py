@@ -2,6 +2,7 @@
 
 * ``quote_version_history`` keeps every version of a ticker-day as it landed, so
   that a study can use only what was known on a given day.
+* ``point_in_time_studies`` reruns correlation studies on the versions known when they were requested.
 * ``refetch_plan`` lists the trading days that runs asked for and no file quotes,
   as date ranges to fetch next.
 * ``split_events`` finds jumps between raw and adjusted closes.
@@ -12,9 +13,11 @@ number of runs and the calendar bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerframe.functions import lines as L
+from tickerframe.operators.correlation import study_pairs
 from tickerframe.operators.ingest import first_per_date, run_bounds
 from tickerframe.operators.series import stored_quotes
 from tickerframe.session import materialized
@@ -52,6 +55,45 @@ def quote_version_history(quote_lines: DataFrame) -> DataFrame:
     )
 
 
+def _exact_correlation(x: str, y: str) -> Column:
+    """Pearson correlation in a group of rows, null when fewer than 2 or a side is constant."""
+    varied = (F.count("*") >= 2) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
+def point_in_time_studies(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
+    """Each correlation study's pairs on the closes known when it was requested, beside the latest closes of the same days.
+
+    A day counts if both tickers had a version then. ``restated`` counts the days on which a close has changed since.
+    Columns: study_id, pos_a, pos_b, ticker_a, ticker_b, n, corr_then, corr_now, restated.
+    """
+    asked = studies.where(F.col("kind") == "correlation")
+    pairs = study_pairs(asked).join(asked.select("study_id", "requested_at"), "study_id")
+    wanted = asked.select("requested_at", F.explode("tickers").alias("ticker")).distinct()
+    landed = quote_lines.join(wanted.select(F.col("ticker").alias("wanted")).distinct(), L.ticker_of(F.col("file_path")) == F.col("wanted"), "left_semi")
+    versions = quote_version_history(landed)
+    now = F.max_by("close", "version").over(Window.partitionBy("ticker", "date"))
+    versions = versions.select("ticker", "date", "known_from", "known_to", *[c.cast("double").alias(n) for n, c in (("then", F.col("close")), ("now", now))])
+    held = (F.col("known_from") <= F.col("requested_at")) & (F.col("known_to").isNull() | (F.col("known_to") > F.col("requested_at")))
+    known = materialized(versions.join(wanted, "ticker").where(held).select("requested_at", "ticker", "date", "then", "now"), "known-quotes")
+
+    a, b = (known.select("requested_at", F.col("ticker").alias(f"ticker_{s}"), "date", F.col("then").alias(f"then_{s}"), F.col("now").alias(f"now_{s}")) for s in "ab")
+    each = pairs.select("requested_at", "ticker_a", "ticker_b").distinct()
+    both = each.join(a, ["requested_at", "ticker_a"]).join(b, ["requested_at", "ticker_b", "date"])
+    found = both.groupBy("requested_at", "ticker_a", "ticker_b").agg(
+        F.count("*").alias("n"),
+        _exact_correlation("then_a", "then_b").alias("corr_then"),
+        _exact_correlation("now_a", "now_b").alias("corr_now"),
+        F.count_if((F.col("then_a") != F.col("now_a")) | (F.col("then_b") != F.col("now_b"))).alias("restated"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return pairs.join(found, ["requested_at", "ticker_a", "ticker_b"], "left").select(
+        "study_id", "pos_a", "pos_b", "ticker_a", "ticker_b", F.coalesce("n", zero).alias("n"), "corr_then", "corr_now",
+        F.coalesce("restated", zero).alias("restated"),
+    )
+
+
 def refetch_plan(quote_lines: DataFrame, fetch_runs: DataFrame, ticker_lists: DataFrame) -> DataFrame:
     """Per requested symbol, each unbroken stretch of trading days that was asked for and never quoted.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickerframe.functions import lines as L
 from tickerframe.functions.dates import month_first_date
 from tickerframe.session import materialized
-from tickerframe.sources.quote_files import STORE, distinct_lines, parse_quote_lines, parse_with_line, under
+from tickerframe.sources.quote_files import STORE, parse_quote_lines, parse_with_line, under
 
 STORE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "adj_close", "change", "source"]
 _PRICES = ["open", "high", "low", "close", "volume", "adj_close"]
@@ -202,6 +202,22 @@ def history_gaps(quote_lines: DataFrame, fetch_runs: DataFrame, max_days: int =
     )
 
 
+def period_bars(quote_lines: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """Weekly (from Monday) and monthly price bars of each ticker's merged history.
+
+    A bar opens with its first quoted day and closes with its last. Columns: ticker, period, start_date, open, high, low,
+    close, adj_close, volume, days.
+    """
+    starts = [F.struct(F.lit(p).alias("period"), F.trunc("date", p).alias("start_date")) for p in ("week", "month")]
+    days = quote_history_merge(quote_lines, fetch_runs).withColumn("bar", F.explode(F.array(*starts)))
+    bars = days.groupBy("ticker", "bar.period", "bar.start_date").agg(
+        F.min_by("open", "date").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "date").alias("close"), F.max_by("adj_close", "date").alias("adj_close"),
+        F.sum("volume").alias("volume"), F.count("*").alias("days"),
+    )
+    return bars
+
+
 def store_upsert_diff(quote_lines: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Per ticker, how many days a full rebuild would insert, update, delete or leave alone."""
     cols = [*_PRICES, "change"]
@@ -255,12 +271,14 @@ def run_report(fetch_runs: DataFrame, ticker_lists: DataFrame, quote_lines: Data
         runs.select("run_id", "out_dir", "start_date", "end_date", "dates_real"),
     ), "run-files")
     line = L.strip_cr(F.col("value"))
-    classified = distinct_lines(quote_lines.join(file_map.select("file_path"), "file_path", "left_semi")).select(
+    # Lines are classified where they are read: only flags and dates are shuffled.
+    classified = quote_lines.join(file_map.select("file_path"), "file_path", "left_semi").select(
         "file_path",
+        "line_no",
         L.is_header(line).alias("header"),
         L.is_valid(line).alias("valid"),
         L.field_date(line).alias("date"),
-    )
+    ).distinct()
     outside = (F.col("date") < F.col("start_date")) | (F.col("date") > F.col("end_date"))
     per_run_lines = classified.join(file_map, "file_path").groupBy("run_id").agg(
         F.count(F.when(F.col("valid"), 1)).alias("valid_lines"),

@@ -19,22 +19,21 @@ from tickerframe.sources.quote_files import LANDING, STORE, parse_quote_lines, u
 
 def landed_file_inventory(quote_lines: DataFrame) -> DataFrame:
     """One row per quote file: ticker, first landing, deliveries, line counts, date span, field count."""
-    per_line = quote_lines.groupBy("file_path", "line_no", "value").agg(
-        F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("copies"),
-    )
     line = L.strip_cr(F.col("value"))
     valid = L.is_valid(line)
-    tagged = per_line.select(
+    # Lines are classified where they are read: only flags, dates and counts are shuffled.
+    tagged = quote_lines.select(
         "file_path",
         "line_no",
         "landed_at",
-        "copies",
         L.is_header(line).alias("header"),
         valid.alias("valid"),
         F.when(valid, L.field_date(line)).alias("date"),
         F.when(valid, F.size(L.fields(line))).alias("n_fields"),
     )
+    tagged = tagged.groupBy("file_path", "line_no", "header", "valid", "date", "n_fields").agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("copies")
+    )
     return tagged.groupBy("file_path").agg(
         F.min("landed_at").alias("landed_at"),
         F.coalesce(F.sum(F.when(F.col("line_no") == 1, F.col("copies"))), F.lit(0)).cast("bigint").alias("deliveries"),

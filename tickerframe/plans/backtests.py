@@ -95,3 +95,8 @@ def svm_backtest_job(spark: SparkSession, folder: str, dir: str = "store", ticke
     if tickers is None:
         tickers = first_study_tickers(t.studies, "svm")
     return jobs.run_svm_backtest(t.quote_lines, dir, tickers, work_dir or new_work_folder(spark, "backtest"))
+
+
+def next_day_signals(spark: SparkSession, folder: str, history_dir: str | None = None) -> DataFrame:
+    """Each svm study's signal for its target's next trading day; signals are kept in a history at ``history_dir``."""
+    return jobs.run_next_day_signals(*_tables(spark, folder), history_dir or new_work_folder(spark, "signals"))

@@ -22,3 +22,13 @@ def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
 def split_events(spark: SparkSession, folder: str, min_jump: float = 0.01) -> DataFrame:
     """Stored ticker-days where close / adjusted close jumps."""
     return ops.split_events(read_table(spark, folder, "quote_lines"), min_jump)
+
+
+def point_in_time_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every correlation study on the quotes known when it was requested, and what restatements changed since."""
+    return ops.point_in_time_studies(*_studied(spark, folder))
+
+
+def _studied(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    t = load_tables(spark, folder)
+    return t.quote_lines, t.studies

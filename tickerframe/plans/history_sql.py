@@ -1,6 +1,7 @@
 """DuckDB SQL restating the queries of ``tickerframe.plans.history``, with their default parameters."""
 
 from tickerframe.functions.lines_sql import WS, with_quote_rows
+from tickerframe.plans.correlations_sql import STUDY_PAIRS, pearson_sql
 
 _VALUES = "open, high, low, close, volume, adj_close"
 
@@ -48,3 +49,20 @@ s AS (
 SELECT *, prev_ratio / ratio AS factor FROM s WHERE prev_ratio / ratio > 1.01 OR prev_ratio / ratio < 1 / 1.01
 """
 )
+
+POINT_IN_TIME_STUDIES_SQL = f"""
+WITH versions AS ({QUOTE_VERSION_HISTORY_SQL}),
+v AS (
+  SELECT ticker, date, known_from, known_to, CAST(close AS DOUBLE) AS was,
+         CAST(last_value(close) OVER (PARTITION BY ticker, date ORDER BY version ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS DOUBLE) AS now
+  FROM versions),
+pairs AS (SELECT p.*, s.requested_at FROM ({STUDY_PAIRS}) p JOIN studies s USING (study_id) WHERE s.kind = 'correlation'),
+j AS (
+  SELECT p.study_id, p.pos_a, p.pos_b, a.was AS wa, b.was AS wb, a.now AS na, b.now AS nb
+  FROM pairs p
+  JOIN v a ON a.ticker = p.ticker_a AND a.known_from <= p.requested_at AND (a.known_to IS NULL OR a.known_to > p.requested_at)
+  JOIN v b ON b.ticker = p.ticker_b AND b.date = a.date AND b.known_from <= p.requested_at AND (b.known_to IS NULL OR b.known_to > p.requested_at))
+SELECT p.study_id, p.pos_a, p.pos_b, p.ticker_a, p.ticker_b, count(wa) AS n, {pearson_sql('wa', 'wb')} AS corr_then,
+       {pearson_sql('na', 'nb')} AS corr_now, count(CASE WHEN wa <> na OR wb <> nb THEN 1 END) AS restated
+FROM pairs p LEFT JOIN j USING (study_id, pos_a, pos_b) GROUP BY ALL
+"""

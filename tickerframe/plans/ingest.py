@@ -96,3 +96,9 @@ def refresh_and_backtest(spark: SparkSession, folder: str, work_dir: str | None
     t = load_tables(spark, folder)
     out = work_dir or new_work_folder(spark, "refresh-backtest")
     return jobs.run_refresh_and_backtest(spark, t.quote_lines, t.fetch_runs, t.studies, out)
+
+
+def period_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and monthly price bars of every ticker's merged history."""
+    t = load_tables(spark, folder)
+    return ops.period_bars(t.quote_lines, t.fetch_runs)

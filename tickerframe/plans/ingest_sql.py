@@ -156,3 +156,15 @@ SELECT ticker, 1 AS line_no, 'Date,Open,High,Low,Close,Volume,Adj Close,0' AS va
 UNION ALL SELECT ticker, line_no, value FROM body
 """
 )
+
+PERIOD_BARS_SQL = with_quote_rows(
+    _MERGED
+    + """,
+b AS (
+  SELECT 'week' AS period, CAST(date_trunc('week', date) AS DATE) AS start_date, * FROM merged
+  UNION ALL SELECT 'month', CAST(date_trunc('month', date) AS DATE), * FROM merged)
+SELECT ticker, period, start_date, arg_min(open, date) AS open, max(high) AS high, min(low) AS low, arg_max(close, date) AS close,
+       arg_max(adj_close, date) AS adj_close, sum(volume) AS volume, count(*) AS days
+FROM b GROUP BY ticker, period, start_date
+"""
+)

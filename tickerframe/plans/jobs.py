@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickerframe.durable import finish_replacing, mark_of, overwrite_partitions, read_log, replace_partitions, set_mark
 from tickerframe.functions import lines as L
 from tickerframe.functions.dates import DEFAULT_END, DEFAULT_START, month_first_literal
-from tickerframe.operators.backtest import backtest, folder_series, svm_requests
+from tickerframe.operators.backtest import backtest, folder_series, next_day_signals, svm_requests
 from tickerframe.operators.correlation import correlate_pairs, study_pairs
 from tickerframe.operators.ingest import (
     STORE_COLUMNS,
@@ -37,6 +37,7 @@ BAD_LINES = "file_path string, line_no int, ticker string, line string, reason s
 DELIVERIES = "file_path string, landed_at timestamp"
 APPLIED = "run_id bigint, ticker string, file_path string, applied_at timestamp"
 HISTORY = f"ticker string, date date, tier int, started_at timestamp, run_id bigint, rank int, {_PRICE_TYPES}"
+SIGNALS = "study_id bigint, status string, target string, as_of date, n_train bigint, margin double, buy boolean"
 RESULTS = (
     "study_id bigint, status string, n_train bigint, n_test bigint, n_buys bigint, total_pnl double, auc double, "
     "weights array<double>"
@@ -345,3 +346,20 @@ def run_refresh_and_backtest(spark: SparkSession, quote_lines: DataFrame, fetch_
         some = todo.where(F.pmod(F.xxhash64("study_id"), F.lit(batches)) == batch)
         refresh_and_backtest_frame(store, some).write.mode("append").parquet(f"{work}/results")
     return read_log(spark, f"{work}/results", RESULTS).dropDuplicates(["study_id"])
+
+
+def run_next_day_signals(quote_lines: DataFrame, studies: DataFrame, history_dir: str) -> DataFrame:
+    """Compute every study's signal for the next trading day and keep the new ones in the history at ``history_dir``.
+
+    The history has one signal per study and day that it was computed from; a rerun adds none.
+    """
+    signals = materialized(next_day_signals(quote_lines, studies), "signals")
+    known = read_signals(quote_lines.sparkSession, history_dir).select("study_id", "as_of")
+    new = signals.where("status = 'ok'").join(known, ["study_id", "as_of"], "left_anti")
+    new.select(*signals.columns).write.mode("append").parquet(history_dir)
+    return signals
+
+
+def read_signals(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The signals kept so far, one per study and day."""
+    return read_log(spark, history_dir, SIGNALS).dropDuplicates(["study_id", "as_of"])

@@ -46,3 +46,11 @@ def streaming_bad_line_quarantine(spark: SparkSession, folder: str, work_dir: st
     query = streams.start_bad_line_quarantine(_lines(spark, folder), f"{work}/quarantine", f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.schema("file_path string, line_no int, line string, reason string").parquet(f"{work}/quarantine")
+
+
+def late_file_alerts(spark: SparkSession, folder: str, lag: str = "1 day", work_dir: str | None = None) -> DataFrame:
+    """Requested symbols whose file had not landed ``lag`` after their run started, raised from the stream."""
+    work = work_dir or new_work_folder(spark, "stream-alerts")
+    asked = read_table(spark, folder, "fetch_runs"), read_table(spark, folder, "ticker_lists")
+    streams.start_late_file_alerts(_lines(spark, folder), *asked, f"{work}/tables", f"{work}/checkpoint", lag).awaitTermination()
+    return streams.read_late_file_alerts(spark, *asked, f"{work}/tables", lag)

@@ -1,6 +1,6 @@
 """DuckDB SQL restating the final tables of the streaming queries of ``tickerframe.plans.streams``."""
 
-from tickerframe.functions.lines_sql import with_quote_rows
+from tickerframe.functions.lines_sql import WS, with_quote_rows
 from tickerframe.plans.ingest_sql import INGEST_LANDED_QUOTES_SQL
 from tickerframe.plans.quotes_sql import QUARANTINE_BAD_LINES_SQL
 
@@ -22,3 +22,12 @@ SELECT ticker, date, close, run_id FROM (
   FROM cand) WHERE rn = 1
 """
 )
+
+LATE_FILE_ALERTS_SQL = f"""
+WITH asked AS (
+  SELECT DISTINCT r.run_id, l.symbol, r.started_at + INTERVAL 1 DAY AS due_at, rtrim(r.out_dir, '/') || '/' || l.symbol AS file_path
+  FROM fetch_runs r JOIN ticker_lists l USING (list_name) WHERE trim(l.symbol, {WS}) <> ''),
+landed AS (SELECT file_path, min(landed_at) AS landed_at FROM quote_lines GROUP BY file_path)
+SELECT run_id, symbol, due_at FROM asked LEFT JOIN landed USING (file_path)
+WHERE (landed_at IS NULL OR landed_at > due_at) AND due_at < (SELECT max(landed_at) FROM quote_lines)
+"""

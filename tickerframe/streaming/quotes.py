@@ -11,6 +11,8 @@ failure never duplicates anything.
   file's quotes are kept, one per date, so repeated and superseded deliveries take no space.
 * ``start_latest_quotes``: a board of each ticker's latest landed quote, kept as
   streaming aggregation state (one row per ticker).
+* ``start_late_file_alerts``: an alert for every requested symbol whose file hasn't landed some time after its run started,
+  raised as soon as the stream's time has passed the deadline.
 * ``start_bad_line_quarantine``: every line that is neither a header nor a valid
   quote, de-duplicated on (file_path, line_no) by streaming state and appended
   exactly once to a Parquet sink.
@@ -28,6 +30,7 @@ from tickerframe.operators.ingest import (
     STORE_COLUMNS,
     file_runs,
     first_per_date,
+    requested_lines,
     run_bounds,
     with_stored_sign_change,
 )
@@ -198,3 +201,57 @@ def start_bad_line_quarantine(lines: DataFrame, quarantine_dir: str, checkpoint_
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+ALERTS = "run_id bigint, symbol string, due_at timestamp"
+LANDINGS = "file_path string, landed_at timestamp"
+
+
+class _AlertBatch:
+    """The foreachBatch step of the late file alerts.
+
+    ``landings/`` logs each requested file's landings, ``clock/`` the latest landing of each batch and ``alerts/`` what was
+    raised. Every row is true by itself, so a batch that runs again after a stop adds nothing new.
+    """
+
+    def __init__(self, fetch_runs: DataFrame, ticker_lists: DataFrame, work_dir: str, lag: str):
+        due = fetch_runs.select("run_id", (F.col("started_at") + F.expr(f"INTERVAL {lag}")).alias("due_at"))
+        path = F.concat("out_dir", F.lit("/"), "symbol").alias("file_path")
+        self.requested = requested_lines(fetch_runs, ticker_lists).select("run_id", "symbol", path).distinct().join(due, "run_id")
+        self.work = work_dir
+
+    def __call__(self, batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        landed = batch.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+        landed.join(self.requested, "file_path", "left_semi").write.mode("append").parquet(f"{self.work}/landings")
+        batch.agg(F.max("landed_at").alias("now")).write.mode("append").parquet(f"{self.work}/clock")
+        now = read_log(spark, f"{self.work}/clock", "now timestamp").agg(F.max("now")).first()[0]
+        late = without_file(self.requested.where(F.col("due_at") < F.lit(now)), self.work)
+        raised = read_log(spark, f"{self.work}/alerts", ALERTS)
+        new = late.join(raised, ["run_id", "symbol"], "left_anti")
+        new.select("run_id", "symbol", "due_at").write.mode("append").parquet(f"{self.work}/alerts")
+
+
+def without_file(requested: DataFrame, work_dir: str) -> DataFrame:
+    """Requested symbols whose file hasn't landed by ``due_at``, as far as the landings under ``work_dir`` tell."""
+    landings = read_log(requested.sparkSession, f"{work_dir}/landings", LANDINGS).groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+    return requested.join(landings, "file_path", "left").where(F.col("landed_at").isNull() | (F.col("landed_at") > F.col("due_at")))
+
+
+def start_late_file_alerts(lines: DataFrame, fetch_runs: DataFrame, ticker_lists: DataFrame, work_dir: str, checkpoint_dir: str,
+                           lag: str = "1 day", available_now: bool = True) -> StreamingQuery:
+    """Raise an alert for every requested symbol whose file hasn't landed ``lag`` after its run started."""
+    batch = _AlertBatch(fetch_runs, ticker_lists, work_dir, lag)
+    writer = lines.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_late_file_alerts(spark: SparkSession, fetch_runs: DataFrame, ticker_lists: DataFrame, work_dir: str, lag: str = "1 day") -> DataFrame:
+    """Alerts that still hold, one per run and symbol.
+
+    Lines can arrive out of order. An alert goes if a line that arrived after it shows that the file had landed in time.
+    """
+    requested = _AlertBatch(fetch_runs, ticker_lists, work_dir, lag).requested
+    raised = read_log(spark, f"{work_dir}/alerts", ALERTS).distinct()
+    return without_file(requested, work_dir).join(raised, ["run_id", "symbol", "due_at"], "left_semi").select("run_id", "symbol", "due_at")
