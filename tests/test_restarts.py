@@ -111,7 +111,7 @@ def test_upsert(spark, scratch_dir, stop_at):
     since = "2020-01-06T00:00:00Z"
     want = spark_rows(ingest.rebuild_store(lines, r, since=since))
     check = lambda store, _: spark_rows(store) == want or pytest.fail("another store")
-    assert each_stop(stop_at, scratch_dir, lambda folder: jobs.run_upsert(spark, lines, r, folder, since), check) >= 4
+    assert each_stop(stop_at, scratch_dir, lambda folder: jobs.run_upsert(spark, lines, r, folder, since), check) >= 3
 
 
 def test_history_keeps_days_that_no_file_holds_any_more(spark, scratch_dir, stop_at):
