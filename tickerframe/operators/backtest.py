@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from tickerframe.functions import lines as L
 from tickerframe.operators.correlation import clean_ticker_lists
 from tickerframe.operators.ingest import first_per_date
+from tickerframe.operators.patterns import leading_tickers
+from tickerframe.operators.risk import close_series
 from tickerframe.operators.series import stored_quotes
 from tickerframe.operators.svm import fit_expanding_models, fit_models
 from tickerframe.session import materialized
@@ -538,7 +540,11 @@ def next_day_signals(quote_lines: DataFrame, studies: DataFrame) -> DataFrame:
 
 def next_day_backtest(quote_lines: DataFrame, studies: DataFrame, solver: str = "sgd") -> DataFrame:
     """Backtest svm studies on ``next_day_examples``: predicted days before the cutoff train, the rest test."""
-    requests = svm_requests(studies)
+    return backtest_next_day(quote_lines, svm_requests(studies), solver)
+
+
+def backtest_next_day(quote_lines: DataFrame, requests: DataFrame, solver: str = "sgd") -> DataFrame:
+    """``next_day_backtest`` of any requests keyed by ``study_id``, a number or a name; their other columns stay."""
     series = daily_changes(quote_lines, requests)
     examples, tickers = next_day_examples(series, requests), series.select("ticker")
     cutoff = F.date_sub("last_date", HOLDOUT_DAYS)
@@ -579,3 +585,23 @@ def walk_forward(quote_lines: DataFrame, studies: DataFrame, step_days: int = HO
     ok = request_status() == "ok"
     rest = [c for c in results.columns if c != "study_id"]
     return out.select("study_id", request_status().alias("status"), *[F.when(ok, F.col(c)).alias(c) for c in rest])
+
+
+def feature_search_backtest(quote_lines: DataFrame, studies: DataFrame, k: int = 5) -> DataFrame:
+    """Backtest each svm study's target with the ``k`` stored tickers whose moves best precede its own.
+
+    Features are chosen from the days that train the model, so the tested days never influence the choice. A target without stored
+    rows has no result, one without any feature the status ``too_few_tickers``.
+    Columns: target, features, status, n_train, n_test, n_buys, total_pnl, auc, weights.
+    """
+    series = close_series(quote_lines)
+    wanted = studies.where((F.col("kind") == "svm") & (F.size("tickers") >= 1)).select(F.col("tickers")[0].alias("ticker"))
+    targets = materialized(series.join(wanted.distinct(), "ticker", "left_semi"), "target-series")
+    place = F.row_number().over(Window.partitionBy("target").orderBy(F.desc("score"), "feature"))
+    best = leading_tickers(series, targets, k).withColumn("place", place).where(F.col("place") <= k)
+    chosen = best.groupBy("target").agg(F.array_sort(F.collect_list(F.struct("place", "feature")))["feature"].alias("features"))
+    requests = targets.select(F.col("ticker").alias("target")).join(chosen, "target", "left").select(
+        F.col("target").alias("study_id"), F.coalesce("features", F.array().cast("array<string>")).alias("features")
+    )
+    requests = materialized(requests.withColumn("tickers", F.concat(F.array("study_id"), "features")), "feature-requests")
+    return backtest_next_day(quote_lines, requests).withColumnRenamed("study_id", "target")

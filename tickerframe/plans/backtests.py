@@ -75,6 +75,11 @@ def svm_backtest_next_day(spark: SparkSession, folder: str) -> DataFrame:
     return ops.next_day_backtest(*_tables(spark, folder))
 
 
+def feature_search_backtest(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Each svm study's target backtested with the stored tickers whose moves best precede its own."""
+    return ops.feature_search_backtest(*_tables(spark, folder), k)
+
+
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Each svm study retrained every 30 days of its history, out-of-sample results stitched."""
     return ops.walk_forward(*_tables(spark, folder))
