@@ -9,6 +9,7 @@ loads no single task, and both parts and buckets keep their size as data grows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -16,6 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerframe.session import new_work_folder
+
+#: Spark's own limit for the buckets of a table is 100,000.
+MOST_BUCKETS = 50_000
 REPEATED, INDEXED = np.uint64(1), np.uint64(2)
 VALUES = np.uint64(0xFFFFFFFFFFFFFFFC)
 PACKED = "part int, bucket int, width int, hashes binary"
@@ -31,6 +36,21 @@ def into_parts(texts: DataFrame, part_bytes: int = 2 << 20) -> tuple[DataFrame,
     return texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")), parts
 
 
+def kept_in_place(parts: DataFrame, count: int) -> DataFrame:
+    """Write the rows once as a table bucketed by part, so that each later use reads them in place and shuffles only its answers.
+
+    The files lie in a new folder under the shared checkpoint folder. The catalog needs the table's name only until it is opened.
+    """
+    spark = parts.sparkSession
+    buckets = min(count // 4 + 1, MOST_BUCKETS)
+    name = f"parts_{uuid.uuid4().hex}"
+    rows = parts.repartition(buckets, "part").write.format("parquet").option("compression", "zstd")
+    rows.option("path", new_work_folder(spark, "parts")).bucketBy(buckets, "part").saveAsTable(name)
+    kept = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return kept
+
+
 def bucket_keys(hashes: np.ndarray, buckets: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each hash's bucket and its sort key, which keeps ``width`` bytes of it within the bucket."""
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
