@@ -9,6 +9,7 @@ from tests.builders import HEADER7, HEADER8, lists, quote, quote_lines, runs, st
 from tests.oracle import spark_rows
 from tickerframe.operators import ingest
 from tickerframe.plans import jobs
+from tickerframe.plans import streams as stream_queries
 from tickerframe.streaming import quotes as streams
 
 # Made-up landed files for three symbols whose names need care on disk.
@@ -134,6 +135,21 @@ def test_streamed_store_equals_the_rebuild_whatever_the_arrival_order(spark, scr
     assert {x["source"] for x in kept.collect()} == {"landing/run-2/^IDX", "landing/run-1/A+B", "store/0005"}
 
 
+def _tables_in_folders(spark, folder):
+    """Write each table as a folder of several files, as Spark does."""
+    for name, table in zip(("quote_lines", "fetch_runs", "ticker_lists"), _tables(spark)):
+        table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_quote_board_and_quarantine_read_a_table_of_many_files(spark, scratch_dir):
+    folder = _tables_in_folders(spark, scratch_dir)
+    board = {r["ticker"]: (str(r["date"]), float(r["close"]), r["run_id"]) for r in stream_queries.streaming_latest_quotes(spark, folder).collect()}
+    assert board == {"^IDX": ("2020-01-06", 16.0, 2), "A+B": ("2020-01-03", 7.25, 1)}
+    bad = stream_queries.streaming_bad_line_quarantine(spark, folder).collect()
+    assert [(b["file_path"], b["line_no"]) for b in bad] == [("landing/run-1/A+B", 3)]
+
+
 def test_one_run_writes_its_files_and_reports_what_is_missing(spark, scratch_dir):
     lines, _, ls = _tables(spark)
     for _ in range(2):

@@ -1,6 +1,6 @@
 """Streaming queries over a folder of input tables.
 
-``quote_lines`` is read as a stream (its Parquet file is the arriving data);
+``quote_lines`` is read as a stream (its Parquet file, or the files in its folder, are the arriving data);
 each query runs its stream until everything available is processed, with its
 checkpoint and output in ``work_dir``, and returns the resulting table. Called
 again with the same folder it goes on where it stopped; without one it starts in a
@@ -17,7 +17,8 @@ from tickerframe.streaming import quotes as streams
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.read_quote_line_stream(spark, folder, glob="quote_lines.parquet")
+    # Spark streams from folders only, but a pattern may match a single file as well.
+    return streams.read_quote_line_stream(spark, f"{folder.rstrip('/')}/[q]uote_lines.parquet", glob="*")
 
 
 def streaming_quote_ingest(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
