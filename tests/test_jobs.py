@@ -150,6 +150,12 @@ def test_quote_board_and_quarantine_read_a_table_of_many_files(spark, scratch_di
     assert [(b["file_path"], b["line_no"]) for b in bad] == [("landing/run-1/A+B", 3)]
 
 
+def test_streamed_ingest_reads_a_table_of_many_files(spark, scratch_dir):
+    lines, r, _ = _tables(spark)
+    got = stream_queries.streaming_quote_ingest(spark, _tables_in_folders(spark, scratch_dir))
+    assert spark_rows(got) == spark_rows(ingest.rebuild_store(lines, r))
+
+
 def test_one_run_writes_its_files_and_reports_what_is_missing(spark, scratch_dir):
     lines, _, ls = _tables(spark)
     for _ in range(2):
