@@ -6,7 +6,7 @@ import os
 import re
 
 from tests.conftest import data_root
-from tickerframe.operators import series
+from tickerframe.operators import quality, series
 from tickerframe.plans import jobs
 from tickerframe.sources.tables import load_tables
 
@@ -36,3 +36,8 @@ def test_store_prefix_filter_and_column_pruning_reach_the_scan(spark):
     assert "StringStartsWith(file_path,store/)" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "landed_at" not in scan
+
+
+def test_restatements_count_files_without_copying_rows_for_each_count(spark):
+    t = load_tables(spark, os.path.join(data_root(), "sf0.01"))
+    assert "Expand" not in _plan(quality.quote_restatements(t.quote_lines))

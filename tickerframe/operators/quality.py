@@ -69,17 +69,21 @@ def ohlc_violations(quote_lines: DataFrame) -> DataFrame:
 
 
 def quote_restatements(quote_lines: DataFrame) -> DataFrame:
-    """Ticker-days whose landed files disagree on the close (numerically)."""
-    rows = landed_quotes(quote_lines)
-    return (
-        rows.groupBy("ticker", "date")
-        .agg(
-            F.countDistinct("file_path").alias("files"),
-            F.countDistinct("close").alias("closes"),
-            F.min("close").alias("min_close"),
-            F.max("close").alias("max_close"),
-        )
-        .where(F.col("closes") >= 2)
+    """Ticker-days whose landed files disagree on the close (numerically).
+
+    Each file's day is reduced to its closes first, so files are only counted, and no task keeps their paths in memory.
+    """
+    by_file = landed_quotes(quote_lines).groupBy("file_path", "date").agg(F.collect_set("close").alias("closes"))
+    by_day = by_file.groupBy(L.ticker_of(F.col("file_path")).alias("ticker"), "date").agg(
+        F.count(F.lit(1)).alias("files"), F.array_distinct(F.flatten(F.collect_set("closes"))).alias("closes")
+    )
+    return by_day.where(F.size("closes") >= 2).select(
+        "ticker",
+        "date",
+        "files",
+        F.size("closes").cast("bigint").alias("closes"),
+        F.array_min("closes").alias("min_close"),
+        F.array_max("closes").alias("max_close"),
     )
 
 
