@@ -14,7 +14,9 @@ from tests.builders import quote, quote_lines, studies
 from tests.conftest import data_root
 from tests.oracle import duck
 from tickerframe.operators import backtest as bt
+from tickerframe.operators import correlation
 from tickerframe.operators.correlation import approx_pair_correlation_screen, correlation_sketches, screen_candidates
+from tickerframe.operators.series import stored_quotes
 from tickerframe.operators.svm import linear_svc_weights, sgd_weights
 from tickerframe.plans import backtests, reports
 from tickerframe.sources.tables import load_tables
@@ -85,6 +87,26 @@ def test_screen_reports_exact_correlations(spark):
     assert math.isclose(pair["corr"], exact, rel_tol=1e-9) and abs(pair["est_corr"] - exact) < 0.2
 
 
+def test_screen_compares_blocks_of_tickers_without_sending_a_series_to_each_pair(spark, monkeypatch):
+    # Made-up prices: ten noisy copies of one series, one of them constant on all days that it shares with the others.
+    rng = np.random.default_rng(9)
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(120)]
+    base = 100 + np.cumsum(rng.normal(size=120))
+    close = {f"T{i}": dict(zip(days, np.round(base + rng.normal(size=120) * 0.2, 2))) for i in range(9)}
+    close["T9"] = dict.fromkeys(days, 5.0) | {days[-1] + dt.timedelta(days=1 + i): 5.0 + i for i in range(3)}
+    lines = quote_lines(spark, {f"store/{t}": [quote(str(d), c, 0) for d, c in v.items()] * (1 + (t == "T3")) for t, v in close.items()})
+    monkeypatch.setattr(correlation, "BLOCK_TICKERS", 3)
+    rows = stored_quotes(lines).select("ticker", "date", "close")
+    found = approx_pair_correlation_screen(lines)
+    assert "SortMergeJoin" not in (plan := found._jdf.queryExecution().executedPlan().toString()) and "BroadcastHashJoin" not in plan
+    got = {(r["ticker_a"], r["ticker_b"]): (r["n"], r["corr"]) for r in found.collect()}
+    assert set(got) == {(f"T{i}", f"T{j}") for i in range(9) for j in range(i + 1, 9)}
+    exact = correlation.correlate_pairs(spark.createDataFrame(list(got), "ticker_a string, ticker_b string"), rows, "close").collect()
+    for r in exact:
+        n, corr = got[r["ticker_a"], r["ticker_b"]]
+        assert n == r["n"] and math.isclose(corr, r["corr"], rel_tol=1e-9)
+
+
 def test_job_and_sweep_agree_with_study_backtests(spark, folder):
     t = load_tables(spark, folder)
     study = {r["study_id"]: r for r in bt.svm_backtest_studies(t.quote_lines, t.studies).collect()}

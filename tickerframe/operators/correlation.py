@@ -25,16 +25,21 @@ from tickerframe.session import materialized
 _MOMENTS = ["m", "s", "ss", "lo", "hi"]
 
 
-def date_moments(rows: DataFrame, value: str = "value") -> DataFrame:
-    """Per (ticker, date): count, sum, sum of squares, min and max of ``value`` above the ticker's least.
+def distinct_values(rows: DataFrame, value: str = "value") -> DataFrame:
+    """Per (ticker, date): each distinct ``value`` above the ticker's least (v), and how often it occurs (k).
 
     A correlation doesn't change with a series' level, but sums of squares of large, nearly equal
     numbers lose it. So the least value is subtracted first, exactly, as decimals.
     """
     seen = rows.where(F.col(value).isNotNull()).groupBy("ticker", "date", F.col(value).alias("v")).agg(F.count("*").alias("k"))
     v = (F.col("v") - F.min("v").over(Window.partitionBy("ticker"))).cast("double")
+    return seen.select("ticker", "date", "k", v.alias("v"))
+
+
+def date_moments(rows: DataFrame, value: str = "value") -> DataFrame:
+    """Per (ticker, date): count, sum, sum of squares, min and max of ``value`` above the ticker's least."""
     return (
-        seen.select("ticker", "date", "k", v.alias("v"))
+        distinct_values(rows, value)
         .groupBy("ticker", "date")
         .agg(
             F.sum("k").alias("m"),
@@ -288,32 +293,111 @@ def correlation_sketches(rows: DataFrame, bands: int = 64, band_bits: int = 12)
     taken from hashes of the dates. For two tickers quoted on the same dates, the mean product of
     their sketches estimates their correlation, and the share of signs that agree grows with it. Constant
     series have no correlation and get no sketch. One task holds one ticker's dates, a set
-    bounded by the calendar. Columns: ticker, sketch, codes (one number per band).
+    bounded by the calendar. Columns: ticker, sketch, codes (one number per band), and the series
+    itself as days, copies and values (``distinct_values``).
     """
     if bands * band_bits % 64:
         raise ValueError("bands * band_bits must be a multiple of 64")
     words = [f"w{i}" for i in range(bands * band_bits // 64)]
-    per_date = rows.groupBy("ticker", "date").agg(F.avg(F.col("close").cast("double")).alias("v"))
-    hashed = per_date.select("ticker", "v", *[F.xxhash64("date", F.lit(i)).alias(w) for i, w in enumerate(words)])
+    hashes = [F.xxhash64("date", F.lit(i)).alias(w) for i, w in enumerate(words)]
+    hashed = distinct_values(rows, "close").select("ticker", F.unix_date("date").alias("day"), "k", "v", *hashes)
+    columns = ["ticker", "sketch", "codes", "days", "copies", "values"]
 
     def sketch(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = pdf["v"].to_numpy()
+        days, copies, values = (pdf[c].to_numpy() for c in ("day", "k", "v"))
+        _, first, place = np.unique(days, return_index=True, return_inverse=True)
+        v = np.bincount(place, copies * values) / np.bincount(place, copies)
         if v.min() == v.max():
-            return pd.DataFrame(columns=["ticker", "sketch", "codes"])
+            return pd.DataFrame(columns=columns)
         z = (v - v.mean()) / v.std() / np.sqrt(len(v))
-        bits = np.unpackbits(np.ascontiguousarray(pdf[words].to_numpy()).view(np.uint8), axis=1)
+        bits = np.unpackbits(np.ascontiguousarray(pdf[words].to_numpy()[first]).view(np.uint8), axis=1)
         s = 2 * (z @ bits.astype(np.float32)) - z.sum()
         codes = (s >= 0).reshape(bands, band_bits) @ (1 << np.arange(band_bits))
-        return pd.DataFrame({"ticker": [pdf["ticker"].iloc[0]], "sketch": [s.tolist()], "codes": [codes.tolist()]})
+        return pd.DataFrame([[pdf["ticker"].iloc[0], s, codes, days, copies, values]], columns=columns)
+
+    schema = "ticker string, sketch array<double>, codes array<int>, days array<int>, copies array<bigint>, values array<double>"
+    return hashed.groupBy("ticker").applyInPandas(sketch, schema)
+
+
+#: Tickers of one block; a task compares two blocks.
+BLOCK_TICKERS = 500
+
+
+def _block(ticker: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(ticker), F.lit(blocks)).cast("int")
 
-    return hashed.groupBy("ticker").applyInPandas(sketch, "ticker string, sketch array<double>, codes array<int>")
+
+def _in_block_pairs(tickers: DataFrame, blocks: int) -> DataFrame:
+    """Every ticker once for each pair of blocks (low <= high) with its own ``block``."""
+    placed = tickers.withColumn("block", _block("ticker", blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return placed.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other")
 
 
 def screen_candidates(sketches: DataFrame) -> DataFrame:
     """Pairs ticker_a < ticker_b that agree in all signs of some band."""
-    codes = sketches.select("ticker", F.posexplode("codes").alias("band", "code"))
-    a, b = codes.withColumnRenamed("ticker", "ticker_a"), codes.withColumnRenamed("ticker", "ticker_b")
-    return a.join(b, ["band", "code"]).where("ticker_a < ticker_b").select("ticker_a", "ticker_b").distinct()
+    blocks = sketches.count() // BLOCK_TICKERS + 1
+
+    def agreeing(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows, columns = pdf[pdf["block"] == pdf["low"]], pdf[pdf["block"] == pdf["high"]]
+        a, b = (np.array(x["codes"].tolist()).reshape(len(x), -1) for x in (rows, columns))
+        same = np.zeros((len(a), len(b)), bool)
+        for one, other in zip(a.T, b.T):
+            same |= one[:, None] == other
+        if pdf["low"].iloc[0] == pdf["high"].iloc[0]:
+            same = np.triu(same, 1)
+        i, j = np.nonzero(same)
+        return pd.DataFrame({"a": rows["ticker"].to_numpy()[i], "b": columns["ticker"].to_numpy()[j]})
+
+    placed = _in_block_pairs(sketches.select("ticker", "codes"), blocks)
+    pairs = placed.groupBy("low", "high").applyInPandas(agreeing, "a string, b string")
+    return pairs.select(F.least("a", "b").alias("ticker_a"), F.greatest("a", "b").alias("ticker_b"))
+
+
+def correlated_candidates(candidates: DataFrame, sketches: DataFrame, min_corr: float) -> DataFrame:
+    """Candidates whose exact correlation is ``min_corr`` or more, as ``correlate_pairs`` defines it.
+
+    A series is sent once to each pair of blocks, not to each of its candidates. Columns: ticker_a, ticker_b,
+    est_corr (from the sketches), n, corr.
+    """
+    blocks = sketches.count() // BLOCK_TICKERS + 1
+    a, b = _block("ticker_a", blocks), _block("ticker_b", blocks)
+    pairs = candidates.select("ticker_a", "ticker_b", F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+    series = _in_block_pairs(sketches.select("ticker", "sketch", "days", "copies", "values"), blocks)
+    columns = ["ticker_a", "ticker_b", "est_corr", "n", "corr"]
+
+    def correlate(pairs: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
+        if pairs.empty:
+            return pd.DataFrame(columns=columns)
+        sketch = np.array(series["sketch"].tolist())
+        days, day = np.unique(np.concatenate(series["days"].tolist()), return_inverse=True)
+        shape = len(series), len(days)
+        cell = np.repeat(np.arange(len(series)), series["days"].map(len)) * len(days) + day
+        k, v = np.concatenate(series["copies"].tolist()), np.concatenate(series["values"].tolist())
+        m, s, ss = (np.bincount(cell, x, minlength=len(series) * len(days)).reshape(shape) for x in (k, k * v, k * v * v))
+        lo, hi = np.full(len(series) * len(days), np.inf), np.full(len(series) * len(days), -np.inf)
+        np.minimum.at(lo, cell, v)
+        np.maximum.at(hi, cell, v)
+        lo, hi = lo.reshape(shape), hi.reshape(shape)
+        index = pd.Index(series["ticker"])
+        pairs = pairs.assign(i=index.get_indexer(pairs["ticker_a"]), j=index.get_indexer(pairs["ticker_b"]))
+        found = []
+        for i, some in pairs.groupby("i"):
+            shared = np.flatnonzero(m[i])
+            j = some["j"].to_numpy()
+            at = np.ix_(j, shared)
+            m1, s1, m2, s2 = m[i, shared], s[i, shared], m[at], s[at]
+            n, sx, sy, sxy = m2 @ m1, m2 @ s1, s2 @ m1, s2 @ s1
+            with np.errstate(divide="ignore", invalid="ignore"):
+                spread = np.sqrt(m2 @ ss[i, shared] - sx * sx / n) * np.sqrt(ss[at] @ m1 - sy * sy / n)
+                corr = np.clip((sxy - sx * sy / n) / spread, -1.0, 1.0)
+            for at in np.flatnonzero((n >= 2) & (corr >= min_corr)):
+                both = shared[m2[at] > 0]
+                if all(lo[x, both].min() < hi[x, both].max() for x in (i, j[at])):
+                    found.append((some["ticker_a"].iloc[at], some["ticker_b"].iloc[at], sketch[i] @ sketch[j[at]] / sketch.shape[1], int(n[at]), corr[at]))
+        return pd.DataFrame(found, columns=columns)
+
+    schema = "ticker_a string, ticker_b string, est_corr double, n bigint, corr double"
+    return pairs.groupBy("low", "high").cogroup(series.groupBy("low", "high")).applyInPandas(correlate, schema)
 
 
 def approx_pair_correlation_screen(quote_lines: DataFrame, min_corr: float = 0.8) -> DataFrame:
@@ -327,10 +411,4 @@ def approx_pair_correlation_screen(quote_lines: DataFrame, min_corr: float = 0.8
     """
     rows = stored_quotes(quote_lines).select("ticker", "date", "close")
     sketches = materialized(correlation_sketches(rows), "sketches")
-    exact = correlate_pairs(materialized(screen_candidates(sketches), "candidates"), rows, "close").where(F.col("corr") >= min_corr)
-    a = sketches.select(F.col("ticker").alias("ticker_a"), F.col("sketch").alias("a"))
-    b = sketches.select(F.col("ticker").alias("ticker_b"), F.col("sketch").alias("b"))
-    product = F.aggregate(F.zip_with("a", "b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-    return exact.join(a, "ticker_a").join(b, "ticker_b").select(
-        "ticker_a", "ticker_b", (product / F.size("a")).alias("est_corr"), "n", "corr"
-    )
+    return correlated_candidates(screen_candidates(sketches), sketches, min_corr)
