@@ -6,7 +6,7 @@ import os
 import re
 
 from tests.conftest import data_root
-from tickerframe.operators import quality, series
+from tickerframe.operators import backtest, quality, series
 from tickerframe.plans import jobs
 from tickerframe.sources.tables import load_tables
 
@@ -41,3 +41,10 @@ def test_store_prefix_filter_and_column_pruning_reach_the_scan(spark):
 def test_restatements_count_files_without_copying_rows_for_each_count(spark):
     t = load_tables(spark, os.path.join(data_root(), "sf0.01"))
     assert "Expand" not in _plan(quality.quote_restatements(t.quote_lines))
+
+
+def test_next_day_examples_build_their_features_once(spark):
+    t = load_tables(spark, os.path.join(data_root(), "sf0.01"))
+    requests = backtest.svm_requests(t.studies)
+    plan = _plan(backtest.next_day_examples(backtest.daily_changes(t.quote_lines, requests), requests))
+    assert "collect_list" not in plan

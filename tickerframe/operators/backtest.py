@@ -499,7 +499,7 @@ def next_day_examples(series: DataFrame, requests: DataFrame) -> DataFrame:
     Columns: study_id, date, change, features, weight, last_date; ``date`` is the predicted day.
     """
     keys = _STUDY
-    x = daily_vectors(requests, series)
+    x = materialized(daily_vectors(requests, series), "daily-vectors")
     tdates = _targets(requests, keys).join(series, "ticker").select(*keys, "date", "change")
     last = tdates.groupBy(*keys).agg(F.max("date").alias("last_date"))
     both = x.select(*keys, "date", F.lit(None).cast("date").alias("tdate")).unionByName(

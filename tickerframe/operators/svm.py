@@ -41,12 +41,13 @@ def sgd_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray,
     """
     s = 2.0 * y - 1.0
     total = weight.sum()
+    signed = s[:, None] * x
+    pull = weight[:, None] * signed
     w = np.zeros(x.shape[1])
     t = 0
     for t in range(1, iterations + 1):
-        margin = x @ w
-        active = (s * margin) < 1.0
-        g = ((weight * active * s)[:, None] * x).sum(axis=0) / total
+        active = signed @ w < 1.0
+        g = active.astype(float) @ pull / total
         rate = step / np.sqrt(t)
         new = w * (1.0 - rate * reg) + rate * g
         done = t >= 2 and np.linalg.norm(new - w) < tol * max(np.linalg.norm(new), 1.0)
@@ -88,10 +89,6 @@ def linear_svc_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray,
 
 
 def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, solver: str) -> dict:
-    # Rows arrive in whatever order the shuffle delivers; sorting them makes
-    # the floating-point sums, and so the weights, identical on every run.
-    order = np.lexsort((*x.T[::-1], y))
-    x, y, weight = x[order], y[order], weight[order]
     if solver == "sgd":
         w, steps = sgd_weights(x, y, weight)
         converged = steps < SGD_ITERATIONS
@@ -100,8 +97,16 @@ def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, solver: str) -> dict:
     return {"n_train": int(weight.sum()), "steps": int(steps), "weights": w.tolist(), "converged": converged}
 
 
-def _arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.array(pdf["features"].tolist(), dtype=float), pdf["label"].to_numpy(float), pdf["weight"].to_numpy(float)
+def _arrays(pdf: pd.DataFrame, *also: str) -> list[np.ndarray]:
+    """Features, labels, weights and the columns ``also`` of the examples, sorted.
+
+    Rows arrive in whatever order the shuffle delivers; sorting them makes
+    the floating-point sums, and so the weights, identical on every run.
+    """
+    x, y = np.array(pdf["features"].tolist(), dtype=float), pdf["label"].to_numpy(float)
+    rest = [pdf[c].to_numpy() for c in also]
+    order = np.lexsort((*rest, *x.T[::-1], y))
+    return [a[order] for a in (x, y, pdf["weight"].to_numpy(float), *rest)]
 
 
 def _fit_groups(training: DataFrame, keys: list[str], also: list[str], solver: str, fit) -> DataFrame:
@@ -135,7 +140,7 @@ def fit_expanding_models(examples: DataFrame, keys: list[str], solver: str = "sg
     """
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        (x, y, weight), fold = _arrays(pdf), pdf["fold"].to_numpy()
+        x, y, weight, fold = _arrays(pdf, "fold")
         names = {k: pdf[k].iloc[0] for k in keys}
         rows = []
         for one in np.unique(fold)[:-1]:
