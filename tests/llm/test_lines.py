@@ -2,7 +2,10 @@
 
 import random
 
-from tickerframe.llm.lines import drop_repeated_lines, letter_places, within
+import numpy as np
+import pyarrow as pa
+
+from tickerframe.llm.lines import RANK_BITS, Lines, Passages, drop_repeated_lines, letter_places, within
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -48,6 +51,17 @@ def test_band_equals_the_full_distance():
             assert within(letter_places(a), len(a), b, edits) == (distance(a, b) <= edits), (a, b, edits)
 
 
+def test_passages_are_ranked_by_all_texts(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("abcde \n", k=300)) for _ in range(500)]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    passages = Passages(frame, 20)
+    whole = np.bincount(passages._beginnings(Lines(pa.chunked_array([texts]))), minlength=1 << RANK_BITS)
+    counts = passages._counts(frame)
+    # Blocks of 200 texts end where a beginning could run on into the next one.
+    assert 0 <= whole.sum() - counts.sum() < 20 * 20 and (counts > 0).sum() > 0.99 * (whole > 0).sum()
+
+
 def test_keeps_the_first_line_of_each_class(spark):
     rng = random.Random(4)
     pool = ["".join(rng.choices("abcdefé ", k=rng.randrange(3, 40))).strip() or "x" for _ in range(25)]
