@@ -156,6 +156,22 @@ def test_streamed_ingest_reads_a_table_of_many_files(spark, scratch_dir):
     assert spark_rows(got) == spark_rows(ingest.rebuild_store(lines, r))
 
 
+def test_streamed_ingest_parses_only_the_files_that_win(spark, scratch_dir, monkeypatch):
+    lines, r, _ = _tables(spark)
+    lines.write.parquet(f"{scratch_dir}/arriving")
+    parsed = []
+    plain = streams.parse_quote_lines
+
+    def watched(batch, *also):
+        parsed.append({x["file_path"] for x in batch.select("file_path").collect()})
+        return plain(batch, *also)
+
+    monkeypatch.setattr(streams, "parse_quote_lines", watched)
+    stream = streams.read_quote_line_stream(spark, f"{scratch_dir}/arriving")
+    streams.start_quote_ingest(stream, r, f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert parsed == [{"landing/run-2/^IDX", "landing/run-1/A+B", "store/0005"}]
+
+
 def test_one_run_writes_its_files_and_reports_what_is_missing(spark, scratch_dir):
     lines, _, ls = _tables(spark)
     for _ in range(2):

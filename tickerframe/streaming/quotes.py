@@ -34,9 +34,10 @@ from tickerframe.operators.ingest import (
     run_bounds,
     with_stored_sign_change,
 )
-from tickerframe.sources.quote_files import STORE, parse_quote_lines
+from tickerframe.sources.quote_files import STORE, parse_quote_lines, quote_line_text, under
 
 _PRICES = ["open", "high", "low", "close", "volume", "adj_close"]
+_OF_RUN = ["started_at", "run_id", "start_date", "end_date"]
 
 STORE_SCHEMA = (
     "date date, line_no int, source string, open decimal(18,4), high decimal(18,4), low decimal(18,4), "
@@ -75,29 +76,39 @@ class _IngestBatch:
         overwrite_partitions(merged, f"{work}/store", "ticker")
 
     def _merged(self, batch: DataFrame) -> DataFrame:
-        """The store's new rows for every ticker in the batch; one without quotes has a row without a date."""
+        """The store's new rows for every ticker in the batch; each has a row without a date, even if it has no quotes.
+
+        The files that win are chosen first, by their runs alone, so only their lines are parsed and shuffled.
+        """
         spark = batch.sparkSession
-        files = batch.select(F.col("file_path").alias("source")).distinct().withColumn("ticker", L.ticker_of(F.col("source")))
-        runs = file_runs(files.withColumnRenamed("source", "file_path"), self.runs).withColumnRenamed("file_path", "source")
-        of_run = ["started_at", "run_id", "start_date", "end_date"]
-        stored = files.where(F.col("source").startswith(f"{STORE}/")).select(
-            "source", "ticker", *[F.lit(None).cast(runs.schema[c].dataType).alias(c) for c in of_run]
-        )
-        arrived = runs.select("source", "ticker", *of_run).unionByName(stored)
-        quotes = parse_quote_lines(batch).drop("ticker").withColumnRenamed("change", "stored_change")
-        in_range = F.col("run_id").isNull() | F.col("date").between(F.col("start_date"), F.col("end_date"))
         columns = [c.split()[0] for c in STORE_SCHEMA.split(", ") if c.split()[0] != "change"]
-        rows = arrived.join(quotes, (F.col("source") == F.col("file_path")) & in_range, "left").select(*columns)
-        known = read_log(spark, f"{self.work}/store", STORE_SCHEMA).select(*columns)
-        rows = rows.unionByName(known.join(arrived.select("ticker"), "ticker", "left_semi"))
+        arrived = self._arrived(batch)
+        known = read_log(spark, f"{self.work}/store", STORE_SCHEMA).join(arrived.select("ticker"), "ticker", "left_semi").select(*columns)
         # Stored files have no run, and nulls are the least: any landed file beats them.
-        best = rows.groupBy("ticker").agg(F.max(F.struct("started_at", "run_id", F.when(F.col("run_id").isNotNull(), F.col("source")))).alias("best"))
         mine = F.struct("started_at", "run_id", F.when(F.col("run_id").isNotNull(), F.col("source")))
-        winning = rows.join(best, "ticker").where(mine.eqNullSafe(F.col("best"))).withColumnRenamed("source", "file_path")
-        one = with_stored_sign_change(first_per_date(winning, [*_PRICES, "stored_change", "started_at", "run_id"]))
+        versions = arrived.select("ticker", mine.alias("version")).unionByName(known.select("ticker", mine.alias("version")))
+        best = versions.groupBy("ticker").agg(F.max("version").alias("best"))
+        winning = arrived.join(best, "ticker").where(mine.eqNullSafe(F.col("best"))).drop("best")
+        of_file = winning.drop("ticker").withColumnRenamed("source", "file_path")
+        quotes = parse_quote_lines(batch.join(of_file, "file_path"), *_OF_RUN)
+        in_range = F.col("run_id").isNull() | F.col("date").between(F.col("start_date"), F.col("end_date"))
+        quotes = quotes.where(in_range).withColumnRenamed("file_path", "source").withColumnRenamed("change", "stored_change")
+        kept = known.join(best, "ticker").where(mine.eqNullSafe(F.col("best")))
+        rows = quotes.select(*columns).unionByName(kept.select(*columns)).unionByName(winning.select("ticker", "source", "started_at", "run_id"), True)
+        rows = rows.withColumnRenamed("source", "file_path")
+        one = with_stored_sign_change(first_per_date(rows, [*_PRICES, "stored_change", "started_at", "run_id"]))
         change = F.when(F.col("run_id").isNotNull(), F.col("change")).otherwise(F.col("stored_change")).alias("change")
         return one.withColumnRenamed("file_path", "source").select(*columns[:-1], change, "ticker")
 
+    def _arrived(self, batch: DataFrame) -> DataFrame:
+        """The batch's files with their runs, null for stored files. Written first, so that the planner knows how few they are."""
+        files = batch.select("file_path").distinct().withColumn("ticker", L.ticker_of(F.col("file_path")))
+        runs = file_runs(files, self.runs).select("file_path", "ticker", *_OF_RUN)
+        stored = files.where(under(STORE)).select("file_path", "ticker", *[F.lit(None).cast(runs.schema[c].dataType).alias(c) for c in _OF_RUN])
+        arrived = runs.unionByName(stored).withColumnRenamed("file_path", "source")
+        arrived.write.mode("overwrite").parquet(f"{self.work}/arrived")
+        return batch.sparkSession.read.schema(arrived.schema).parquet(f"{self.work}/arrived")
+
 
 def start_quote_ingest(lines: DataFrame, fetch_runs: DataFrame, work_dir: str, checkpoint_dir: str,
                        available_now: bool = True) -> StreamingQuery:
@@ -167,9 +178,8 @@ def start_latest_quotes(lines: DataFrame, fetch_runs: DataFrame, board_dir: str,
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither headers nor valid quotes, with their first failing reason."""
-    line = L.strip_cr(F.col("value"))
     return (
-        lines.select("file_path", "line_no", line.alias("line"))
+        quote_line_text(lines)
         .select("*", L.bad_reason(F.col("line")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
