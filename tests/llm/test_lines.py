@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from tickerframe.llm.lines import RANK_BITS, Lines, Passages, drop_repeated_lines, letter_places, within
+from tickerframe.llm.lines import RANK_BITS, Lines, Passages, drop_repeated_lines, letter_counts, letter_places, likely_links, similar_letters, within
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -51,6 +51,30 @@ def test_band_equals_the_full_distance():
             assert within(letter_places(a), len(a), b, edits) == (distance(a, b) <= edits), (a, b, edits)
 
 
+def test_letters_never_tell_close_lines_apart():
+    rng = random.Random(5)
+    for _ in range(800):
+        a = "".join(rng.choices("abc", k=rng.randrange(1, 24)))
+        b = damaged(rng, a, rng.randrange(8))
+        letters = letter_counts([a.encode(), b.encode()])
+        assert similar_letters(letters[:1], letters[1:], np.array([distance(a, b)]))[0]
+
+
+def test_chance_passages_link_no_unrelated_lines(spark):
+    """Lines made up for the test: each shares one entry with the next, but only the last two are alike."""
+    rng = random.Random(6)
+    lines = ["".join(rng.choices(x, k=100)).encode() for x in ("abc", "def", "ghi", "jkl", "mno")]
+    rows = [(i, [i, i + 1], x) for i, x in enumerate([*lines, lines[-1][:-1] + b"#"])]
+    # More lines have entry 99 than are compared with each other, so all of them are linked.
+    rows += [(i, [99], lines[i % 5]) for i in range(10, 50)]
+    links = likely_links(spark.createDataFrame(rows, "item long, entries array<long>, content binary").repartition(3), 20).collect()
+    groups = {i: i for i, _, _ in rows}
+    for a, b in links:
+        groups = {i: groups[a] if g == groups[b] else g for i, g in groups.items()}
+    assert len({groups[i] for i in range(5)}) == 5 and groups[4] == groups[5]
+    assert len({groups[i] for i in range(10, 50)}) == 1 and groups[10] not in {groups[i] for i in range(6)}
+
+
 def test_passages_are_ranked_by_all_texts(spark):
     rng = random.Random(2)
     texts = ["".join(rng.choices("abcde \n", k=300)) for _ in range(500)]
