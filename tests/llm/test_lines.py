@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from tickerframe.llm.lines import RANK_BITS, Lines, Passages, drop_repeated_lines, letter_counts, letter_places, likely_links, similar_letters, within
+from tickerframe.llm.lines import RANK_BITS, Lines, Passages, drop_repeated_lines, found_by_enough, letter_counts, letter_places, likely_links, similar_letters, within, without_repeats
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -86,6 +86,35 @@ def test_passages_are_ranked_by_all_texts(spark):
     assert 0 <= whole.sum() - counts.sum() < 20 * 20 and (counts > 0).sum() > 0.99 * (whole > 0).sum()
 
 
+def test_long_lines_are_looked_up_by_few_passages(spark):
+    """Prose made up for the test: a tenth of the passages do, and close lines still have several in common."""
+    rng = random.Random(12)
+    words = ["".join(rng.choices("aeiounrstlmd", k=rng.randrange(2, 9))) for _ in range(3000)]
+    texts = [" ".join(rng.choices(words, k=150)) for _ in range(100)]
+    close = ["".join("#" if i % 20 == 19 else c for i, c in enumerate(t)) for t in texts]
+    passages = Passages(spark.createDataFrame([(t,) for t in texts], "text string"), 20)
+    lines = Lines(pa.chunked_array([texts + close]))
+    owner, hashes, _, place = (x[200:] for x in passages.entries(lines, np.arange(200)))
+    assert len(hashes) < 0.2 * len(lines.data) and (place >= 0).mean() > 0.5
+    for i in range(100):
+        both = np.isin(hashes, hashes[owner == i]) & (owner == i + 100)
+        assert found_by_enough(owner[both], place[both]).any()
+
+
+def test_long_lines_of_one_repeated_word(spark):
+    """A long line of the same few letters, made up for the test, has few different passages, and edits may spare only those."""
+    tail = "-" * 1900
+    rng = random.Random(13)
+    rows = list(enumerate("".join(rng.choices("abcdefgh", k=90)) + tail for _ in range(12)))
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == set(range(1, 12))
+
+
+def test_each_entry_of_a_line_is_kept_once():
+    owner, hashes = without_repeats(np.array([1, 0, 1, 1, 0]), np.array([7, 7, 7, 5, 7]))
+    assert owner.tolist() == [0, 1, 1] and hashes.tolist() == [7, 5, 7]
+
+
 def test_keeps_the_first_line_of_each_class(spark):
     rng = random.Random(4)
     pool = ["".join(rng.choices("abcdefé ", k=rng.randrange(3, 40))).strip() or "x" for _ in range(25)]
