@@ -75,6 +75,20 @@ def test_upsert_with_an_early_since_equals_a_full_rebuild_and_reruns_cleanly(spa
     assert spark_rows(late) == spark_rows(ingest.rebuild_store(lines, r, since="2020-01-06T00:00:00Z"))
 
 
+def test_upsert_empties_a_ticker_whose_latest_file_has_no_quote_in_range(spark, scratch_dir):
+    files = {
+        "landing/run-2/GONE": [HEADER7, None, "", quote("2021-01-04", 9)],
+        "landing/run-2/KEPT": [HEADER7, quote("2020-01-03", 4), quote("2020-01-02", 3), quote("2020-01-02", 2)],
+        "store/GONE": [HEADER8, quote("2019-12-31", 1, 0)],
+        "store/KEPT": [HEADER8, quote("2019-12-31", 1, 0)],
+        "store/OTHER": [HEADER8, quote("2019-12-31", 7, 0), None],
+    }
+    lines = quote_lines(spark, files, copies={"landing/run-2/KEPT": 2, "landing/run-2/GONE": 2})
+    store = jobs.run_upsert(spark, lines, runs(spark, RUNS), scratch_dir, "2020-01-06T00:00:00Z")
+    got = sorted((x["ticker"], str(x["date"]), int(x["close"]), int(x["change"])) for x in store.collect())
+    assert got == [("KEPT", "2020-01-02", 3, -1), ("KEPT", "2020-01-03", 4, 0), ("OTHER", "2019-12-31", 7, 0)]
+
+
 def test_refresh_and_backtest_resumes_without_refitting(spark, scratch_dir):
     days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(60)]
     files = {

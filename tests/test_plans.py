@@ -48,3 +48,11 @@ def test_next_day_examples_build_their_features_once(spark):
     requests = backtest.svm_requests(t.studies)
     plan = _plan(backtest.next_day_examples(backtest.daily_changes(t.quote_lines, requests), requests))
     assert "collect_list" not in plan
+
+
+def test_upsert_reads_the_lines_once_for_each_table_it_writes(spark, sf001, scratch_dir, monkeypatch):
+    t = load_tables(spark, sf001)
+    plans, write = [], jobs.overwrite_partitions
+    monkeypatch.setattr(jobs, "overwrite_partitions", lambda rows, *to: plans.append(_plan(rows)) or write(rows, *to))
+    jobs.run_upsert(spark, t.quote_lines, t.fetch_runs, scratch_dir, "2022-01-01T00:00:00Z")
+    assert [plan.count("quote_lines.parquet") for plan in plans] == [1, 1]

Upsert of new runs: compute the rows to store once

Symptom: ingest_new_runs read and parsed its quote lines twice for each table part that it wrote.
Evidence: To find tickers left without rows, the writer computed all new rows a first time for their tickers alone, then again to write them. The first filling of the store did the same, although no ticker can be without rows there.
Fix: An outer join of the affected tickers with their rows gives the markers of emptied tickers in the same pass, and the first filling writes its rows directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1866 -> 709 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.53 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 9563 -> 2409 s, shuffle 5.77 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 18.46 -> 9.31 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1710 -> 722 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.53 GB, longest task 45 -> 36 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -266,12 +266,9 @@ def overwrite_tickers(rows: DataFrame, tickers: DataFrame, quotes_dir: str) -> N
 
     A ticker left without rows still gets its partition replaced, by a single
     marker row with a null date that ``read_store`` skips, so an emptied
-    ticker never keeps stale quotes.
+    ticker never keeps stale quotes. ``rows`` is computed once: the outer join makes the markers.
     """
-    empty = tickers.join(rows.select("ticker").distinct(), "ticker", "left_anti").select(
-        "ticker", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "ticker"]
-    )
-    overwrite_partitions(rows.unionByName(empty), quotes_dir, "ticker")
+    overwrite_partitions(tickers.distinct().join(rows, "ticker", "left"), quotes_dir, "ticker")
 
 
 def read_store(spark: SparkSession, quotes_dir: str) -> DataFrame:
@@ -300,8 +297,7 @@ def run_upsert(spark: SparkSession, quote_lines: DataFrame, fetch_runs: DataFram
     """
     quotes_dir = f"{store_dir}/quotes"
     if not mark_of(spark, f"{store_dir}/seeded"):
-        current = stored_first_per_date(quote_lines)
-        overwrite_tickers(current, current.select("ticker").distinct(), quotes_dir)
+        overwrite_partitions(stored_first_per_date(quote_lines), quotes_dir, "ticker")
         set_mark(spark, f"{store_dir}/seeded")
     sources = store_sources(quote_lines, fetch_runs, since).where("run_id IS NOT NULL")
     affected = sources.select("ticker")
