@@ -6,7 +6,7 @@ import os
 import re
 
 from tests.conftest import data_root
-from tickerframe.operators import backtest, quality, series
+from tickerframe.operators import backtest, ingest, quality, series
 from tickerframe.plans import jobs
 from tickerframe.sources.tables import load_tables
 
@@ -56,3 +56,11 @@ def test_upsert_reads_the_lines_once_for_each_table_it_writes(spark, sf001, scra
     monkeypatch.setattr(jobs, "overwrite_partitions", lambda rows, *to: plans.append(_plan(rows)) or write(rows, *to))
     jobs.run_upsert(spark, t.quote_lines, t.fetch_runs, scratch_dir, "2022-01-01T00:00:00Z")
     assert [plan.count("quote_lines.parquet") for plan in plans] == [1, 1]
+
+
+def test_a_rebuild_parses_only_lines_of_its_source_files(spark, sf001):
+    t = load_tables(spark, sf001)
+    plan = _plan(ingest.rebuild_store(t.quote_lines, t.fetch_runs)).splitlines()
+    parsed = [i for i, line in enumerate(plan) if "Generate inline" in line]
+    joined = [i for i, line in enumerate(plan) if "Join [file_path" in line]
+    assert parsed and joined and max(parsed) < min(joined)

Store rebuild: parse only the lines of the files it takes

Symptom: ingest_new_runs and the other store rebuilds parsed every quote line, though most files are superseded by a later run's.
Evidence: The join that keeps the chosen files stood above the parsing. In ingest_new_runs, 4.2 million lines were parsed for 47,000 rows, the longest stage by far.
Fix: Lines are joined with the chosen files first and parsed after that. If the list of files is too long to broadcast, raw lines are shuffled instead of parsed ones, which are wider.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1866 -> 709 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.53 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 9563 -> 2409 s, shuffle 5.77 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 18.46 -> 9.31 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1710 -> 722 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.53 GB, longest task 45 -> 36 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -123,12 +123,11 @@ def rebuild_store_lines(quote_lines: DataFrame, sources: DataFrame) -> DataFrame
 
     Columns: STORE_COLUMNS + line. A ticker whose latest file keeps no row in
     range has no rows at all: its file still replaces the stored one. Landed and stored
-    lines are read together; only stored rows keep the change of their line.
+    lines are read together, and only those of the sources are parsed; only stored rows keep the change of their line.
     """
     picked = sources.select("file_path", "start_date", "end_date", F.col("run_id").isNotNull().alias("landed"))
     rows = (
-        parse_with_line(quote_lines)
-        .join(picked, "file_path")
+        parse_with_line(quote_lines.join(picked, "file_path"), "start_date", "end_date", "landed")
         .where(~F.col("landed") | F.col("date").between(F.col("start_date"), F.col("end_date")))
         .withColumnRenamed("change", "stored_change")
     )

@@ -64,14 +64,14 @@ def parse_quote_lines(quote_lines: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def parse_with_line(quote_lines: DataFrame) -> DataFrame:
+def parse_with_line(quote_lines: DataFrame, *also: str) -> DataFrame:
     """``parse_quote_lines`` plus the raw ``line`` text, for writers that echo it."""
     ticker = L.ticker_of(F.col("file_path")).alias("ticker")
     return (
-        quote_line_text(quote_lines)
+        quote_line_text(quote_lines, *also)
         .where(L.is_valid(F.col("line")))
-        .select("file_path", "line_no", "line", F.inline(L.parsed_row(F.col("line"), ticker)))
-        .select("file_path", "line_no", "ticker", *QUOTE_COLUMNS, "line")
+        .select("file_path", "line_no", *also, "line", F.inline(L.parsed_row(F.col("line"), ticker)))
+        .select("file_path", "line_no", *also, "ticker", *QUOTE_COLUMNS, "line")
     )
 
 
