@@ -6,7 +6,7 @@ import os
 import re
 
 from tests.conftest import data_root
-from tickerframe.operators import backtest, ingest, quality, series
+from tickerframe.operators import backtest, history, ingest, quality, series
 from tickerframe.plans import jobs
 from tickerframe.sources.tables import load_tables
 
@@ -64,3 +64,9 @@ def test_a_rebuild_parses_only_lines_of_its_source_files(spark, sf001):
     parsed = [i for i, line in enumerate(plan) if "Generate inline" in line]
     joined = [i for i, line in enumerate(plan) if "Join [file_path" in line]
     assert parsed and joined and max(parsed) < min(joined)
+
+
+def test_version_history_shuffles_and_sorts_its_lines_once(spark, sf001):
+    plan = _plan(history.quote_version_history(load_tables(spark, sf001).quote_lines))
+    assert _exchanges(plan) == 1
+    assert len(re.findall(r"\bSort \[", plan)) == 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import HEADER7, HEADER8, quote, quote_lines, runs, studies
 from tickerframe.functions.dates import month_first_date
-from tickerframe.operators import correlation, ingest, quality, series
+from tickerframe.operators import correlation, history, ingest, quality, series
 from tickerframe.operators.backtest import svm_backtest_studies, training_set
 from tickerframe.sources.quote_files import parse_quote_lines, quarantine_bad_lines, scan_quote_directory
 
@@ -185,3 +185,13 @@ def test_ohlc_violations_and_flat_days(spark):
         quote("2020-01-04", 5, adj="-1"),
     ]})
     assert sorted(r["line_no"] for r in quality.ohlc_violations(lines).collect()) == [2, 3, 4]
+
+
+def test_versions_count_each_instant_once_and_see_returns_to_older_values(spark):
+    at = {f"landing/run-{i}/A": dt.datetime(2020, 2, day) for i, day in ((1, 1), (2, 1), (3, 2), (4, 3), (5, 4))}
+    closes = dict(zip(at, (5, 9, 5, 6, 5)))
+    files = {path: [HEADER7, None, "", quote("2020-01-02", c), quote("2020-01-02", 7)] for path, c in closes.items()}
+    lines = quote_lines(spark, files, landed=at, copies={"landing/run-1/A": 3, "landing/run-4/A": 2})
+    got = sorted((r["version"], int(r["close"]), r["known_from"].day, r["known_to"] and r["known_to"].day)
+                 for r in history.quote_version_history(lines).collect())
+    assert got == [(1, 5, 1, 3), (2, 6, 3, 4), (3, 5, 4, None)]

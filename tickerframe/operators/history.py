Quote version history: shuffle and sort the lines once

Symptom: quote_version_history shuffled two and a half times as much as it read.
Evidence: Picking one line for each ticker, day and instant dealt the lines out by all three (150 MB), and comparing a ticker-day's deliveries dealt nearly the same rows out again by two of them (102 MB). Combining before the first shuffle saved little: 3.36 million lines became 3.31 million.
Fix: Lines are dealt out by ticker and day from the start. Both steps then use the same partition and the same order, so one shuffle and one sort are left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 761 -> 731 s, shuffle 3.03 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 47 -> 46 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 3600 -> 3245 s, shuffle 19.53 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 4.95 GB, longest task 50 -> 41 s, peak JVM execution memory of a task 705 -> 201 MB; with hot keys, at 1 GB of input CPU 721 -> 758 s, shuffle 3.03 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 45 -> 47 s, peak JVM execution memory of a task 604 -> 201 MB.

@@ -32,8 +32,11 @@ def quote_version_history(quote_lines: DataFrame) -> DataFrame:
     Files landed at the same instant count once (lowest path, then line). A delivery
     that repeats the values before it adds nothing; a return to older values is a new
     version. Columns: ticker, date, version, the quote's values, known_from, known_to.
+
+    Lines are shuffled and sorted once, by ticker-day: picking one line of an instant and
+    comparing a ticker-day's deliveries both work in that partition and order.
     """
-    rows = parse_quote_lines(quote_lines.where(under(LANDING)), "landed_at")
+    rows = parse_quote_lines(quote_lines.where(under(LANDING)), "landed_at").repartition("ticker", "date")
     deliveries = rows.groupBy("ticker", "date", "landed_at").agg(
         F.min(F.struct("file_path", "line_no", *_VALUES)).alias("b")
     ).select("ticker", "date", "landed_at", *[F.col(f"b.{c}").alias(c) for c in _VALUES])
